@@ -1,0 +1,46 @@
+"""Rebuilding a report's history by feeding it stored records one day at a time."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallybrook.sources.tables import watch_options
+from tallybrook.storage.files import OwnFolder, SharedPath
+from tallybrook.streaming.reports import LiveReport
+from tallybrook.streaming.runner import run_report
+
+_DAY_NUMBER = "day_number"
+
+
+def replay_by_day(records: DataFrame, report: LiveReport, folder: str) -> DataFrame:
+    """Stream ``records`` to ``report`` in one batch per ``day``, in order, and return its rows.
+
+    The records are divided by day in a single pass, without a shuffle. Running again on the same
+    folder finishes a day that was cut short and goes on with the later days, so a day should be
+    complete when it is first replayed.
+    """
+    spark = records.sparkSession
+    replay = SharedPath(spark, folder) / "_replay"
+    inbox = replay / "inbox"
+    inbox.make_folder()
+    stream = spark.readStream.schema(records.schema).options(**watch_options()).parquet(str(inbox))
+
+    rows = None
+    records = records.withColumn(_DAY_NUMBER, F.unix_date("day"))
+    if delivered := _days_in(inbox):
+        rows = run_report(stream, report, folder)
+        records = records.where(F.col(_DAY_NUMBER) > delivered[-1])
+
+    pending = OwnFolder(spark, str(replay), "pending")
+    try:
+        records.write.mode("append").partitionBy(_DAY_NUMBER).parquet(str(pending))
+        for day in _days_in(pending):
+            (pending / f"{_DAY_NUMBER}={day}").rename(inbox / f"{_DAY_NUMBER}={day}")
+            rows = run_report(stream, report, folder)
+    finally:
+        pending.remove()
+    return run_report(stream, report, folder) if rows is None else rows
+
+
+def _days_in(folder: SharedPath) -> list[int]:
+    partitions = (name.partition("=") for name in folder.names())
+    return sorted(int(day) for key, _, day in partitions if key == _DAY_NUMBER)
