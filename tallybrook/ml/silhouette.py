@@ -6,16 +6,15 @@ group's variance. So one small summary per group is all that a point has to meet
 The functions take distinct points with a ``row_count``, so repeated rows cost nothing.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallybrook.functions.literals import literal_array
 from tallybrook.storage.workspace import materialize
 
-_GROUPS_PER_PASS = 2_000
+_GROUPS_PER_PASS = 64
 
 
 def with_silhouette(
@@ -30,19 +29,14 @@ def with_silhouette(
     the least mean distance to another group. A sole member scores 0, as does a point with both
     distances 0. With a single group it is null.
 
-    Summaries enter the plan ``groups_per_pass`` at a time, so its size has a fixed bound; more
-    groups take more passes and give the same result.
+    Groups enter the plan as constants, ``groups_per_pass`` at a time, so its size has a fixed
+    bound; more groups take more passes and give the same result.
     """
-    scored = points.withColumns(
-        {
-            "_group": F.md5(F.col(group).cast("string")),
-            "_own": F.lit(None).cast("double"),
-            "_other": F.lit(None).cast("double"),
-        }
-    )
-    summaries = (row.asDict() for row in _summarize_groups(scored, features).toLocalIterator())
-    for number, block in enumerate(batched(summaries, groups_per_pass)):
-        scored = _meet_groups(materialize(scored) if number else scored, features, block)
+    axes = [F.col(name).cast("double") for name in features]
+    scored = points.withColumns(dict.fromkeys(["_own", "_other"], F.lit(None).cast("double")))
+    centres = _centres(points, axes, group).toLocalIterator()
+    for number, block in enumerate(batched(centres, groups_per_pass)):
+        scored = _meet_groups(materialize(scored) if number else scored, axes, group, block)
 
     own, other = F.col("_own"), F.col("_other")
     score = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
@@ -62,50 +56,40 @@ def mean_silhouette(points: DataFrame, features: Sequence[str], group: str) -> f
 
 def weighted_silhouette() -> Column:
     """The mean of ``silhouette`` when each value stands for ``row_count`` rows."""
-    total = F.sum(F.col("silhouette") * F.col("row_count"))
-    return (total / F.sum("row_count")).alias("silhouette")
-
-
-def _summarize_groups(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each group's size, centre and variance. Measuring from the centre keeps the precision."""
-    weight = F.col("row_count")
-    means = [
-        F.least(F.greatest(F.sum(weight * values) / F.sum(weight), F.min(values)), F.max(values))
-        for values in _coordinates(features)
-    ]
-    centres = points.groupBy("_group").agg(
-        F.sum(weight).alias("_size"), F.array(*means).alias("_centre")
-    )
-    spread = F.sum(weight * _squared_distance(features, F.col("_centre"))) / F.sum(weight)
-    return points.join(centres, "_group").groupBy(*centres.columns).agg(spread.alias("_variance"))
+    return _weighted_mean(F.col("silhouette")).alias("silhouette")
 
 
-def _meet_groups(points: DataFrame, features: Sequence[str], block: Iterable[dict]) -> DataFrame:
-    """Bring each point's distances to its own and the nearest other group up to date."""
-    groups = literal_array(
-        list(block), "struct<_group string, _size bigint, _centre array<double>, _variance double>"
-    )
-
-    def to_members(group: Column) -> Column:
-        return _squared_distance(features, group["_centre"]) + group["_variance"]
+def _weighted_mean(values: Column) -> Column:
+    return F.sum(values * F.col("row_count")) / F.sum("row_count")
 
-    def to_fellows(group: Column) -> Column:
-        return F.try_divide(to_members(group) * group["_size"], group["_size"] - 1)
 
-    own = F.filter(groups, lambda group: group["_group"] == F.col("_group"))
-    others = F.filter(groups, lambda group: group["_group"] != F.col("_group"))
-    return points.withColumns(
-        {
-            "_own": F.coalesce("_own", F.get(F.transform(own, to_fellows), 0)),
-            "_other": F.least("_other", F.array_min(F.transform(others, to_members))),
-        }
+def _centres(points: DataFrame, axes: Sequence[Column], group: str) -> DataFrame:
+    """Each group's size and centre. The bounds keep the centre of equal points exactly on them."""
+    means = (F.least(F.greatest(_weighted_mean(axis), F.min(axis)), F.max(axis)) for axis in axes)
+    return points.groupBy(F.col(group).alias("key")).agg(
+        F.sum("row_count").alias("size"), F.array(*means).alias("centre")
     )
 
 
-def _coordinates(features: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("double") for name in features]
-
-
-def _squared_distance(features: Sequence[str], centre: Column) -> Column:
-    gaps = [values - centre[axis] for axis, values in enumerate(_coordinates(features))]
+def _meet_groups(
+    points: DataFrame, axes: Sequence[Column], group: str, block: Sequence[Row]
+) -> DataFrame:
+    """Bring each point's mean distances to its own and the nearest other group up to date."""
+    belongs = [F.col(group) == row["key"] for row in block]
+    to_centre = [_squared_distance(axes, row["centre"]) for row in block]
+    to_own_centre = F.coalesce(*map(F.when, belongs, to_centre))
+    members = points.where(F.col(group).isin([row["key"] for row in block]))
+    variances = dict(members.groupBy(group).agg(_weighted_mean(to_own_centre)).collect())
+
+    own, others = [F.col("_own")], []
+    for (key, size, _), is_member, distance in zip(block, belongs, to_centre, strict=True):
+        to_members = distance + variances[key]
+        others.append(F.when(~is_member, to_members))
+        if size > 1:
+            own.append(F.when(is_member, to_members * (size / (size - 1))))
+    return points.withColumns({"_own": F.coalesce(*own), "_other": F.least("_other", *others)})
+
+
+def _squared_distance(axes: Sequence[Column], centre: Sequence[float]) -> Column:
+    gaps = [axis - coordinate for axis, coordinate in zip(axes, centre, strict=True)]
     return sum(gap * gap for gap in gaps)

@@ -21,7 +21,8 @@ def where_below(rows: DataFrame, name: str, bound: float) -> DataFrame:
 
 def where_at_least(rows: DataFrame, name: str, bound: float) -> DataFrame:
     """Rows in which ``name`` is ``bound`` or more; NaN counts as more than any number."""
-    return rows.where(column(name) >= _as_stored(rows, name, bound))
+    # Parquet statistics may leave NaN out, so the bare comparison could skip files that hold it.
+    return rows.where((column(name) >= _as_stored(rows, name, bound)) | F.isnan(column(name)))
 
 
 def where_between(rows: DataFrame, name: str, low: float, high: float) -> DataFrame:

@@ -11,7 +11,7 @@ from tallybrook.functions.text import column
 from tallybrook.operators.cleaning import derive_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "\x03"
+_END_MARK = "<end>"
 
 
 def encode_messages(rows: DataFrame) -> DataFrame:
@@ -30,15 +30,16 @@ def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     # Spark stops reading after the first JSON value, so it would accept trailing rubbish. Inside
     # an array, a marker put after the text comes second only if the text was one whole value.
-    text = F.col("value").cast("string")
+    text = F.try_validate_utf8(F.col("value").cast("string"))
     enclosed = F.concat(F.lit("["), text, F.lit(f",{json.dumps({fields[0]: _END_MARK})}]"))
     schema = ArrayType(StructType([StructField(name, StringType()) for name in fields]))
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(enclosed, schema, _STRICT_JSON))
+    parsed = derive_once(
+        messages.withColumn("_objects", enclosed),
+        {"_objects": F.from_json("_objects", schema, _STRICT_JSON)},
+    )
 
     message, marker = F.get("_objects", 0), F.get("_objects", 1)
-    readable = message.isNotNull() & marker[fields[0]].eqNullSafe(_END_MARK)
-    return derive_once(messages, {"_objects": parsed}).select(
-        *messages.columns,
-        readable.alias("readable"),
-        *(F.when(readable, message[name]).alias(name) for name in fields),
+    whole = F.when(marker[fields[0]] == _END_MARK, message)
+    return parsed.withColumn("_message", whole).select(
+        *messages.columns, F.col("_message").isNotNull().alias("readable"), "_message.*"
     )

@@ -28,8 +28,11 @@ def infer_schemas(folders: Mapping[str, CsvFolder]) -> DataFrame:
 def ingest(
     files: CsvFolder, columns: schemas.Columns, target: str, every: str | None = None
 ) -> DataFrame:
-    """Append each new file's records, typed as ``columns``, to ``target``, exactly once."""
-    return run_report(files.stream(columns).drop("landed_at"), Appended(unchanged), target, every)
+    """Append each new file's records, typed as ``columns``, to ``target``, exactly once.
+
+    Each record keeps the time at which its file arrived, as ``landed_at``.
+    """
+    return run_report(files.stream(columns), Appended(unchanged), target, every)
 
 
 def screen_records(files: CsvFolder, columns: schemas.Columns, output: str) -> Screened:

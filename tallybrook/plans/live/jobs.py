@@ -20,7 +20,7 @@ from tallybrook.operators.json_messages import encode_messages
 from tallybrook.operators.screening import Screened
 from tallybrook.plans.live.monitoring import FEED_HEALTH, MESSAGE_SCREEN, SCREENED_MESSAGES
 from tallybrook.plans.live.reports import (
-    COUNTED_PERCENTAGE,
+    BLENDED_PERCENTAGE,
     LIVE_REPORTS,
     PERCENTAGE_HISTORY,
     dated_records,
@@ -134,8 +134,8 @@ def backfill_then_follow(
     """Start the per-country percentage from ``history``, once, and add each message to it."""
     table = ResultTable(history.sparkSession, target)
     if not table.exists():
-        table.write(COUNTED_PERCENTAGE.at_rest(history), version=0)
-    return keep_report(topic, target, COUNTED_PERCENTAGE, start, every)
+        table.write(BLENDED_PERCENTAGE.at_rest(history), version=0)
+    return keep_report(topic, target, BLENDED_PERCENTAGE, start, every)
 
 
 def predict_cases(

@@ -113,6 +113,14 @@ def counted_percentage(rows: DataFrame, count_name: str = "row_count") -> DataFr
     return with_percentage(sum_by(with_measures(rows), ["country"], **sums))
 
 
+def blended_percentage(rows: DataFrame) -> DataFrame:
+    """:func:`counted_percentage` for stored records and messages alike.
+
+    A blank country is null in a table and empty text in a message; both count as null here.
+    """
+    return counted_percentage(rows.withColumn("country", F.nullif("country", F.lit(""))))
+
+
 def merge_percentages(subtotals: DataFrame) -> DataFrame:
     """Add up several :func:`counted_percentage` rows per country and work out the rate anew."""
     return with_percentage(add_up(subtotals.drop("percentage"), ["country"]))
@@ -140,7 +148,7 @@ def cases_line(rows: DataFrame) -> DataFrame:
 
 
 PERCENTAGE_HISTORY = UpdateLog(dated_percentage)
-COUNTED_PERCENTAGE = Accumulated(unchanged, subtotals=counted_percentage, combine=merge_percentages)
+BLENDED_PERCENTAGE = Accumulated(unchanged, subtotals=blended_percentage, combine=merge_percentages)
 REPLAY_SAFE_PERCENTAGE = Accumulated(
     first_sightings,
     subtotals=partial(counted_percentage, count_name="record_count"),

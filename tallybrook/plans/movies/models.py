@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.literals import literal_table
-from tallybrook.ml.forest import MAX_DEPTH, fit_forest, training_set
+from tallybrook.ml.forest import MAX_DEPTH, training_set
 from tallybrook.ml.metrics import rmse
-from tallybrook.operators.splitting import with_fold
+from tallybrook.operators.splitting import with_content_id, with_fold
 from tallybrook.plans.movies.features import (
     FEATURES,
     Preparation,
@@ -85,7 +85,10 @@ class RatingModel:
 
 def examples(movies: DataFrame) -> DataFrame:
     """The movies that the model can learn from, with only the columns it needs."""
-    return with_numeric_features(labelled(movies)).select("row_id", "label", *FEATURES)
+    usable = with_numeric_features(labelled(movies))
+    if "row_id" in movies.columns:
+        return usable.select("row_id", "label", *FEATURES)
+    return with_content_id(usable.select("label", *FEATURES))
 
 
 def fit_rating_model(train: DataFrame, seed: int = SEED) -> RatingModel:
@@ -97,8 +100,8 @@ def fit_at_depths(train: DataFrame, depths: Sequence[int], seed: int = SEED) ->
     """One model for each of ``depths``. They share a preparation and one cached training set."""
     spark = train.sparkSession
     preparation, row_count = run_concurrently(spark, [partial(Preparation.fit, train), train.count])
-    with training_set(preparation.transform(train), row_count) as rows:
-        fits = [partial(fit_forest, rows, preparation.genres.size, seed, depth) for depth in depths]
+    with training_set(preparation.transform(train), row_count) as held:
+        fits = [partial(held.fit_forest, preparation.genres.size, seed, depth) for depth in depths]
         return [RatingModel(preparation, forest) for forest in run_concurrently(spark, fits)]
 
 

@@ -15,6 +15,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams that run side by side then share their generated code, and there is room for it all.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # On a local disk the default manager starts a shell process for every checkpoint file it renames.
@@ -40,6 +43,7 @@ def build_session(
     if runs_locally(spark):
         local_defaults = {
             SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_MANAGER,
         }
         for key, value in local_defaults.items():

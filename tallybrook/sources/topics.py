@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.times import utc_time
+from tallybrook.session import task_count
 from tallybrook.sources import schemas
 from tallybrook.sources.tables import watch_options
 from tallybrook.storage.files import OwnFolder, SharedPath
@@ -24,6 +25,10 @@ _KAFKA_SCHEME = "kafka://"
 # A Kafka message's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 48
 
+# By default Spark does not cut files into pieces under 4 MiB.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 256 * 1024
+
 
 class Start(StrEnum):
     """Where a new subscriber begins. One that resumes goes on from its checkpoint instead."""
@@ -35,6 +40,9 @@ class Start(StrEnum):
 class Topic(Protocol):
     """A log of messages that can be published to, read whole or subscribed to."""
 
+    def create(self) -> None:
+        """Let others subscribe before the first message; subscribing to no topic is an error."""
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Store each row's binary ``value``; ``delivery`` names this set of messages."""
 
@@ -60,18 +68,31 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
+    def create(self) -> None:
+        """Kafka topics are made by the broker or its administrator."""
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         options = self._options({"topic": self.name, "kafka.acks": "all"})
         messages.select("value").write.save(format=self.connector, mode="append", **options)
 
     def read(self) -> DataFrame:
-        options = self._options({"subscribe": self.name})
+        options = self._reader_options(Start.EARLIEST)
         return self._as_messages(self.spark.read.load(format=self.connector, **options))
 
     def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
-        options = self._options({"subscribe": self.name, "startingOffsets": Start(start).value})
+        options = self._reader_options(Start(start))
         return self._as_messages(self.spark.readStream.load(format=self.connector, **options))
 
+    def _reader_options(self, start: Start) -> dict[str, str]:
+        # Without minPartitions one task reads each Kafka partition, however busy that one is.
+        return self._options(
+            {
+                "subscribe": self.name,
+                "startingOffsets": start.value,
+                "minPartitions": str(task_count(self.spark)),
+            }
+        )
+
     def _options(self, own: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
@@ -102,6 +123,9 @@ class FolderTopic:
     path: str
     files_per_batch: int | None = None
 
+    def create(self) -> None:
+        SharedPath(self.spark, self.path).make_folder()
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         target = SharedPath(self.spark, self.path) / delivery
         if target.exists():
@@ -119,7 +143,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(schemas.MESSAGES))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return self._spread_if_small(reader.parquet(self.path, recursiveFileLookup=True))
 
     def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
         messages = (
@@ -127,10 +151,20 @@ class FolderTopic:
             .options(**watch_options(self.files_per_batch))
             .parquet(self.path)
         )
-        if Start(start) is Start.EARLIEST:
-            return messages
-        joined_at = F.timestamp_micros(F.lit(self._newest_file_at_first_start(subscriber_folder)))
-        return messages.where(F.col("_metadata.file_modification_time") > joined_at)
+        if Start(start) is Start.LATEST:
+            joined = F.timestamp_micros(F.lit(self._newest_file_at_first_start(subscriber_folder)))
+            messages = messages.where(F.col("_metadata.file_modification_time") > joined)
+        return self._spread_if_small(messages)
+
+    def _spread_if_small(self, messages: DataFrame) -> DataFrame:
+        """Deal out a topic that is too small to give every core a file split of its own.
+
+        Messages compress so well that even a small file holds seconds of decoding.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        size = SharedPath(self.spark, self.path).size()
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return messages.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT else messages
 
     def _newest_file_at_first_start(self, subscriber_folder: str) -> int:
         """The time of the newest file when the subscriber first came, in microseconds."""

@@ -30,6 +30,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The number of bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless something is already there."""
         if not self.exists() and not self._files.mkdirs(self._path):

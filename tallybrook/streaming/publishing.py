@@ -17,6 +17,7 @@ def start_publisher(
     A delivery is named after its batch and the query's id, which lasts as long as the checkpoint.
     So a topic can tell a repeated batch from a new one, and from another publisher's.
     """
+    topic.create()
     query_id: Future[str] = Future()
 
     def deliver(batch: DataFrame, batch_id: int) -> None:

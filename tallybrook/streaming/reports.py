@@ -6,7 +6,7 @@ of them store a batch exactly once, also when Spark repeats it after a failure.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import ClassVar, Self
@@ -222,15 +222,3 @@ class Accumulated(TableReport):
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame:
         subtotals = self.subtotals(batch)
         return self.combine(subtotals.unionByName(table.read())) if table.exists() else subtotals
-
-
-def choose_reports(
-    catalog: Mapping[str, LiveReport],
-    names: Iterable[str] | None = None,
-    parameters: Mapping[str, Mapping[str, object]] | None = None,
-) -> dict[str, LiveReport]:
-    """The reports of ``catalog`` that are named, by default all, with their ``parameters`` set."""
-    names, parameters = list(catalog if names is None else names), parameters or {}
-    if unknown := sorted({*names, *parameters} - catalog.keys()):
-        raise ValueError(f"unknown reports {unknown}; choose from {list(catalog)}")
-    return {name: catalog[name].with_parameters(**parameters.get(name, {})) for name in names}
