@@ -1,6 +1,5 @@
 """The arguments that commands share, and the objects that they stand for."""
 
-import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping
 
@@ -90,7 +89,7 @@ def chosen_reports(
     reports = {name: catalog[name] for name in names}
     for key, text in changes:
         name, _, parameter = key.partition(".")
-        defaults = _defaults(reports[name]) if name in reports else {}
+        defaults = reports[name].parameters if name in reports else {}
         if parameter not in defaults:
             raise UsageError(f"{key} is no parameter of a chosen report")
         try:
@@ -99,8 +98,3 @@ def chosen_reports(
             raise UsageError(f"bad value for {key}: {text!r}") from error
         reports[name] = reports[name].with_parameters(**{parameter: value})
     return reports
-
-
-def _defaults(report: LiveReport) -> dict[str, object]:
-    parameters = inspect.signature(report.plan).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}

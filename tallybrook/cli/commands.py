@@ -286,7 +286,8 @@ def show(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, dataset: str, source: str, start: Start) -> DataFrame:
     if dataset == "mortality":
-        return live_reports.records(open_topic(spark, source).subscribe(scratch_folder(spark), start))
+        messages = open_topic(spark, source).subscribe(scratch_folder(spark), start)
+        return live_reports.records(messages)
     return CsvFolder(spark, source).stream(DATASETS[dataset])
 
 

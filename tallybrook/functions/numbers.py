@@ -20,10 +20,12 @@ def decimal_number(text: Column, data_type: str = "double") -> Column:
     A number is ASCII digits with an optional sign, point and exponent; outer spaces are ignored.
     """
     number = text.try_cast(data_type)
-    # Most cells are plain digits, which Spark reads much faster as an integer.
-    return F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("bigint").cast(data_type)).when(
-        text.rlike(_DECIMAL) & is_finite(number), number
-    )
+    checked = F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    if data_type == "float":
+        return checked
+    # Doubles mostly hold counts, and Spark reads plain digits much faster as an integer.
+    as_count = text.try_cast("bigint").cast(data_type)
+    return F.when(text.rlike(_PLAIN_DIGITS), as_count).otherwise(checked)
 
 
 def whole_number(text: Column, data_type: str = "int") -> Column:

@@ -43,10 +43,12 @@ def with_silhouette(
     return scored.select(*points.columns, F.when(other.isNotNull(), score).alias("silhouette"))
 
 
-def silhouette_by_group(points: DataFrame, features: Sequence[str], group: str) -> DataFrame:
-    """Per ``group``: its ``row_count`` and the mean ``silhouette`` of its rows."""
-    scored = with_silhouette(points, features, group)
-    return scored.groupBy(group).agg(F.sum("row_count").alias("row_count"), weighted_silhouette())
+def silhouette_by_group(
+    points: DataFrame, features: Sequence[str], group: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``group``: the columns to ``keep``, its ``row_count`` and its mean ``silhouette``."""
+    groups = with_silhouette(points, features, group).groupBy(group, *keep)
+    return groups.agg(F.sum("row_count").alias("row_count"), weighted_silhouette())
 
 
 def mean_silhouette(points: DataFrame, features: Sequence[str], group: str) -> float | None:

@@ -30,10 +30,17 @@ class Preview:
 
 
 def preview(
-    rows: DataFrame, order_by: Sequence[str] = (), count: int = 20, width: int | None = 20
+    rows: DataFrame, key: str | None = None, count: int = 20, width: int | None = 20
 ) -> Preview:
-    """The first ``count`` rows with text cut to ``width`` code points, or whole without one."""
-    leading = (rows.orderBy(*order_by) if order_by else rows).limit(count)
+    """The first ``count`` rows, by an id ``key`` if given, with text cut to ``width`` code points.
+
+    Only the key is scanned in full. Its last wanted value then lets the scan skip most files.
+    """
+    leading = rows
+    if key is not None:
+        last = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).first()[0]
+        leading = rows.where(F.col(key).isNull() | (F.col(key) <= last)).orderBy(key)
+    leading = leading.limit(count)
     if width is not None:
         texts = [name for name, data_type in rows.dtypes if data_type == "string"]
         leading = leading.withColumns({name: shorten(column(name), width) for name in texts})

@@ -31,7 +31,7 @@ class Screen:
     quarantined_columns: Sequence[str]
 
     def mark(self, records: DataFrame) -> DataFrame:
-        """Add the ``verdict`` to partition by, and blank the columns that its side does not keep."""
+        """Add the ``verdict`` to partition by, and blank what its side does not keep."""
         accepted = F.col("reason").isNull()
         kept = {name: F.when(accepted, F.col(name)) for name in self.accepted_columns}
         for name in self.quarantined_columns:

@@ -5,15 +5,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.functions.vectors import register_vector_function
+from tallybrook.session import session_settings
 
 
-def run_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame]) -> DataFrame:
+def run_sql(
+    spark: SparkSession, text: str, views: Mapping[str, DataFrame], strict: bool = False
+) -> DataFrame:
     """Register each of ``views`` under its name and run the Spark SQL ``text`` over them.
 
     The result is a stream if any view it reads is one. The views stay registered, in place of
     any earlier temporary views of those names. The text may call ``oneElementVec``.
+
+    CSV cells and message fields are text, so the query may sum them as they are: a cell that is
+    no number and a division by zero give null. With ``strict`` they are errors, as in ANSI SQL.
     """
     register_vector_function(spark)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return spark.sql(text)
+    with session_settings(spark, {"spark.sql.ansi.enabled": str(strict).lower()}):
+        return spark.sql(text)

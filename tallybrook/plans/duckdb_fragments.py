@@ -8,6 +8,19 @@ def decimal(text: str) -> str:
     return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
+def line_through(totals: str, feature: str, label: str) -> str:
+    """SQL for the query ``totals`` with the prediction and error of its least-squares line."""
+    return f"""
+    SELECT *, sqrt(avg((prediction - {label}) ** 2) OVER ()) AS rmse
+    FROM (
+        SELECT *, avg({label}) OVER () + ({feature} - avg({feature}) OVER ())
+                  * if(min({feature}) OVER () < max({feature}) OVER (),
+                       regr_slope({label}, {feature}) OVER (), 0) AS prediction
+        FROM ({totals})
+    )
+    """
+
+
 def two_clusters(features: str) -> str:
     """SQL for twenty steps of bisecting k-means on the column ``x`` of the query ``features``."""
     return f"""

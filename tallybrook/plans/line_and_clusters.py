@@ -47,6 +47,13 @@ def rank_test_rows(predictions: DataFrame) -> DataFrame:
     return train.unionByName(ranked, allowMissingColumns=True)
 
 
+def line_through_totals(totals: DataFrame, feature: str, label: str) -> DataFrame:
+    """Aggregated rows with the ``prediction`` and ``rmse`` of the line through all of them."""
+    stored = materialize(totals)
+    line = fit_linear(stored, [feature], label)
+    return line.predict(stored).withColumn("rmse", F.lit(line.rmse).cast("double"))
+
+
 def cluster_samples(samples: DataFrame, assignments: str, k: int = 2) -> DataFrame:
     """Store each ``row_id`` with its cluster at ``assignments`` and describe the clusters."""
     clusters, silhouette = _fit_and_score_clusters(samples, k)

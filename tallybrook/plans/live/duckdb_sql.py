@@ -1,4 +1,4 @@
-"""The live reports' final results in DuckDB's SQL, over ``mortality_messages`` and ``mortality``."""
+"""The live reports' final results in DuckDB's SQL, over views of the feed and the table."""
 
 from tallybrook.plans.duckdb_fragments import decimal
 from tallybrook.plans.mortality.duckdb_sql import COMPLETE_RECORDS, MEASURED_RECORDS
@@ -138,3 +138,11 @@ SELECT message_id, people AS population, cases AS suicides_no,
 FROM {_MESSAGES}
 WHERE people IS NOT NULL
 """
+
+COHORT_RATES = f"""
+SELECT sex, age, count(*) AS messages,
+       sum(cases) * 100000 / nullif(sum(people), 0) AS cases_per_100k
+FROM {_MESSAGES}
+WHERE suicides_no SIMILAR TO '[0-9]+' AND population SIMILAR TO '[0-9]+'
+GROUP BY sex, age
+"""

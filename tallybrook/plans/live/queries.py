@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybrook.operators.views import run_sql
 from tallybrook.plans.live import jobs
-from tallybrook.plans.live.reports import (
-    LIVE_REPORTS,
-    REPLAY_SAFE_PERCENTAGE,
-    RUNNING_LINE,
-    records,
-)
+from tallybrook.plans.live.reports import LIVE_REPORTS, REPLAY_SAFE_PERCENTAGE, RUNNING_LINE
 from tallybrook.sources.tables import read_table, stream_table, table_path
-from tallybrook.sources.topics import FolderTopic, Start, Topic, open_topic
+from tallybrook.sources.topics import CapturedFeed, Start, Topic, open_topic
 from tallybrook.storage.workspace import scratch_folder
-from tallybrook.streaming.console import print_report
-from tallybrook.streaming.reports import Appended, LiveReport, unchanged
-from tallybrook.streaming.runner import await_all, final_result, start_report
+from tallybrook.streaming.console import echoed
+from tallybrook.streaming.reports import Appended, LiveReport, Upserted, unchanged
+from tallybrook.streaming.runner import final_result
+
+COHORT_RATES = r"""
+    SELECT sex, age, COUNT(*) AS messages,
+           SUM(suicides_no) * 100000 / SUM(population) AS cases_per_100k
+    FROM messages
+    WHERE suicides_no RLIKE r'\A\d+\z' AND population RLIKE r'\A\d+\z'
+    GROUP BY sex, age
+"""
 
 TOPIC_SETTING = "spark.tallybrook.topic"
 START_SETTING = "spark.tallybrook.start"
@@ -23,7 +27,7 @@ _CAPTURED_FEED = "mortality_messages"
 
 
 def _topic(spark: SparkSession, data_dir: str) -> Topic:
-    return FolderTopic(spark, table_path(data_dir, _CAPTURED_FEED))
+    return CapturedFeed(spark, table_path(data_dir, _CAPTURED_FEED))
 
 
 def _run(spark: SparkSession, data_dir: str, report: LiveReport) -> DataFrame:
@@ -129,15 +133,21 @@ def topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spark.tallybrook.topic`` takes an address such as ``kafka://host:9092/name`` and
     ``spark.tallybrook.start`` takes ``earliest`` or ``latest``.
     """
-    topic = open_topic(spark, spark.conf.get(TOPIC_SETTING, table_path(data_dir, _CAPTURED_FEED)))
+    address = spark.conf.get(TOPIC_SETTING, None)
+    topic = open_topic(spark, address) if address else _topic(spark, data_dir)
     start = Start(spark.conf.get(START_SETTING, Start.EARLIEST.value))
     return jobs.keep_report(topic, scratch_folder(spark), start=start)
 
 
 def console_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each batch of the per-country percentage, and return the table that they add up to."""
-    source = records(stream_table(spark, data_dir, _CAPTURED_FEED))
-    report = LIVE_REPORTS["country_percentage"]
-    table = start_report(source, report, scratch_folder(spark))
-    await_all([table.query, print_report(source, report)])
-    return table.rows()
+    return _run(spark, data_dir, echoed(LIVE_REPORTS["country_percentage"]))
+
+
+def cohort_rates_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per 100,000 people by sex and age band, asked in SQL of the messages' text fields."""
+
+    def ask(rows: DataFrame) -> DataFrame:
+        return run_sql(spark, COHORT_RATES, {"Messages": rows})
+
+    return _run(spark, data_dir, Upserted(ask, ["sex", "age"]))

@@ -1,6 +1,6 @@
 """The mortality queries stated in DuckDB's SQL over a view ``mortality``."""
 
-from tallybrook.plans.duckdb_fragments import decimal, two_clusters
+from tallybrook.plans.duckdb_fragments import decimal, line_through, two_clusters
 
 MEASURED_RECORDS = f"""
 SELECT row_id, country, year, sex, age,
@@ -85,15 +85,10 @@ FEATURE_VECTORS = f"""
 SELECT row_id, [population] AS features, suicides_no AS label FROM ({COMPLETE_RECORDS})
 """
 
-TOTALS_REGRESSION = f"""
-SELECT *, sqrt(avg((prediction - suicides_no) ** 2) OVER ()) AS rmse
-FROM (
-    SELECT country, year, population, suicides_no,
-           avg(suicides_no) OVER () + (population - avg(population) OVER ())
-               * if(min(population) OVER () < max(population) OVER (),
-                    regr_slope(suicides_no, population) OVER (), 0) AS prediction
-    FROM ({COUNTRY_YEAR_TOTALS})
+TOTALS_REGRESSION = line_through(
+    f"SELECT country, year, population, suicides_no FROM ({COUNTRY_YEAR_TOTALS})",
+    "population",
+    "suicides_no",
 )
-"""
 
 POPULATION_CLUSTERS = two_clusters(f"SELECT population AS x FROM ({COMPLETE_RECORDS})")

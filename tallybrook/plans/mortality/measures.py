@@ -33,7 +33,7 @@ def complete_records(records: DataFrame) -> DataFrame:
 
 
 def sum_measures(records: DataFrame, key: str, policy: str = "all_rows") -> DataFrame:
-    """``sum_cases`` and ``sum_pop`` per ``key``, over the records that the null ``policy`` takes."""
+    """``sum_cases`` and ``sum_pop`` per ``key``, over the records that ``policy`` takes."""
     taken = drop_missing(with_measures(records), NULL_POLICIES[policy])
     return sum_by(taken, [key], sum_cases=CASES, sum_pop=POPULATION)
 

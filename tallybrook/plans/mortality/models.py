@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.vectors import ONE_ELEMENT_VECTOR, register_vector_function
 from tallybrook.ml.linear import LinearModel, fit_linear
+from tallybrook.plans.line_and_clusters import line_through_totals
 from tallybrook.plans.mortality.measures import CASES, FIELDS, POPULATION, complete_records
 from tallybrook.plans.mortality.reports import country_year_totals
-from tallybrook.storage.workspace import materialize
 
 
 def samples(records: DataFrame) -> DataFrame:
@@ -31,6 +31,5 @@ def fit_cases_line(records: DataFrame) -> LinearModel:
 
 def totals_regression(records: DataFrame) -> DataFrame:
     """The country-year totals with the ``prediction`` and ``rmse`` of the line through them."""
-    totals = materialize(country_year_totals(records).select("country", "year", POPULATION, CASES))
-    line = fit_linear(totals, [POPULATION], CASES)
-    return line.predict(totals).withColumn("rmse", F.lit(line.rmse).cast("double"))
+    totals = country_year_totals(records).select("country", "year", POPULATION, CASES)
+    return line_through_totals(totals, POPULATION, CASES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybrook.ml.metrics import regression_errors
 from tallybrook.operators.aggregates import count_rows
 from tallybrook.operators.ranking import with_position
 from tallybrook.plans.line_and_clusters import cluster_samples, predict_held_out, rank_test_rows
@@ -80,6 +81,11 @@ def regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_test_rows(predict_held_out(models.samples(_records(spark, data_dir))))
 
 
+def held_out_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of :func:`regression` on its training and on its test rows."""
+    return regression_errors(predict_held_out(models.samples(_records(spark, data_dir))), "split")
+
+
 def totals_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases predicted from population on the country-year totals, with the error of the fit."""
     return models.totals_regression(_records(spark, data_dir))

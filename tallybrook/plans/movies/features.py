@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +40,11 @@ class Preparation:
     @classmethod
     def fit(cls, movies: DataFrame) -> Self:
         """Learn from ``movies`` whose numeric features are numbers; each needs a known value."""
-        genres, means = run_concurrently(
-            movies.sparkSession,
-            [
-                partial(CategoryIndex.fit, movies, "genre"),
-                partial(_imputer(NUMERIC_FEATURES).fit, movies),
-            ],
-        )
+        means = _imputer(NUMERIC_FEATURES)
         inputs = ["genre_index", *means.getOutputCols()]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        return cls(genres, PipelineModel([means, assembler]))
+        filling = Pipeline(stages=[means, VectorAssembler(inputCols=inputs, outputCol="features")])
+        fits = [partial(CategoryIndex.fit, movies, "genre"), partial(filling.fit, movies)]
+        return cls(*run_concurrently(movies.sparkSession, fits))
 
     def transform(self, movies: DataFrame) -> DataFrame:
         """Add ``features`` to the movies that have a genre; they may be a stream.

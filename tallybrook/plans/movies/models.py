@@ -66,8 +66,10 @@ class RatingModel:
         """Store the model as the newest version at ``path``."""
 
         def write(folder: str) -> None:
-            parts = {"preparation": self.preparation, "forest": self.forest}
-            saves = [partial(part.save, posixpath.join(folder, name)) for name, part in parts.items()]
+            saves = [
+                partial(self.preparation.save, posixpath.join(folder, "preparation")),
+                partial(self.forest.save, posixpath.join(folder, "forest")),
+            ]
             run_concurrently(spark, saves)
 
         VersionedFolder(spark, path).commit(write)

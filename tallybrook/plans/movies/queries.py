@@ -78,7 +78,7 @@ def leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty movies with long text cut short; the column types are logged."""
-    shown = profiling.preview(listed(_movies(spark, data_dir)), order_by=["row_id"])
+    shown = profiling.preview(listed(_movies(spark, data_dir)), key="row_id")
     logger.info("columns of movies:\n%s", shown.describe_columns())
     return shown.rows
 

@@ -18,6 +18,7 @@ from tallybrook.streaming.reports import (
     Replaced,
     Snapshots,
     Upserted,
+    unchanged,
 )
 
 
@@ -43,22 +44,29 @@ def like(movies: DataFrame, pattern: str = "A%") -> DataFrame:
     return listed(movies).where(F.col("name").like(pattern))
 
 
-def first_match(
-    movies: DataFrame, pattern: str = "The%", genre: str = "Action", n: int = 1
-) -> DataFrame:
-    """The first ``n`` movies to land whose name matches ``pattern`` and genre is ``genre``."""
-    matches = of_genre(movies, genre).where(F.col("name").like(pattern))
-    return listed(top_k(matches, ["landed_at"], n))
+def matching(movies: DataFrame, pattern: str = "The%", genre: str = "Action") -> DataFrame:
+    """The movies of one genre whose name matches ``pattern``."""
+    return of_genre(movies, genre).where(F.col("name").like(pattern))
+
+
+def first_landed(movies: DataFrame, k: int = 1) -> DataFrame:
+    """The first ``k`` movies to land."""
+    return listed(top_k(movies, ["landed_at"], k))
 
 
 def lowest_rated(movies: DataFrame, k: int = 1) -> DataFrame:
     """The first ``k`` movies by ascending rating. Null sorts first, so an unrated movie wins."""
-    return top_k(listed(movies), [F.asc_nulls_first("rating")], k)
+    return top_k(movies, [F.asc_nulls_first("rating")], k)
+
+
+def ratings(movies: DataFrame) -> DataFrame:
+    """Each listing's name and rating."""
+    return movies.select("name", "rating")
 
 
 def highest_rated(movies: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` best distinct pairs of name and rating, ties by name."""
-    return top_k_distinct(movies.select("name", "rating"), "rating", [F.asc_nulls_last("name")], k)
+    return top_k_distinct(ratings(movies), "rating", [F.asc_nulls_last("name")], k)
 
 
 def genre_count(movies: DataFrame, genre: str = "Drama") -> DataFrame:
@@ -85,9 +93,9 @@ LIVE_REPORTS = {
     "all": Appended(listed),
     "of_year": Appended(of_year),
     "like": Appended(like),
-    "first_match": FirstRows(first_match),
-    "lowest_rated": BestSoFar(lowest_rated),
-    "highest_rated": BestSoFar(highest_rated),
+    "first_match": FirstRows(matching, pick=first_landed),
+    "lowest_rated": BestSoFar(listed, pick=lowest_rated),
+    "highest_rated": BestSoFar(ratings, pick=highest_rated),
     "genre_count": Replaced(genre_count),
     "rating_year_ratio": Replaced(rating_year_ratio),
     "rating_sum": Replaced(rating_sum),
@@ -99,12 +107,12 @@ def dated_ratings(movies: DataFrame) -> DataFrame:
     return movies.select(F.to_date("landed_at").alias("day"), "name", "rating")
 
 
-def leaderboard(ratings: DataFrame, k: int = 10) -> DataFrame:
+def leaderboard(dated: DataFrame, k: int) -> DataFrame:
     """The numbered top ``k`` of :func:`dated_ratings`, stamped with the last day among them."""
-    last_day = ratings.agg(F.unix_date(F.max("day"))).first()[0]
+    last_day = dated.agg(F.unix_date(F.max("day"))).first()[0]
     order = [F.desc_nulls_last("rating"), F.asc_nulls_last("name")]
     day = F.date_from_unix_date(F.lit(last_day)).alias("day")
-    return number_winners(highest_rated(ratings, k), order).select(day, "*")
+    return number_winners(highest_rated(dated, k), order).select(day, "*")
 
 
 def titles_per_genre(movies: DataFrame, relative_error: float = 0.02) -> DataFrame:
@@ -119,5 +127,5 @@ def titles_per_genre(movies: DataFrame, relative_error: float = 0.02) -> DataFra
     )
 
 
-LEADERBOARD_HISTORY = Snapshots(leaderboard)
+LEADERBOARD_HISTORY = Snapshots(unchanged, pick=leaderboard, k=10)
 TITLES_PER_GENRE = Upserted(titles_per_genre, ["genre"])

@@ -1,6 +1,6 @@
 """The vehicle queries with an exact result, stated in DuckDB's SQL over a view ``vehicles``."""
 
-from tallybrook.plans.duckdb_fragments import two_clusters
+from tallybrook.plans.duckdb_fragments import line_through, two_clusters
 
 _FLOATS = "COLUMNS('engine_size|fuel_con_.*')"
 FINITE_ROWS = f"""(
@@ -54,6 +54,16 @@ SELECT make, count(*) AS total FROM vehicles WHERE fuel_type = 'Z'
 GROUP BY make ORDER BY total DESC, make NULLS FIRST LIMIT 10
 """
 
+TOTALS_REGRESSION = line_through(
+    f"""
+    SELECT make, vehicle_class, sum(cylinders)::BIGINT AS cylinders,
+           sum(engine_size::DOUBLE) AS engine_size_l
+    FROM {FINITE_ROWS} GROUP BY make, vehicle_class
+    """,
+    "engine_size_l",
+    "cylinders",
+)
+
 ENGINE_CLUSTERS = two_clusters(f"SELECT engine_size::DOUBLE AS x FROM {FINITE_ROWS}")
 
 CLASS_SILHOUETTE = f"""

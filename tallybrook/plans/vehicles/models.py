@@ -8,23 +8,34 @@ from pyspark.sql import functions as F
 from tallybrook.ml.clustering import sweep_clusters, value_counts
 from tallybrook.ml.linear import fit_linear
 from tallybrook.ml.silhouette import silhouette_by_group, weighted_silhouette
+from tallybrook.ml.vector_clustering import with_clusters
 from tallybrook.operators.cleaning import drop_non_finite, parse_columns
+from tallybrook.plans.line_and_clusters import SEED, line_through_totals
+from tallybrook.plans.vehicles.reports import make_class_totals
 from tallybrook.session import run_concurrently
 from tallybrook.sources import schemas
-from tallybrook.storage.workspace import materialize, temporary_table
+from tallybrook.storage.workspace import materialize
 
 # What describes a vehicle's drivetrain: the size of its engine and how much that consumes.
 PROFILE = ("engine_size", "cylinders", "fuel_con_comb")
 
+_ROLES = {"feature": "engine_size", "label": "cylinders"}
+
 
 def samples(vehicles: DataFrame) -> DataFrame:
     """The complete records, with engine size as ``feature`` and cylinders as ``label``.
 
     Records may be typed or all text; in text, only those two cells have to be numbers.
     """
-    numbers = parse_columns(vehicles, {"engine_size": "double", "cylinders": "double"})
-    roles = {"feature": F.col("engine_size").cast("double"), "label": F.col("cylinders").cast("double")}
-    return drop_non_finite(numbers).withColumns(roles).drop(*schemas.VEHICLES, "landed_at")
+    complete = drop_non_finite(parse_columns(vehicles, dict.fromkeys(_ROLES.values(), "double")))
+    roles = {role: F.col(name).cast("double") for role, name in _ROLES.items()}
+    return complete.withColumns(roles).drop(*schemas.VEHICLES, "landed_at")
+
+
+def totals_regression(vehicles: DataFrame) -> DataFrame:
+    """The make-class totals with the ``prediction`` and ``rmse`` of the line through them."""
+    totals = make_class_totals(drop_non_finite(vehicles))
+    return line_through_totals(totals, "engine_size_l", "cylinders")
 
 
 def co2_regression(vehicles: DataFrame) -> DataFrame:
@@ -35,35 +46,40 @@ def co2_regression(vehicles: DataFrame) -> DataFrame:
 
 
 def cluster_sweep(vehicles: DataFrame, max_k: int = 5) -> DataFrame:
-    """For each ``k`` from 2 up: every engine size with its cluster, and that choice's silhouette."""
+    """For each ``k`` from 2: every engine size with its cluster, and that choice's silhouette."""
     counts = value_counts(samples(vehicles))
     choices = sweep_clusters(counts, max_k, max_steps=None)
 
     def describe(k: int) -> DataFrame:
-        return (
-            choices[k]
-            .assign(counts)
-            .select(
-                F.lit(k).alias("k"),
-                F.col("feature").cast("float").alias("engine_size"),
-                "row_count",
-                "cluster",
-                "centre",
-                F.lit(choices[k].silhouette(counts)).cast("double").alias("silhouette"),
-            )
+        clusters = choices[k]
+        return clusters.assign(counts).select(
+            F.lit(k).alias("k"),
+            F.col("feature").cast("float").alias("engine_size"),
+            "row_count",
+            "cluster",
+            "centre",
+            F.lit(clusters.silhouette(counts)).cast("double").alias("silhouette"),
         )
 
     descriptions = [partial(describe, k) for k in range(2, max_k + 1)]
     return reduce(DataFrame.unionByName, run_concurrently(vehicles.sparkSession, descriptions))
 
 
+def profile_clusters(vehicles: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
+    """The groups that vehicles form by their profile, to set against their given classes."""
+    members = with_clusters(_distinct_profiles(vehicles), PROFILE, k, seed)
+    centre = (F.get("centre", axis).alias(name) for axis, name in enumerate(PROFILE))
+    clusters = silhouette_by_group(members, PROFILE, "cluster", keep=["centre"])
+    return clusters.select("cluster", *centre, "row_count", "silhouette")
+
+
 def class_silhouette(vehicles: DataFrame) -> DataFrame:
     """How well each vehicle class, and all of them together, stand apart by their profile."""
-    points = (
-        drop_non_finite(vehicles)
-        .groupBy("vehicle_class", *PROFILE)
-        .agg(F.count("*").alias("row_count"))
-    )
-    with temporary_table(points) as stored:
-        classes = materialize(silhouette_by_group(stored, PROFILE, "vehicle_class"))
+    points = _distinct_profiles(vehicles, "vehicle_class")
+    classes = materialize(silhouette_by_group(points, PROFILE, "vehicle_class"))
     return classes.withColumn("overall_silhouette", classes.agg(weighted_silhouette()).scalar())
+
+
+def _distinct_profiles(vehicles: DataFrame, *keys: str) -> DataFrame:
+    groups = drop_non_finite(vehicles).groupBy(*keys, *PROFILE)
+    return materialize(groups.agg(F.count("*").alias("row_count")))

@@ -1,7 +1,8 @@
-"""Reports and models over the stored ``vehicles`` table; live reports run to their final result."""
+"""Reports and models over the stored ``vehicles`` table; live reports give their final result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybrook.ml.metrics import regression_errors
 from tallybrook.operators.ranking import with_position
 from tallybrook.operators.views import run_sql
 from tallybrook.plans.line_and_clusters import cluster_samples, predict_held_out, rank_test_rows
@@ -96,6 +97,16 @@ def regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_test_rows(predict_held_out(models.samples(_vehicles(spark, data_dir))))
 
 
+def held_out_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of :func:`regression` on its training and on its test rows."""
+    return regression_errors(predict_held_out(models.samples(_vehicles(spark, data_dir))), "split")
+
+
+def totals_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cylinders predicted from engine size on the make-class totals, with the error of the fit."""
+    return models.totals_regression(_vehicles(spark, data_dir))
+
+
 def co2_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model of emission on engine size, cylinders and combined consumption."""
     return models.co2_regression(_vehicles(spark, data_dir))
@@ -111,6 +122,11 @@ def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cluster_sweep(_vehicles(spark, data_dir))
 
 
+def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four clusters by engine size, cylinders and consumption, with centres and silhouettes."""
+    return models.profile_clusters(_vehicles(spark, data_dir))
+
+
 def class_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the vehicle classes separate vehicles by engine and consumption."""
     return models.class_silhouette(_vehicles(spark, data_dir))

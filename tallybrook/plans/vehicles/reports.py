@@ -20,10 +20,14 @@ def by_fuel(vehicles: DataFrame, fuel: str = "Z", n: int = 10) -> DataFrame:
     return where_equal(vehicles, fuel_type=fuel).select("make", "model", "fuel_type").limit(n)
 
 
-def lowest_emission(vehicles: DataFrame, make: str = "BMW", k: int = 10) -> DataFrame:
-    """One make's first ``k`` vehicles by ascending emission; those without a figure lead."""
-    own = where_equal(vehicles, make=make).select("make", "model", "fuel_type", "co2_emission")
-    return ranked_top_k(own, ["co2_emission"], k)
+def emissions_of(vehicles: DataFrame, make: str = "BMW") -> DataFrame:
+    """The model, fuel and emission of one make's vehicles."""
+    return where_equal(vehicles, make=make).select("make", "model", "fuel_type", "co2_emission")
+
+
+def lowest_emission(emissions: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` vehicles by ascending emission, numbered; those without a figure lead."""
+    return ranked_top_k(emissions, ["co2_emission"], k)
 
 
 def city_frequency(vehicles: DataFrame, below: float = 7.0, k: int = 10) -> DataFrame:
@@ -72,7 +76,7 @@ LIVE_REPORTS = {
     "total": Replaced(count_rows),
     "small_engines": Appended(small_engines),
     "by_fuel": Appended(by_fuel),
-    "lowest_emission": BestSoFar(lowest_emission),
+    "lowest_emission": BestSoFar(emissions_of, pick=lowest_emission, k=10),
     "city_frequency": Replaced(city_frequency, finish=_number_by_count),
     "highway_frequency": Replaced(highway_frequency, finish=_number_by_count),
     "cylinder_count": Replaced(cylinder_count),

@@ -112,7 +112,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files: a captured log, or a folder that jobs publish to.
+    """A topic kept as Parquet files in a folder.
 
     A delivery is written under a hidden name and then renamed, so subscribers see all of it or
     none, and repeating it changes nothing. As for Spark's own checkpoints, the file system must
@@ -143,7 +143,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(schemas.MESSAGES))
-        return self._spread_if_small(reader.parquet(self.path, recursiveFileLookup=True))
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
         messages = (
@@ -154,17 +154,7 @@ class FolderTopic:
         if Start(start) is Start.LATEST:
             joined = F.timestamp_micros(F.lit(self._newest_file_at_first_start(subscriber_folder)))
             messages = messages.where(F.col("_metadata.file_modification_time") > joined)
-        return self._spread_if_small(messages)
-
-    def _spread_if_small(self, messages: DataFrame) -> DataFrame:
-        """Deal out a topic that is too small to give every core a file split of its own.
-
-        Messages compress so well that even a small file holds seconds of decoding.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        size = SharedPath(self.spark, self.path).size()
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return messages.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT else messages
+        return messages
 
     def _newest_file_at_first_start(self, subscriber_folder: str) -> int:
         """The time of the newest file when the subscriber first came, in microseconds."""
@@ -175,6 +165,27 @@ class FolderTopic:
         return bookmark.read().first()["newest"] or 0
 
 
+@dataclass(frozen=True)
+class CapturedFeed(FolderTopic):
+    """The stored log of a topic. It no longer grows, so its size is known before it is read."""
+
+    def read(self) -> DataFrame:
+        return self._spread_if_small(super().read())
+
+    def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
+        return self._spread_if_small(super().subscribe(subscriber_folder, start))
+
+    def _spread_if_small(self, messages: DataFrame) -> DataFrame:
+        """Deal out a log that is too small to give every core a file split of its own.
+
+        Messages compress so well that even a small file holds seconds of decoding. A log of more
+        than a few megabytes per core is never shuffled.
+        """
+        size = SharedPath(self.spark, self.path).size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+        return messages.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT else messages
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``; any other address is a folder."""
     if not address.startswith(_KAFKA_SCHEME):

@@ -1,11 +1,14 @@
 """Watching a stream on the console. A view keeps no state, so each start begins anew."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybrook.storage.tables import Table
 from tallybrook.storage.workspace import cached, scratch_folder
 from tallybrook.streaming.reports import LiveReport, TableReport, Upserted
-from tallybrook.streaming.runner import start_stream
+from tallybrook.streaming.runner import start_report, start_stream
 
 MAX_ROWS = 1000
 
@@ -32,17 +35,19 @@ def print_report(
     source: DataFrame, report: LiveReport, max_rows: int = MAX_ROWS, every: str | None = None
 ) -> StreamingQuery:
     """Print ``report`` after each batch: new rows, touched groups or else the whole table."""
-    if isinstance(report, Upserted) or not isinstance(report, TableReport):
-        return print_stream(report.streamed(source), report.output_mode, max_rows, every)
+    if not isinstance(report, TableReport):
+        return print_stream(report.plan(source), report.output_mode, max_rows, every)
     folder = scratch_folder(source.sparkSession)
-    table = report.table_type(source.sparkSession, folder)
+    return start_report(source, echoed(report, max_rows), folder, every).query
 
-    def show(batch: DataFrame, batch_id: int) -> None:
-        report.apply_batch(table, batch, batch_id)
-        _print_batch(table.read(), batch_id, max_rows)
 
-    writer = report.streamed(source).writeStream.outputMode(report.output_mode)
-    return start_stream(writer.foreachBatch(show), folder, every)
+def echoed(report: TableReport, max_rows: int = MAX_ROWS) -> TableReport:
+    """The same report, printing each batch as well as keeping its table."""
+
+    def show(batch_id: int, batch: DataFrame, table: Table) -> None:
+        _print_batch(batch if isinstance(report, Upserted) else table.read(), batch_id, max_rows)
+
+    return replace(report, observer=show)
 
 
 def _print_batch(rows: DataFrame, batch_id: int, max_rows: int) -> None:

@@ -1,12 +1,15 @@
 """The ways in which a report is kept current over a stream.
 
-A report's *plan* is an ordinary function from DataFrame to DataFrame. Each class here says what
-becomes of a batch: its rows are appended, upserted, merged with the stored ones, and so on. All
-of them store a batch exactly once, also when Spark repeats it after a failure.
+A report's *plan* is an ordinary function from DataFrame to DataFrame, which runs in the stream.
+Each class here says what becomes of the batches that it emits: their rows are appended, upserted,
+merged with the stored ones, and so on. All of them store a batch exactly once, also when Spark
+repeats it after a failure.
 """
 
+import inspect
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import ClassVar, Self
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallybrook.storage.tables import LogTable, ResultTable, Table
+from tallybrook.storage.workspace import cached
 
 type Plan = Callable[..., DataFrame]
 type OutputReader = Callable[[], DataFrame]
@@ -38,14 +42,16 @@ class LiveReport(ABC):
 
     output_mode: ClassVar[str] = "append"
 
+    @property
+    def parameters(self) -> dict[str, object]:
+        """What :meth:`with_parameters` can change, with the present values."""
+        taken = inspect.signature(self.plan).parameters.values()
+        return {each.name: each.default for each in taken if each.default is not each.empty}
+
     def with_parameters(self, **parameters: object) -> Self:
-        """The same report with other values for its plan's parameters."""
+        """The same report with other values for some of its parameters."""
         return replace(self, plan=partial(self.plan, **parameters))
 
-    def streamed(self, source: DataFrame) -> DataFrame:
-        """The part of the report that runs as a streaming query."""
-        return self.plan(source)
-
     def at_rest(self, records: DataFrame) -> DataFrame:
         """What the report would hold if ``records`` arrived as its only batch."""
         return self.plan(records)
@@ -62,7 +68,7 @@ class Appended(LiveReport):
     partition_by: Sequence[str] = ()
 
     def connect(self, source: DataFrame, folder: str) -> tuple[DataStreamWriter, OutputReader]:
-        rows = self.streamed(source)
+        rows = self.plan(source)
         writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
         reader = source.sparkSession.read.schema(rows.schema)
         return writer.option("path", folder), partial(reader.parquet, folder)
@@ -70,7 +76,12 @@ class Appended(LiveReport):
 
 @dataclass(frozen=True)
 class TableReport(LiveReport):
-    """A report whose table gets one write per batch, worked out from the batch and the table."""
+    """A report whose table gets one write per batch, worked out from the batch and the table.
+
+    ``observer``, if given, is called after each write with the batch's id, its rows and the table.
+    """
+
+    observer: Callable[[int, DataFrame, Table], None] | None = field(default=None, kw_only=True)
 
     table_type: ClassVar[type[Table]] = ResultTable
 
@@ -83,10 +94,15 @@ class TableReport(LiveReport):
                 return table.read()
             return self.at_rest(spark.createDataFrame([], source.schema).limit(0))
 
-        writer = self.streamed(source).writeStream
-        return writer.foreachBatch(partial(self.apply_batch, table)), read
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if self.observer else nullcontext():
+                self._store_once(table, batch, batch_id)
+                if self.observer:
+                    self.observer(batch_id, batch, table)
 
-    def apply_batch(self, table: Table, batch: DataFrame, batch_id: int) -> None:
+        return self.plan(source).writeStream.foreachBatch(on_batch), read
+
+    def _store_once(self, table: Table, batch: DataFrame, batch_id: int) -> None:
         """Store ``batch`` unless the table has it already. Version 0 is left for a backfill."""
         version = batch_id + 1
         if table.has_reached(version):
@@ -152,20 +168,37 @@ class UpdateLog(TableReport):
 
 
 @dataclass(frozen=True)
-class BestSoFar(TableReport):
-    """A top-k ``plan`` runs over each batch together with the stored winners.
+class Selection(TableReport):
+    """``pick(rows, k)`` chooses ``k`` of the candidates that ``plan`` lets through.
 
-    Only k rows are carried from batch to batch, where a streaming sort would keep every row seen.
+    Filters and column choices belong in ``plan``: only there do they reach the source's scan.
     """
 
-    def streamed(self, source: DataFrame) -> DataFrame:
-        return source
+    pick: Callable[[DataFrame, int], DataFrame]
+    k: int = 1
+
+    @property
+    def parameters(self) -> dict[str, object]:
+        return {**super().parameters, "k": self.k}
+
+    def with_parameters(self, k: int | None = None, **parameters: object) -> Self:
+        return replace(super().with_parameters(**parameters), k=self.k if k is None else k)
+
+    def at_rest(self, records: DataFrame) -> DataFrame:
+        return self.pick(self.plan(records), self.k)
+
+
+@dataclass(frozen=True)
+class BestSoFar(Selection):
+    """The winners are picked from each batch together with the stored winners.
+
+    Only ``k`` rows are carried from batch to batch, where a streaming sort would keep all rows.
+    """
 
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame:
         if table.exists():
-            winners = table.read()
-            batch = batch.unionByName(winners, allowMissingColumns=True).select(*batch.columns)
-        return self.plan(batch)
+            batch = batch.unionByName(table.read().select(*batch.columns))
+        return self.pick(batch, self.k)
 
 
 @dataclass(frozen=True)
@@ -176,30 +209,18 @@ class Snapshots(BestSoFar):
 
 
 @dataclass(frozen=True)
-class FirstRows(TableReport):
-    """The first ``n`` rows to arrive are appended, and none is ever withdrawn.
+class FirstRows(Selection):
+    """The first ``k`` rows to arrive are appended, and none is ever withdrawn.
 
-    ``plan(batch, n=...)`` picks the earliest rows within a batch, which a streaming ``limit``
-    leaves to chance.
+    ``pick`` says which come first within a batch, which a streaming ``limit`` leaves to chance.
     """
 
-    n: int = 1
-
     table_type = LogTable
 
-    def with_parameters(self, n: int | None = None, **parameters: object) -> Self:
-        return replace(super().with_parameters(**parameters), n=self.n if n is None else n)
-
-    def streamed(self, source: DataFrame) -> DataFrame:
-        return source
-
-    def at_rest(self, records: DataFrame) -> DataFrame:
-        return self.plan(records, n=self.n)
-
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame | None:
         if not table.exists():
-            return self.at_rest(batch)
-        rows = self.plan(batch, n=max(0, self.n - table.read().count()))
+            return self.pick(batch, self.k)
+        rows = self.pick(batch, max(0, self.k - table.read().count()))
         return None if rows.isEmpty() else rows
 
 

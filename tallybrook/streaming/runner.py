@@ -26,6 +26,8 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state for a metric would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -92,6 +94,8 @@ def run_side_by_side(
     are returned too. Every report follows that table under its own checkpoint, so it reads only
     the columns it needs, and a report that is added later catches up from the beginning.
     """
+    if shared in reports:
+        raise ValueError(f"no report may be called {shared}, like the table that they follow")
     spark = source.sparkSession
     shared_folder = posixpath.join(output, shared)
     running: dict[str, RunningReport] = {}

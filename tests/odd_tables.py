@@ -15,7 +15,7 @@ ROWS = 600
 # Two names whose order by code point is the reverse of their order in UTF-16.
 _CODE_POINT_PAIR = ["\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}"]
 _NOT_FINITE = [None, math.nan, math.inf]
-_DIRTY_NUMBERS = [None, "", " ", "n/a", "NaN", "1,234", "1e999", " 12 ", "012", "1.2E+01", "-1", "0"]
+_DIRTY = [None, "", " ", "n/a", "NaN", "1,234", "1e999", " 12 ", "012", "1.2E+01", "-1", "0"]
 
 CELLS = {
     "mortality": {
@@ -24,8 +24,8 @@ CELLS = {
         "year": [*["2009", "2010"] * 4, "2009.0", " 2010", "", None],
         "sex": [*["female", "male"] * 4, "Female", "male ", None],
         "age": [*["15-24 years", "75+ years"] * 4, "75+", None],
-        "suicides_no": [*map(str, range(5, 120, 4)), "9", "100", *_DIRTY_NUMBERS],
-        "population": [*(str(3**power) for power in range(5, 25)), *_DIRTY_NUMBERS],
+        "suicides_no": [*map(str, range(5, 120, 4)), "9", "100", *_DIRTY],
+        "population": [*(str(3**power) for power in range(5, 25)), *_DIRTY],
     },
     "movies": {
         "id": ["m1", "m2", "an id of over twenty characters", None],
@@ -35,7 +35,7 @@ CELLS = {
         "vote_count": [*[-2.7, 1.0, 2.9, 1e6] * 3, 3e9, *_NOT_FINITE],
         "genre": [*["Drama    ", "Action", "Action  ", "Action; Drama; Sci-Fi  "] * 3, " Drama"]
         + ["drama", "Drama\t", "", None, *_CODE_POINT_PAIR],
-        "gross": ["4.55", " 0.25", "$4.55M", *_DIRTY_NUMBERS],
+        "gross": ["4.55", " 0.25", "$4.55M", *_DIRTY],
         "year": [*[2019.0, 2020.0] * 4, 2020.5, *_NOT_FINITE],
     },
     "vehicles": {
@@ -86,8 +86,9 @@ def odd_rows():
         ]
         for dataset in CELLS
     }
+    about_an_hour = [timedelta(seconds=seconds) for seconds in (3599, 3600, 3601)]
     tables["mortality_messages"] = [
-        message(row_id, _sent(cells, draw), time, time + timedelta(seconds=draw.randint(3599, 3601)))
+        message(row_id, _sent(cells, draw), time, time + draw.choice(about_an_hour))
         for row_id, cells, time in zip(ids, odd_cells("mortality"), times, strict=True)
     ]
     return tables

@@ -71,6 +71,6 @@ class _Writer(DataSourceWriter):
         self.notes = notes
 
     def write(self, iterator):
-        rows = [{name: bytes(cell).decode() for name, cell in row.asDict().items()} for row in iterator]
+        rows = [{name: cell.decode() for name, cell in row.asDict().items()} for row in iterator]
         Path(self.notes, f"sent-{uuid.uuid4().hex}.json").write_text(json.dumps(rows))
         return WriterCommitMessage()

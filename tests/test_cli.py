@@ -28,7 +28,7 @@ RUNS = {
     "feed-health {feed} {out}": "without_cases",
     "running-line {feed} {out}": "slope",
     "expected-cases {tables}/mortality.parquet {feed} {out}": "prediction",
-    "movies-watch {csv}/movies {out} --reports first_match --set first_match.n=2": "2.0",
+    "movies-watch {csv}/movies {out} --reports first_match --set first_match.k=2": "2.0",
     "movies-leaderboards {tables}/movies.parquet {out}": "2024-03-07",
     "movies-forest {csv}/movies {out}": "model_summary",
     "movies-score {tables}/movies.parquet {csv}/movies {out}": "prediction",

@@ -27,7 +27,7 @@ def test_centres_and_silhouette_agree_with_spark_ml(spark):
     counts = value_counts(rows)
     clusters = fit_clusters(counts)
 
-    assert clusters.centres == pytest.approx(sorted(centre for (centre,) in theirs.clusterCenters()))
+    assert clusters.centres == pytest.approx(sorted(np.ravel(theirs.clusterCenters())))
     expected = ClusteringEvaluator().evaluate(theirs.transform(rows))
     assert clusters.silhouette(counts) == pytest.approx(expected)
 

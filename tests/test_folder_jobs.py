@@ -93,7 +93,8 @@ def test_a_study_matches_brute_force_whatever_the_files(spark, files, inbox, out
 
 def test_a_study_needs_numbers_only_in_its_own_two_cells(files, inbox, output):
     usable = "a,b,c,2.0,4.0,d,e,9 L,x,y,z,many"
-    add_csv_file(inbox, "header", *[usable] * 9, usable.replace("4.0", "V6"), usable.replace("x", ""))
+    unusable = [usable.replace("4.0", "V6"), usable.replace("x", "")]
+    add_csv_file(inbox, "header", *[usable] * 9, *unusable)
     scored = vehicles.study_engines(files, output).scored.drop("split")
     assert_rows(scored, [(2.0, 4.0, 4.0, 0, 2.0, None)] * 9)
 

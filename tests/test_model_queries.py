@@ -12,7 +12,7 @@ from tallybrook.plans.movies import queries as movies
 from tallybrook.plans.vehicles import queries as vehicles
 from tallybrook.plans.vehicles.duckdb_sql import FINITE_ROWS
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, duckdb_over
+from tests.support import add_to_table, assert_matches_sql, assert_rows, duckdb_over, vehicle
 
 LABELLED = "FROM movies WHERE genre IS NOT NULL AND isfinite(rating)"
 
@@ -46,6 +46,36 @@ def test_a_regression_fits_the_train_rows_and_numbers_the_rest(spark, any_tables
     assert table[table.split == "train"].test_position.isna().all()
 
 
+@pytest.mark.parametrize("dataset", [mortality, vehicles], ids=["mortality", "vehicles"])
+def test_the_errors_are_those_of_the_regressions_own_split(spark, filled_tables, dataset):
+    expected = []
+    for split, rows in dataset.regression(spark, filled_tables).toPandas().groupby("split"):
+        error = brute_force.rmse(rows.prediction, rows.label)
+        mean_gap = (rows.prediction - rows.label).abs().mean()
+        expected.append((split, len(rows), error, mean_gap, 1 - error**2 / rows.label.var(ddof=0)))
+    assert_rows(dataset.held_out_errors(spark, filled_tables), expected)
+
+
+def test_planted_profiles_are_found_as_clusters(spark, tmp_path):
+    kinds = [(1.0, 3, 5.0), (2.0, 4, 9.0), (5.0, 12, 30.0), (6.0, 12, 36.0)]
+    numbers = [0] * 30 + [1, 2, 3] * 6
+    points = [np.add(kinds[kind], (0, 0, row % 2)) for row, kind in enumerate(numbers)]
+    rows = [vehicle(0, engine_size=x, cylinders=int(y), fuel_con_comb=z) for x, y, z in points]
+    add_to_table(tmp_path, "vehicles", [*rows, vehicle(1, model=None)])
+
+    scores = brute_force.silhouettes(points, numbers)
+    expected = [
+        (n, x, float(y), z + 0.5, numbers.count(n), scores[np.equal(numbers, n)].mean())
+        for n, (x, y, z) in enumerate(kinds)
+    ]
+    assert_rows(vehicles.profile_clusters(spark, str(tmp_path)), expected)
+
+
+def test_profile_clusters_hold_every_usable_vehicle(spark, any_tables):
+    sizes = [row["row_count"] for row in vehicles.profile_clusters(spark, any_tables).collect()]
+    assert [(sum(sizes),)] == ask(any_tables, f"SELECT count(*) FROM {FINITE_ROWS}")
+
+
 def test_emission_is_fitted_by_least_squares(spark, filled_tables):
     sql = f"SELECT engine_size, cylinders, fuel_con_comb, co2_emission FROM {FINITE_ROWS}"
     rows = np.array(ask(filled_tables, sql))
@@ -101,7 +131,8 @@ def test_distinct_names_are_estimated_within_a_tenth(spark, any_tables):
 
 def test_bin_boundaries_are_values_near_their_rank(spark, filled_tables):
     bins = movies.feature_bins(spark, filled_tables).toPandas().sort_values("cut_no")
-    for name, number in {"vote_count": "vote_count", "gross": decimal("gross"), "year": "year"}.items():
+    numbers = {"vote_count": "vote_count", "gross": decimal("gross"), "year": "year"}
+    for name, number in numbers.items():
         values = sorted_values(filled_tables, f"SELECT {number} AS x FROM movies WHERE isfinite(x)")
         cuts = bins[bins.feature == name]
         assert list(cuts.cut_no) == list(range(1, 523))

@@ -88,7 +88,9 @@ def test_each_record_is_published_as_six_unchanged_strings(files, topic):
     assert_rows([body.values() for body in sent], files.read_text(FIELDS).fillna(""))
 
 
-def test_the_chain_counts_each_file_once_and_earlier_messages_too(files, topic, send, output, tmp_path):
+def test_the_chain_counts_each_file_once_and_earlier_messages_too(
+    files, topic, send, output, tmp_path
+):
     send(message(1, mortality_record("earlier")))
     live.csv_to_live_rate(files, topic, output)
     forget_last_batch(output)
@@ -121,7 +123,11 @@ def test_a_backfill_is_added_once_and_joins_blank_countries(files, topic, send,
     send(message(3, None))
     assert_rows(
         live.backfill_then_follow(history, topic, output),
-        [("A", 5, 130.0, 2600.0, 5.0), ('Île, "B"', 2, 12.0, 0.0, None), (None, 2, 1.0, 100.0, 1.0)],
+        [
+            ("A", 5, 130.0, 2600.0, 5.0),
+            ('Île, "B"', 2, 12.0, 0.0, None),
+            (None, 2, 1.0, 100.0, 1.0),
+        ],
     )
 
 
@@ -150,7 +156,8 @@ def test_a_very_late_message_corrects_its_hour(topic, send, output):
 
 def test_predictions_keep_coming_from_the_first_stored_line(files, topic, send, output):
     history = files.read_text(FIELDS)
-    send(message(1, mortality_record(population="2000")), message(2, mortality_record(population="")))
+    send(message(1, mortality_record(population="2000")))
+    send(message(2, mortality_record(population="")))
     live.predict_cases(history, topic, output)
     forget_last_batch(output)
     send(message(3, mortality_record(cases="", population="0")))

@@ -69,7 +69,7 @@ def test_the_null_profile_lists_only_columns_with_nulls(sizes):
 def test_a_preview_cuts_text_by_code_points(spark):
     texts = [(3, "x"), (2, "\U0001f600" * 7), (1, "\U0001f600" * 6), (0, None)]
     rows = frame(spark, texts, "n int, text string")
-    shown = profiling.preview(rows, ["n"], count=3, width=6)
+    shown = profiling.preview(rows, "n", count=3, width=6)
     assert shown.rows.collect() == [(0, None), texts[2], (2, "\U0001f600" * 3 + "...")]
     assert shown.describe_columns() == "n: int\ntext: string"
     assert_rows(profiling.preview(rows, width=None).rows, texts)
@@ -95,3 +95,11 @@ def test_sql_text_sees_each_view_under_its_name_and_can_build_vectors(spark, siz
     labels = frame(spark, [("", "blank")], "name string, label string")
     text = "SELECT label, oneElementVec(`SIZE`) FROM `sizes` JOIN LABELS USING (name) LIMIT (5)"
     assert_rows(run_sql(spark, text, {"Sizes": sizes, "labels": labels}), [("blank", [1.5])])
+
+
+def test_sql_text_may_sum_dirty_text_unless_it_is_strict(spark):
+    views = {"cells": frame(spark, [("2", "0"), ("", "n/a")], "cases string, people string")}
+    text = "SELECT sum(cases), sum(cases) / sum(people) FROM cells"
+    assert_rows(run_sql(spark, text, views), [(2.0, None)])
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        run_sql(spark, text, views, strict=True).collect()

@@ -11,7 +11,8 @@ from tallybrook.plans.movies import reports as movies
 from tallybrook.plans.vehicles import queries as vehicle_queries
 from tallybrook.plans.vehicles import reports as vehicles
 from tallybrook.session import session_settings
-from tallybrook.sources.tables import read_table
+from tallybrook.sources.tables import read_table, stream_table
+from tallybrook.streaming.runner import await_all, start_report
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_float_bounds_and_padded_genres_reach_the_scan(spark, odd_tables, plan_o
     assert "LessThan(engine_size,1.4)" in pushed_filters(plan)
 
 
-def test_a_rate_sums_before_its_only_shuffle_and_filters_on_parsed_numbers(spark, odd_tables, plan_of):
+def test_a_rate_parses_once_and_sums_before_its_only_shuffle(spark, odd_tables, plan_of):
     plan = plan_of(mortality.country_fraction(spark, odd_tables))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
     assert sum("RLIKE" in line for line in plan.splitlines()) == 1
@@ -61,6 +62,17 @@ def test_copies_of_a_message_are_folded_before_the_shuffle(spark, odd_tables, pl
     assert re.search(r"Exchange.*\n.*partial_min", plan_of(live.first_sightings(records)))
 
 
+def test_a_running_top_k_filters_and_prunes_at_the_streams_scan(spark, odd_tables, output, capsys):
+    source = stream_table(spark, odd_tables, "vehicles")
+    running = start_report(source, vehicles.LIVE_REPORTS["lowest_emission"], output)
+    await_all([running.query])
+    running.query.explain()
+
+    plan = capsys.readouterr().out
+    assert "EqualTo(make,BMW)" in pushed_filters(plan) and "engine_size" not in plan
+    assert running.query.lastProgress["stateOperators"] == []
+
+
 def test_a_top_k_needs_no_shuffle(spark, odd_tables, plan_of):
     plan = plan_of(mortality.peak_row(spark, odd_tables))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

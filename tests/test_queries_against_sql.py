@@ -47,6 +47,7 @@ SQL = {
     live.backfill_then_live: live_sql.BACKFILLED_PERCENTAGE,
     live.topic_subscription: live_sql.COUNTRY_PERCENTAGE,
     live.console_view: live_sql.COUNTRY_PERCENTAGE,
+    live.cohort_rates_by_sql: live_sql.COHORT_RATES,
     movies.of_year: movies_sql.MOVIES_OF_YEAR,
     movies.like: movies_sql.NAMES_STARTING_WITH_A,
     movies.first_match: movies_sql.FIRST_ACTION_MATCH,
@@ -70,6 +71,7 @@ SQL = {
     vehicles.engine_range_count: vehicles_sql.ENGINE_RANGE_COUNT,
     vehicles.complete_rows: vehicles_sql.COMPLETE_ROWS,
     vehicles.make_class_totals: vehicles_sql.MAKE_CLASS_TOTALS,
+    vehicles.totals_regression: vehicles_sql.TOTALS_REGRESSION,
     vehicles.clusters: vehicles_sql.ENGINE_CLUSTERS,
     vehicles.class_silhouette: vehicles_sql.CLASS_SILHOUETTE,
     vehicles.premium_fuel_makes: vehicles_sql.PREMIUM_FUEL_MAKES,
@@ -77,6 +79,7 @@ SQL = {
 }
 
 NEED_KNOWN_VALUES = (movies.mean_impute, movies.feature_table)
+NEED_NO_ROWS = [query for query in SQL if query not in NEED_KNOWN_VALUES]
 
 
 def name_of(query):
@@ -88,7 +91,7 @@ def test_a_query_returns_what_its_sql_does(spark, filled_tables, query):
     assert_matches_sql(query(spark, filled_tables), filled_tables, SQL[query])
 
 
-@pytest.mark.parametrize("query", [each for each in SQL if each not in NEED_KNOWN_VALUES], ids=name_of)
+@pytest.mark.parametrize("query", NEED_NO_ROWS, ids=name_of)
 def test_a_query_returns_what_its_sql_does_without_rows(spark, empty_tables, query):
     assert_matches_sql(query(spark, empty_tables), empty_tables, SQL[query])
 

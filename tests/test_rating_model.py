@@ -60,14 +60,15 @@ def test_neither_the_rating_nor_the_critics_score_leaks_into_the_features(table_
 
 @pytest.mark.parametrize("count", [1, 2, 600])
 def test_every_movie_may_have_a_genre_of_its_own(table_of, count):
-    examples = models.examples(table_of([movie(n, genre=f"G{n}", rating=5 + n % 3) for n in range(count)]))
+    movies = table_of([movie(n, genre=f"G{n}", rating=5 + n % 3) for n in range(count)])
+    examples = models.examples(movies)
     model = models.fit_rating_model(examples)
     assert model.forest.getMaxBins() == max(523, count)
     assert model.predict(examples).where(F.col("prediction").between(5, 7)).count() == count
 
 
 def test_the_forest_job_reports_on_the_held_out_fifth(spark, tmp_path, output):
-    lines = [f"{m['id']},x,{m['rating']},,{m['vote_count']},{m['genre']},2.5,2000" for m in planted(600)]
+    lines = ["{id},x,{rating},,{vote_count},{genre},2.5,2000".format(**row) for row in planted(600)]
     unusable = ["u1,x,n/a,,1,G0,1,2000", "u2,x,5,,1,,1,2000"]
     rare = [f'r{n},x,3,,"1,234",Rare {n}' for n in range(20)]
     header = "Id,Name,Rating,MetaScore,Vote Count,Genre,Gross,Year"
@@ -90,9 +91,11 @@ def test_the_forest_job_reports_on_the_held_out_fifth(spark, tmp_path, output):
 def test_a_stream_is_scored_once_by_the_stored_model(spark, table_of, tmp_path, output):
     history = table_of(planted(200))
     for first, learn_from in ((0, history), (10, history.limit(0))):
-        arriving = [movie(first, genre="G1", rating=None), movie(first + 1, genre="unseen", gross="-")]
-        add_to_table(tmp_path, "movies", [*arriving, movie(first + 2, genre=None)])
-        scored = jobs.predict_ratings(learn_from, stream_table(spark, str(tmp_path), "movies"), output)
+        unrated = movie(first, genre="G1", rating=None)
+        unseen = movie(first + 1, genre="unseen", gross="-")
+        add_to_table(tmp_path, "movies", [unrated, unseen, movie(first + 2, genre=None)])
+        arriving = stream_table(spark, str(tmp_path), "movies")
+        scored = jobs.predict_ratings(learn_from, arriving, output)
         forget_last_batch(output)
 
     ids, predictions = zip(*sorted(scored.select("row_id", "prediction").collect()), strict=True)

@@ -1,6 +1,7 @@
 """Live reports over several batches, stops and crashes."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -112,7 +113,8 @@ def test_a_report_that_is_added_later_catches_up(spark, tmp_path, output):
     for name in ("early", "late"):
         add_to_table(tmp_path, "movies", [movie(1)])
         reports[name] = Replaced(count_rows)
-        results = run_side_by_side(stream_table(spark, str(tmp_path), "movies"), reports, output, "all")
+        source = stream_table(spark, str(tmp_path), "movies")
+        results = run_side_by_side(source, reports, output, "all")
     assert results["early"].collect() == results["late"].collect() == [(2,)]
 
 
@@ -123,7 +125,8 @@ def test_running_reports_follow_new_files_until_they_are_stopped(spark, tmp_path
     def total():
         return read_output(spark, f"{output}/total").first()[0]
 
-    with in_background(spark, lambda: run_side_by_side(source, reports, output, "all", "0.2 seconds")):
+    endless = partial(run_side_by_side, source, reports, output, "all", every="0.2 seconds")
+    with in_background(spark, endless):
         eventually(lambda: total() == 1)
         add_to_table(tmp_path, "movies", [movie(2), movie(3)])
         eventually(lambda: total() == 3)
@@ -139,10 +142,10 @@ def test_one_failing_report_stops_the_others_and_is_raised(spark, tmp_path, outp
     assert spark.streams.active == []
 
 
-def test_a_daily_replay_resumes_without_losing_or_doubling_a_day(spark, tmp_path, output, monkeypatch):
+def test_a_resumed_replay_loses_and_doubles_no_day(spark, tmp_path, output, monkeypatch):
     def land(day, name, rating):
-        landed_at = NOON + timedelta(days=day)
-        add_to_table(tmp_path, "movies", [movie(day, name=name, rating=rating, landed_at=landed_at)])
+        listing = movie(day, name=name, rating=rating, landed_at=NOON + timedelta(days=day))
+        add_to_table(tmp_path, "movies", [listing])
 
     def run():
         return movie_jobs.log_daily_leaderboards(read_table(spark, str(tmp_path), "movies"), output)

@@ -57,11 +57,13 @@ def test_a_folder_takes_a_delivery_whole_and_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("earlier", [0, 1])
-def test_a_subscriber_from_the_latest_gets_only_what_follows_its_first_start(spark, tmp_path, earlier):
+def test_a_subscriber_from_the_latest_gets_only_what_follows_its_first_start(
+    spark, tmp_path, output, earlier
+):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
 
     def countries():
-        return jobs.keep_report(topic, str(tmp_path / "rates"), start=Start.LATEST).select("country")
+        return jobs.keep_report(topic, output, start=Start.LATEST).select("country")
 
     topic.create()
     if earlier:
