@@ -23,6 +23,7 @@ from tallybrook.cli.arguments import (
     chosen_reports,
     csv_folder,
 )
+from tallybrook.operators.cleaning import normalize_names
 from tallybrook.operators.profiling import preview
 from tallybrook.operators.views import run_sql
 from tallybrook.plans import intake, line_and_clusters
@@ -266,7 +267,8 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
     A view of KIND 'table' or 'csv' is read at rest, the latter with inferred types. One of KIND
     'mortality' streams a topic, and one of 'movies' or 'vehicles' a folder of CSV files; the
-    result is then printed after each batch, in the given output mode.
+    result is then printed after each batch, in the given output mode. Spaces in column names
+    become underscores.
     """
     views = {name: _view(spark, kind, path, options.start) for name, kind, path in options.view}
     result = run_sql(spark, options.text, views)
@@ -293,7 +295,7 @@ def _stream(spark: SparkSession, dataset: str, source: str, start: Start) -> Dat
 
 def _view(spark: SparkSession, kind: str, source: str, start: Start) -> DataFrame:
     if kind == "table":
-        return read_output(spark, source)
+        return normalize_names(read_output(spark, source))
     if kind == "csv":
         return CsvFolder(spark, source).read_inferred()
     if kind in DATASETS:

@@ -20,7 +20,7 @@ from tallybrook.storage.workspace import cached, materialize
 
 MAX_STEPS = 20
 
-_VALUES_PER_TASK = 2_000_000
+_VALUES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)

@@ -61,6 +61,11 @@ def normalize_name(name: str) -> str:
     return name.replace(" ", "_")
 
 
+def normalize_names(rows: DataFrame) -> DataFrame:
+    """``rows`` with :func:`normalize_name` applied to every column."""
+    return rows.toDF(*map(normalize_name, rows.columns))
+
+
 def drop_missing(rows: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Rows with no null or NaN in ``subset``, by default in any column.
 

@@ -1,7 +1,7 @@
 """Rows to and from messages whose ``value`` is a flat UTF-8 JSON object of strings."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +43,15 @@ def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return parsed.withColumn("_message", whole).select(
         *messages.columns, F.col("_message").isNotNull().alias("readable"), "_message.*"
     )
+
+
+def where_may_hold(messages: DataFrame, texts: Iterable[str]) -> DataFrame:
+    """Drop, without parsing them, the messages that cannot have fields equal to all ``texts``.
+
+    Unless a message uses an escape, every field's text stands in its bytes as it is. Searching
+    those is far cheaper than decoding; the messages that are left still need the exact test.
+    """
+    raw = F.col("value").cast("string")
+    for text in texts:
+        messages = messages.where(raw.contains(text) | raw.contains("\\"))
+    return messages

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.literals import literal_array
+from tallybrook.functions.text import column
 from tallybrook.storage.workspace import materialize
 
 type Order = Sequence[Column | str]
@@ -17,7 +18,7 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     Ties are settled by the columns from left to right, so the result never depends on how the
     rows are spread over files or batches.
     """
-    return rows.orderBy(*order, *rows.columns).limit(k)
+    return rows.orderBy(*order, *map(column, rows.columns)).limit(k)
 
 
 def top_k_distinct(rows: DataFrame, score: str, then_by: Order, k: int) -> DataFrame:
@@ -39,7 +40,7 @@ def number_winners(winners: DataFrame, order: Order) -> DataFrame:
 
     One task does the numbering; for any number of rows there is :func:`with_position`.
     """
-    position = F.row_number().over(Window.orderBy(*order, *winners.columns))
+    position = F.row_number().over(Window.orderBy(*order, *map(column, winners.columns)))
     return winners.select(position.alias("position"), "*")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybrook.functions.text import column
 from tallybrook.session import task_count
 
 TRAIN = "train"
@@ -49,7 +50,7 @@ def with_content_id(rows: DataFrame, copies_per_block: int = _COPIES_PER_BLOCK)
     counted before the shuffle and counted out again after it. That happens in blocks spread over
     the cluster, so a record with billions of copies does not fall to one task.
     """
-    content = rows.columns
+    content = [column(name) for name in rows.columns]
     copies, first = F.col("_copies"), F.col("_first")
     blocks = (
         rows.groupBy(*content)

@@ -16,7 +16,7 @@ from tallybrook.functions.numbers import decimal_number
 from tallybrook.ml.linear import LinearModel
 from tallybrook.operators.aggregates import summarize_reports
 from tallybrook.operators.cleaning import drop_missing
-from tallybrook.operators.json_messages import encode_messages
+from tallybrook.operators.json_messages import encode_messages, where_may_hold
 from tallybrook.operators.screening import Screened
 from tallybrook.plans.live.monitoring import FEED_HEALTH, MESSAGE_SCREEN, SCREENED_MESSAGES
 from tallybrook.plans.live.reports import (
@@ -57,6 +57,20 @@ def keep_report(
     return run_report(records(topic.subscribe(target, start)), report, target, every)
 
 
+def keep_named_report(
+    topic: Topic,
+    target: str,
+    name: str,
+    start: Start = Start.EARLIEST,
+    every: str | None = None,
+    **parameters: str,
+) -> DataFrame:
+    """Keep one of the nine live reports, decoding only the messages that may concern it."""
+    report = LIVE_REPORTS[name].with_parameters(**parameters)
+    messages = where_may_hold(topic.subscribe(target, start), report.parameters.values())
+    return run_report(records(messages), report, target, every)
+
+
 def keep_reports(
     topic: Topic,
     output: str,

@@ -34,6 +34,10 @@ def _run(spark: SparkSession, data_dir: str, report: LiveReport) -> DataFrame:
     return jobs.keep_report(_topic(spark, data_dir), scratch_folder(spark), report)
 
 
+def _run_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return jobs.keep_named_report(_topic(spark, data_dir), scratch_folder(spark), name)
+
+
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as six text fields."""
     return _run(spark, data_dir, Appended(unchanged))
@@ -46,42 +50,42 @@ def count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of messages per country."""
-    return _run(spark, data_dir, LIVE_REPORTS["rows_per_country"])
+    return _run_named(spark, data_dir, "rows_per_country")
 
 
 def by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages about women."""
-    return _run(spark, data_dir, LIVE_REPORTS["by_sex"])
+    return _run_named(spark, data_dir, "by_sex")
 
 
 def by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages about men of 75 and over."""
-    return _run(spark, data_dir, LIVE_REPORTS["by_cohort"])
+    return _run_named(spark, data_dir, "by_cohort")
 
 
 def country_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's most cases in any one message."""
-    return _run(spark, data_dir, LIVE_REPORTS["country_max"])
+    return _run_named(spark, data_dir, "country_max")
 
 
 def cohort_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest cases in any message about women of 15 to 24."""
-    return _run(spark, data_dir, LIVE_REPORTS["cohort_min"])
+    return _run_named(spark, data_dir, "cohort_min")
 
 
 def country_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases of the Russian Federation."""
-    return _run(spark, data_dir, LIVE_REPORTS["country_total"])
+    return _run_named(spark, data_dir, "country_total")
 
 
 def year_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases as a percentage of population in 2009."""
-    return _run(spark, data_dir, LIVE_REPORTS["year_percentage"])
+    return _run_named(spark, data_dir, "year_percentage")
 
 
 def country_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases as a percentage of population for every country."""
-    return _run(spark, data_dir, LIVE_REPORTS["country_percentage"])
+    return _run_named(spark, data_dir, "country_percentage")
 
 
 def replay_safe_percentage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,7 @@ def country_percentage(rows: DataFrame) -> DataFrame:
     return with_percentage(sum_measures(rows, "country"))
 
 
+# Each parameter of these reports is a text that a field must equal; keep_named_report relies on it.
 LIVE_REPORTS = {
     "rows_per_country": Upserted(rows_per_country, ["country"]),
     "total": Upserted(count_rows),

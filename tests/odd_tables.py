@@ -110,4 +110,5 @@ def _sent(cells, draw):
     whole = json.dumps(cells).encode()
     damaged = [None, b"", b"[]", b"42", whole[:-9], whole + b"!", whole.replace(b"sex", b"s\xffx")]
     damaged += [{**cells, "year": 2009, "population": 70}, {"note": cells, "Country": "X"}]
-    return draw.choice([*[whole] * 45, *damaged])
+    damaged += [whole.replace(b"male", b"m\\u0061le").replace(b"n F", b"n\\u0020F")]
+    return draw.choice([*[whole] * 50, *damaged])

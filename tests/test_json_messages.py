@@ -5,7 +5,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybrook.operators.json_messages import decode_messages, encode_messages
+from tallybrook.operators.json_messages import decode_messages, encode_messages, where_may_hold
 from tests.support import frame
 
 READABLE = {
@@ -44,6 +44,16 @@ def test_a_repeated_field_leaves_the_message_readable(spark):
     assert readable and a in ("1", "2") and b == "3"
 
 
+def test_the_byte_search_keeps_every_message_that_may_match(spark):
+    matching = ['{"a": "Île", "b": 7}'.encode(), b'{"a": "\\u00cele", "b": "\\u0037"}']
+    others = ['{"a": "Île", "b": 8}'.encode(), b'{"a": "Isle", "b": 7}', b"\xff", None]
+    messages = frame(spark, [(value,) for value in matching + others], "value binary")
+
+    assert decode(spark, matching) == [(True, "Île", "7")] * 2
+    assert [row[0] for row in where_may_hold(messages, ["Île", "7"]).collect()] == matching
+    assert where_may_hold(messages, []).count() == 6
+
+
 def test_every_cell_is_sent_as_a_string_in_column_order(spark):
     rows = frame(spark, [("x", None, 5)], "z string, a string, n int")
     sent = json.loads(encode_messages(rows).first()["value"])

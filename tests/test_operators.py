@@ -35,6 +35,11 @@ def test_an_unknown_type_is_refused(spark):
         cleaning.parse_columns(frame(spark, [("x",)], "a string"), {"a": "date"})
 
 
+def test_spaces_in_names_become_underscores(spark):
+    rows = spark.range(1).toDF(" Engine Size (l.)")
+    assert cleaning.normalize_names(rows).columns == ["_Engine_Size_(l.)"]
+
+
 def test_missing_means_null_or_nan_but_not_empty_or_infinite(sizes):
     assert names(cleaning.drop_missing(sizes)) == names(sizes.dropna()) == ["a", "", "d"]
     assert names(cleaning.drop_missing(sizes, ["size"])) == ["a", "", None, "d"]
