@@ -64,7 +64,10 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block only. A stream started there keeps its own copy."""
+    """Apply ``settings`` inside the block only. A stream started there keeps its own copy.
+
+    Only one thread is in such a block at a time. Others still see the settings, so keep it short.
+    """
     with _settings_lock:
         previous = {key: spark.conf.get(key, None) for key in settings}
         try:

@@ -138,7 +138,8 @@ class FolderTopic:
             "value",
         )
         pending = OwnFolder(self.spark, self.path, "_pending")
-        stamped.write.mode("append").parquet(str(pending))
+        with pending.removed_on_error():
+            stamped.write.mode("append").parquet(str(pending))
         pending.rename(target)
 
     def read(self) -> DataFrame:

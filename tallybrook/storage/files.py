@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,5 +60,14 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    @contextmanager
+    def removed_on_error(self) -> Iterator[None]:
+        """Leave nothing behind if filling the folder in this block fails."""
+        try:
+            yield
+        except Exception:
+            self.remove()
+            raise
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)

@@ -41,14 +41,17 @@ class Table(ABC):
         self._written(self._versions.commit(writer.parquet, version))
         self._schema = rows.schema
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*self.folders())
 
-    @abstractmethod
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that hold the table's rows."""
+    def last_write(self) -> DataFrame:
+        """The rows of the last write alone."""
+        return self._scan(self._versions.newest())
+
+    def _scan(self, *folders: str) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*folders)
 
     @abstractmethod
     def _written(self, folder: OwnFolder) -> None:
@@ -71,8 +74,8 @@ class ResultTable(Table):
         self.write(rows, partition_by=partition_by)
         return self.read()
 
-    def folders(self) -> list[str]:
-        return [self._versions.newest()]
+    def read(self) -> DataFrame:
+        return self.last_write()
 
     def _written(self, folder: OwnFolder) -> None:
         self._own_folders.append(folder)
@@ -86,8 +89,10 @@ class LogTable(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, posixpath.join(path, "log"))
 
-    def folders(self) -> list[str]:
-        return list(self._versions.newest_first()) or [self._versions.newest()]
+    def read(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been logged at {self._versions.path}")
+        return self._scan(*self._versions.newest_first())
 
     def _written(self, folder: OwnFolder) -> None:
         """Every entry of a log is kept."""

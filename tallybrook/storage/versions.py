@@ -54,7 +54,8 @@ class VersionedFolder:
         if version < earliest:
             raise ValueError(f"{self.path} is already at version {last}; cannot write {version}")
         folder = OwnFolder(self._spark, self.path, f"v{version:010d}")
-        write(str(folder))
+        with folder.removed_on_error():
+            write(str(folder))
         (folder / _MARKER).create_empty_file()
         self._last_written = version
         return folder

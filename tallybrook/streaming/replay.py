@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybrook.sources.tables import watch_options
 from tallybrook.storage.files import OwnFolder, SharedPath
 from tallybrook.streaming.reports import LiveReport
-from tallybrook.streaming.runner import run_report
+from tallybrook.streaming.runner import RunningReport, await_all, start_report
 
 _DAY_NUMBER = "day_number"
 
@@ -24,10 +24,9 @@ def replay_by_day(records: DataFrame, report: LiveReport, folder: str) -> DataFr
     inbox.make_folder()
     stream = spark.readStream.schema(records.schema).options(**watch_options()).parquet(str(inbox))
 
-    rows = None
     records = records.withColumn(_DAY_NUMBER, F.unix_date("day"))
+    last_run = _catch_up(stream, report, folder)
     if delivered := _days_in(inbox):
-        rows = run_report(stream, report, folder)
         records = records.where(F.col(_DAY_NUMBER) > delivered[-1])
 
     pending = OwnFolder(spark, str(replay), "pending")
@@ -35,10 +34,16 @@ def replay_by_day(records: DataFrame, report: LiveReport, folder: str) -> DataFr
         records.write.mode("append").partitionBy(_DAY_NUMBER).parquet(str(pending))
         for day in _days_in(pending):
             (pending / f"{_DAY_NUMBER}={day}").rename(inbox / f"{_DAY_NUMBER}={day}")
-            rows = run_report(stream, report, folder)
+            last_run = _catch_up(stream, report, folder)
     finally:
         pending.remove()
-    return run_report(stream, report, folder) if rows is None else rows
+    return last_run.rows()
+
+
+def _catch_up(stream: DataFrame, report: LiveReport, folder: str) -> RunningReport:
+    running = start_report(stream, report, folder)
+    await_all([running.query])
+    return running
 
 
 def _days_in(folder: SharedPath) -> list[int]:

@@ -197,7 +197,7 @@ class BestSoFar(Selection):
 
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame:
         if table.exists():
-            batch = batch.unionByName(table.read().select(*batch.columns))
+            batch = batch.unionByName(table.last_write().select(*batch.columns))
         return self.pick(batch, self.k)
 
 

@@ -14,10 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallybrook.session import SHUFFLE_PARTITIONS, session_settings
+from tallybrook.session import SHUFFLE_PARTITIONS, session_settings, task_count
+from tallybrook.storage.files import SharedPath
+from tallybrook.storage.tables import LogTable, ResultTable
 from tallybrook.storage.workspace import scratch_folder
 from tallybrook.streaming.reports import Appended, LiveReport, OutputReader, unchanged
 
+_CHECKPOINT = "_checkpoint"
 _POLL_SECONDS = 0.2
 
 # State that grows with the stream is kept off the heap and checkpointed as changes only.
@@ -42,7 +45,7 @@ class RunningReport:
 def start_stream(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint in ``folder``."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", posixpath.join(folder, "_checkpoint")).start()
+    return writer.option("checkpointLocation", posixpath.join(folder, _CHECKPOINT)).start()
 
 
 def start_report(
@@ -50,6 +53,7 @@ def start_report(
 ) -> RunningReport:
     """Start or resume ``report`` over the stream ``source`` and return at once."""
     spark = source.sparkSession
+    _refuse_output_without_checkpoint(spark, folder)
     writer, read = report.connect(source, folder)
     with session_settings(spark, _state_settings(spark, report)):
         query = start_stream(writer.outputMode(report.output_mode), folder, every)
@@ -115,10 +119,20 @@ def run_side_by_side(
     return {name: report.rows() for name, report in running.items()}
 
 
+def _refuse_output_without_checkpoint(spark: SparkSession, folder: str) -> None:
+    """A new checkpoint numbers batches from 0 again, and old output would take them for repeats."""
+    path = SharedPath(spark, folder)
+    if (path / _CHECKPOINT).exists():
+        return
+    tables = (kind(spark, folder) for kind in (ResultTable, LogTable))
+    if (path / "_spark_metadata").exists() or any(table.has_reached(1) for table in tables):
+        raise RuntimeError(f"{folder} has output but no checkpoint; use a new folder")
+
+
 def _state_settings(spark: SparkSession, report: LiveReport) -> Mapping[str, str]:
     """Fit the state store to the report. Spark fixes these at the first start."""
     if report.large_state:
-        return _LARGE_STATE
+        return {**_LARGE_STATE, SHUFFLE_PARTITIONS: str(task_count(spark))}
     if report.output_mode == "append":
         return {}
     # Every state partition writes files in every batch. The scan has already reduced its rows to

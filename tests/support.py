@@ -35,14 +35,17 @@ _SPARK_NAMES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double
 
 
 def start_session(shared_folder):
-    """A local session. Its time zone is far from UTC, to expose any dependence on the zone."""
+    """A local session that retries a failed task once.
+
+    Its time zone is far from UTC, to expose any dependence on the zone.
+    """
     settings = {
         "spark.checkpoint.dir": str(shared_folder),
         "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*,2]", settings)
     spark.sparkContext.setLogLevel("FATAL")
     return spark
 

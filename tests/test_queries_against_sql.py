@@ -1,5 +1,7 @@
 """Every query with an exact result against its DuckDB SQL, on stored, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from tallybrook.plans.live import duckdb_sql as live_sql
@@ -10,6 +12,7 @@ from tallybrook.plans.movies import duckdb_sql as movies_sql
 from tallybrook.plans.movies import queries as movies
 from tallybrook.plans.vehicles import duckdb_sql as vehicles_sql
 from tallybrook.plans.vehicles import queries as vehicles
+from tallybrook.session import run_concurrently
 from tests.support import assert_matches_sql
 
 SQL = {
@@ -79,7 +82,6 @@ SQL = {
 }
 
 NEED_KNOWN_VALUES = (movies.mean_impute, movies.feature_table)
-NEED_NO_ROWS = [query for query in SQL if query not in NEED_KNOWN_VALUES]
 
 
 def name_of(query):
@@ -87,13 +89,16 @@ def name_of(query):
 
 
 @pytest.mark.parametrize("query", SQL, ids=name_of)
-def test_a_query_returns_what_its_sql_does(spark, filled_tables, query):
-    assert_matches_sql(query(spark, filled_tables), filled_tables, SQL[query])
-
+def test_a_query_returns_what_its_sql_does(spark, stored_tables, odd_tables, empty_tables, query):
+    def check(folder):
+        try:
+            assert_matches_sql(query(spark, folder), folder, SQL[query])
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
 
-@pytest.mark.parametrize("query", NEED_NO_ROWS, ids=name_of)
-def test_a_query_returns_what_its_sql_does_without_rows(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), empty_tables, SQL[query])
+    folders = [stored_tables, odd_tables, *([] if query in NEED_KNOWN_VALUES else [empty_tables])]
+    run_concurrently(spark, [partial(check, folder) for folder in folders])
 
 
 @pytest.mark.parametrize("query", [*NEED_KNOWN_VALUES, movies.median_impute], ids=name_of)

@@ -38,6 +38,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(ResultTable(spark, str(tmp_path)).replace(spark.range(7, 8)), [(7,)])
 
 
+def test_a_write_that_was_cut_off_before_its_marker_is_never_read(spark, tmp_path):
+    ResultTable(spark, str(tmp_path)).replace(spark.range(1))
+    ResultTable(spark, str(tmp_path)).replace(spark.range(5, 6))
+    max(tmp_path.glob("*/_COMMITTED")).unlink()
+
+    table = ResultTable(spark, str(tmp_path))
+    assert_rows(table.read(), [(0,)])
+    assert not table.has_reached(1)
+    assert_rows(table.replace(spark.range(7, 8)), [(7,)])
+
+
 def test_a_long_run_keeps_only_its_recent_versions(spark, tmp_path):
     table = ResultTable(spark, str(tmp_path))
     for number in range(GRACE_VERSIONS + 3):

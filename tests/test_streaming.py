@@ -1,7 +1,9 @@
 """Live reports over several batches, stops and crashes."""
 
+import shutil
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +20,7 @@ from tallybrook.storage.tables import read_output
 from tallybrook.streaming import replay
 from tallybrook.streaming.console import print_report, print_stream
 from tallybrook.streaming.reports import Appended, Replaced, unchanged
-from tallybrook.streaming.runner import await_all, run_report, run_side_by_side
+from tallybrook.streaming.runner import await_all, run_report, run_side_by_side, start_report
 from tests.odd_tables import odd_rows
 from tests.support import (
     NOON,
@@ -108,6 +110,16 @@ def test_the_first_match_is_the_earliest_of_the_first_batch_that_has_one(spark,
     assert_rows(rows.select("row_id"), [(3,)])
 
 
+@pytest.mark.parametrize("name", ["all", "genre_count", "first_match"])
+def test_output_that_has_lost_its_checkpoint_is_refused(spark, tmp_path, output, name):
+    add_to_table(tmp_path, "movies", [movie(1)])
+    source = stream_table(spark, str(tmp_path), "movies")
+    run_report(source, movies.LIVE_REPORTS[name], output)
+    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        run_report(source, movies.LIVE_REPORTS[name], str(copy))
+
+
 def test_a_report_that_is_added_later_catches_up(spark, tmp_path, output):
     reports = {}
     for name in ("early", "late"):
@@ -151,15 +163,14 @@ def test_a_resumed_replay_loses_and_doubles_no_day(spark, tmp_path, output, monk
         return movie_jobs.log_daily_leaderboards(read_table(spark, str(tmp_path), "movies"), output)
 
     def stop_on_the_second_day(*arguments):
-        if next(calls) == 2:
+        if len(list(Path(output).glob("_replay/inbox/*"))) == 2:
             raise KeyboardInterrupt
-        return run_report(*arguments)
+        return start_report(*arguments)
 
     land(0, "good", 7.0)
     land(1, "good", 7.0)
-    calls = iter([1, 2])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(replay, "run_report", stop_on_the_second_day)
+        patch.setattr(replay, "start_report", stop_on_the_second_day)
         run()
     forget_last_batch(output)
     land(3, "better", 8.0)
