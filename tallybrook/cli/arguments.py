@@ -5,10 +5,10 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
+from tallybrook.report import Report
 from tallybrook.sources import schemas
 from tallybrook.sources.csv_folders import CsvFolder
-from tallybrook.sources.topics import Start
-from tallybrook.streaming.reports import LiveReport
+from tallybrook.sources.topics import Start, Topic, open_topic
 
 type Argument = Callable[[ArgumentParser], object]
 
@@ -41,7 +41,7 @@ def seed(default: int) -> Argument:
     return argument("--seed", type=int, default=default, help="seed of the random choices")
 
 
-def reports_from(catalog: Mapping[str, LiveReport]) -> Argument:
+def reports_from(catalog: Mapping[str, Report]) -> Argument:
     names = argument(
         "--reports", nargs="+", choices=catalog, default=list(catalog), help="by default all"
     )
@@ -55,7 +55,17 @@ CSV_FOLDER = together(
 )
 FILES_PER_BATCH = argument("--files-per-batch", type=int, help="most new files to take at a time")
 OUTPUT = argument("output", help="the folder for the results; a rerun replaces or resumes them")
-TOPIC = argument("topic", help="kafka://host:port/name, or a folder in its place")
+TOPIC_OPTIONS = argument(
+    "--topic-option",
+    action="append",
+    default=[],
+    type=key_and_value,
+    metavar="KEY=VALUE",
+    help="an option of Spark's Kafka connector or file source; may be repeated",
+)
+TOPIC = together(
+    argument("topic", help="kafka://host:port/name, or a folder in its place"), TOPIC_OPTIONS
+)
 EVERY = argument(
     "--every", metavar="INTERVAL", help="keep running, as in '30 seconds'; else catch up and stop"
 )
@@ -80,9 +90,14 @@ def csv_folder(spark: SparkSession, options: Namespace) -> CsvFolder:
     return CsvFolder(spark, options.csv_folder, options.separator, files_per_batch)
 
 
-def chosen_reports(
-    catalog: Mapping[str, LiveReport], names: list[str], changes: list[tuple[str, str]]
-) -> dict[str, LiveReport]:
+def named_topic(spark: SparkSession, options: Namespace) -> Topic:
+    """The topic that :data:`TOPIC` or :data:`SUBSCRIPTION` describes."""
+    return open_topic(spark, options.topic, dict(options.topic_option))
+
+
+def chosen_reports[R: Report](
+    catalog: Mapping[str, R], names: list[str], changes: list[tuple[str, str]]
+) -> dict[str, R]:
     """The named reports, with each changed parameter read as the type of its default."""
     if unknown := [name for name in names if name not in catalog]:
         raise UsageError(f"unknown report {unknown[0]}; choose from {', '.join(catalog)}")

@@ -16,12 +16,14 @@ from tallybrook.cli.arguments import (
     START,
     SUBSCRIPTION,
     TOPIC,
+    TOPIC_OPTIONS,
     WATCHED_FOLDER,
     Argument,
     UsageError,
     argument,
     chosen_reports,
     csv_folder,
+    named_topic,
 )
 from tallybrook.operators.cleaning import normalize_names
 from tallybrook.operators.profiling import preview
@@ -30,6 +32,7 @@ from tallybrook.plans import intake, line_and_clusters
 from tallybrook.plans.live import jobs as live
 from tallybrook.plans.live import reports as live_reports
 from tallybrook.plans.mortality import jobs as mortality
+from tallybrook.plans.mortality.reports import BATCH_REPORTS
 from tallybrook.plans.movies import jobs as movies
 from tallybrook.plans.movies import models as movie_models
 from tallybrook.plans.movies import reports as movie_reports
@@ -37,7 +40,7 @@ from tallybrook.plans.vehicles import jobs as vehicles
 from tallybrook.plans.vehicles import reports as vehicle_reports
 from tallybrook.sources import schemas
 from tallybrook.sources.csv_folders import CsvFolder
-from tallybrook.sources.topics import Start, open_topic
+from tallybrook.sources.topics import open_topic
 from tallybrook.storage.tables import read_output
 from tallybrook.storage.workspace import scratch_folder
 from tallybrook.streaming.console import MAX_ROWS, print_report, print_stream
@@ -96,10 +99,12 @@ def mortality_load(spark: SparkSession, options: Namespace) -> None:
     print(f"{mortality.load_table(csv_folder(spark, options), options.output).count()} records")
 
 
-@command(CSV_FOLDER, OUTPUT)
+@command(CSV_FOLDER, OUTPUT, arguments.reports_from(BATCH_REPORTS))
 def mortality_reports(spark: SparkSession, options: Namespace) -> None:
-    """Write the eight batch reports over the mortality CSV files."""
-    mortality.summarize(mortality.write_reports(csv_folder(spark, options), options.output)).show()
+    """Write the batch reports over the mortality CSV files."""
+    reports = chosen_reports(BATCH_REPORTS, options.reports, options.set)
+    tables = mortality.write_reports(csv_folder(spark, options), options.output, reports)
+    mortality.summarize(tables).show()
 
 
 @command(CSV_FOLDER, OUTPUT, arguments.seed(line_and_clusters.SEED))
@@ -112,13 +117,13 @@ def mortality_study(spark: SparkSession, options: Namespace) -> None:
 @command(CSV_FOLDER, TOPIC)
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish every mortality CSV record as a JSON message."""
-    live.publish_records(csv_folder(spark, options), open_topic(spark, options.topic))
+    live.publish_records(csv_folder(spark, options), named_topic(spark, options))
 
 
 @command(WATCHED_FOLDER, TOPIC, OUTPUT)
 def csv_to_live_rate(spark: SparkSession, options: Namespace) -> None:
     """Publish each new mortality CSV file and keep the per-country percentage."""
-    files, topic = csv_folder(spark, options), open_topic(spark, options.topic)
+    files, topic = csv_folder(spark, options), named_topic(spark, options)
     live.csv_to_live_rate(files, topic, options.output, options.every).show()
 
 
@@ -131,28 +136,28 @@ def live_rate(spark: SparkSession, options: Namespace) -> None:
     """Keep cases as a percentage of population per country, from a topic."""
     plain = live_reports.LIVE_REPORTS["country_percentage"]
     report = live_reports.REPLAY_SAFE_PERCENTAGE if options.replay_safe else plain
-    topic = open_topic(spark, options.topic)
+    topic = named_topic(spark, options)
     live.keep_report(topic, options.output, report, options.start, options.every).show()
 
 
 @command(_HISTORY, SUBSCRIPTION, OUTPUT)
 def backfilled_rate(spark: SparkSession, options: Namespace) -> None:
     """Start the per-country percentage from past records and add a topic's messages to it."""
-    history, topic = read_output(spark, options.history), open_topic(spark, options.topic)
+    history, topic = read_output(spark, options.history), named_topic(spark, options)
     live.backfill_then_follow(history, topic, options.output, options.start, options.every).show()
 
 
 @command(TOPIC, OUTPUT)
 def rate_history(spark: SparkSession, options: Namespace) -> None:
     """Log the per-country percentage as it stood after each day of a topic's messages."""
-    live.log_daily_percentages(open_topic(spark, options.topic), options.output).show()
+    live.log_daily_percentages(named_topic(spark, options), options.output).show()
 
 
 @command(SUBSCRIPTION, OUTPUT, arguments.reports_from(live_reports.LIVE_REPORTS))
 def mortality_watch(spark: SparkSession, options: Namespace) -> None:
     """Keep the live mortality reports over a topic."""
     reports = chosen_reports(live_reports.LIVE_REPORTS, options.reports, options.set)
-    topic = open_topic(spark, options.topic)
+    topic = named_topic(spark, options)
     tables = live.keep_reports(topic, options.output, reports, options.start, options.every)
     live.summarize(tables).show()
 
@@ -160,7 +165,7 @@ def mortality_watch(spark: SparkSession, options: Namespace) -> None:
 @command(SUBSCRIPTION, OUTPUT)
 def dead_letters(spark: SparkSession, options: Namespace) -> None:
     """Store a topic's good messages decoded, and quarantine the faulty ones."""
-    topic = open_topic(spark, options.topic)
+    topic = named_topic(spark, options)
     screened = live.screen_messages(topic, options.output, options.start, options.every)
     screened.quarantined.groupBy("reason").count().show()
 
@@ -168,7 +173,7 @@ def dead_letters(spark: SparkSession, options: Namespace) -> None:
 @command(SUBSCRIPTION, OUTPUT)
 def feed_health(spark: SparkSession, options: Namespace) -> None:
     """Keep a topic's volume, faults and late arrivals per hour of sending."""
-    topic = open_topic(spark, options.topic)
+    topic = named_topic(spark, options)
     health = live.monitor_feed(topic, options.output, options.start, options.every)
     health.orderBy("day", "hour", ascending=False).show()
 
@@ -176,14 +181,14 @@ def feed_health(spark: SparkSession, options: Namespace) -> None:
 @command(SUBSCRIPTION, OUTPUT)
 def running_line(spark: SparkSession, options: Namespace) -> None:
     """Keep the line of cases on population through a topic's messages."""
-    topic, report = open_topic(spark, options.topic), live_reports.RUNNING_LINE
+    topic, report = named_topic(spark, options), live_reports.RUNNING_LINE
     live.keep_report(topic, options.output, report, options.start, options.every).show()
 
 
 @command(_HISTORY, SUBSCRIPTION, OUTPUT)
 def expected_cases(spark: SparkSession, options: Namespace) -> None:
     """Fit cases on population from past records and score a topic's messages."""
-    history, topic = read_output(spark, options.history), open_topic(spark, options.topic)
+    history, topic = read_output(spark, options.history), named_topic(spark, options)
     live.predict_cases(history, topic, options.output, options.start, options.every).show()
 
 
@@ -236,6 +241,7 @@ def vehicles_study(spark: SparkSession, options: Namespace) -> None:
     argument("source", help="a topic of mortality messages, or a folder of the others' CSV files"),
     argument("report", help="the name of one of the dataset's live reports"),
     PARAMETERS,
+    TOPIC_OPTIONS,
     START,
     EVERY,
     _MAX_ROWS,
@@ -243,7 +249,7 @@ def vehicles_study(spark: SparkSession, options: Namespace) -> None:
 def console(spark: SparkSession, options: Namespace) -> None:
     """Print a live report after each batch."""
     (report,) = chosen_reports(_CATALOGS[options.dataset], [options.report], options.set).values()
-    source = _stream(spark, options.dataset, options.source, options.start)
+    source = _stream(spark, options.dataset, options.source, options)
     await_all([print_report(source, report, options.max_rows, options.every)])
 
 
@@ -258,6 +264,7 @@ def console(spark: SparkSession, options: Namespace) -> None:
         help="an input; may be repeated",
     ),
     argument("--mode", choices=("append", "update", "complete"), default="update"),
+    TOPIC_OPTIONS,
     START,
     EVERY,
     _MAX_ROWS,
@@ -270,7 +277,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     result is then printed after each batch, in the given output mode. Spaces in column names
     become underscores.
     """
-    views = {name: _view(spark, kind, path, options.start) for name, kind, path in options.view}
+    views = {name: _view(spark, kind, path, options) for name, kind, path in options.view}
     result = run_sql(spark, options.text, views)
     if result.isStreaming:
         await_all([print_stream(result, options.mode, options.max_rows, options.every)])
@@ -286,20 +293,20 @@ def show(spark: SparkSession, options: Namespace) -> None:
     print(shown.describe_columns())
 
 
-def _stream(spark: SparkSession, dataset: str, source: str, start: Start) -> DataFrame:
+def _stream(spark: SparkSession, dataset: str, source: str, options: Namespace) -> DataFrame:
     if dataset == "mortality":
-        messages = open_topic(spark, source).subscribe(scratch_folder(spark), start)
-        return live_reports.records(messages)
+        topic = open_topic(spark, source, dict(options.topic_option))
+        return live_reports.records(topic.subscribe(scratch_folder(spark), options.start))
     return CsvFolder(spark, source).stream(DATASETS[dataset])
 
 
-def _view(spark: SparkSession, kind: str, source: str, start: Start) -> DataFrame:
+def _view(spark: SparkSession, kind: str, source: str, options: Namespace) -> DataFrame:
     if kind == "table":
         return normalize_names(read_output(spark, source))
     if kind == "csv":
         return CsvFolder(spark, source).read_inferred()
     if kind in DATASETS:
-        return _stream(spark, kind, source, start)
+        return _stream(spark, kind, source, options)
     raise UsageError(f"unknown kind of view {kind}; choose from table, csv, {', '.join(DATASETS)}")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.storage.workspace import cached
 
@@ -17,6 +17,7 @@ BINS = 523
 
 _ROWS_PER_PARTITION = 2_000_000
 _ROWS_WORTH_A_TASK = 10_000
+_TASKS_PER_CORE = 3
 
 # From fewer rows a tree may draw none at all, and would then predict 0 for everything.
 _ROWS_TO_DRAW_FROM = 30
@@ -50,12 +51,25 @@ def training_set(prepared: DataFrame, row_count: int) -> Iterator[TrainingSet]:
     A forest draws each tree's sample by partition and row order, so its seed fixes the result
     only if those are fixed too: whatever the input files, and when a lost partition is rebuilt.
     """
-    # Every partition sends histograms for each tree level, so there should not be many small ones.
-    partitions = max(
-        math.ceil(row_count / _ROWS_PER_PARTITION), 1 + math.isqrt(row_count // _ROWS_WORTH_A_TASK)
-    )
-    laid_out = prepared.repartition(partitions, "row_id").sortWithinPartitions(
+    laid_out = prepared.repartition(_partition_count(row_count), "row_id").sortWithinPartitions(
         "row_id", "label", vector_to_array("features")
     )
     with cached(laid_out.select("label", "features")) as rows:
         yield TrainingSet(rows, row_count)
+
+
+def forests_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many forests of ``row_count`` rows to fit together.
+
+    Small ones need company to keep the cluster busy. Each caches a binned copy of its rows, so
+    those that fill the cluster by themselves take turns.
+    """
+    wanted_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return math.ceil(wanted_tasks / _partition_count(row_count))
+
+
+def _partition_count(row_count: int) -> int:
+    # Every partition sends histograms for each tree level, so there should not be many small ones.
+    return max(
+        math.ceil(row_count / _ROWS_PER_PARTITION), 1 + math.isqrt(row_count // _ROWS_WORTH_A_TASK)
+    )

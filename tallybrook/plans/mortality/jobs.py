@@ -13,6 +13,7 @@ from tallybrook.plans.line_and_clusters import SEED, Study, run_study
 from tallybrook.plans.mortality.measures import CASES, FIELDS
 from tallybrook.plans.mortality.models import samples
 from tallybrook.plans.mortality.reports import BATCH_REPORTS
+from tallybrook.report import Report
 from tallybrook.session import run_concurrently
 from tallybrook.sources import schemas
 from tallybrook.sources.csv_folders import CsvFolder
@@ -25,19 +26,21 @@ def load_table(files: CsvFolder, target: str) -> DataFrame:
     return ResultTable(files.spark, target).replace(files.read(schemas.MORTALITY))
 
 
-def write_reports(files: CsvFolder, output: str) -> dict[str, DataFrame]:
-    """Write each of the eight batch reports in full to ``output/<name>``; return them by name.
+def write_reports(
+    files: CsvFolder, output: str, reports: Mapping[str, Report] = BATCH_REPORTS
+) -> dict[str, DataFrame]:
+    """Write ``reports``, by default all eight, in full to ``output/<name>``; return them by name.
 
     The CSV text is parsed once into Parquet, from which each report reads only what it needs.
     """
 
     def write(name: str, records: DataFrame) -> DataFrame:
         table = ResultTable(files.spark, posixpath.join(output, name))
-        return table.replace(BATCH_REPORTS[name](records))
+        return table.replace(reports[name].at_rest(records))
 
     with temporary_table(files.read_text(FIELDS)) as records:
-        writes = [partial(write, name, records) for name in BATCH_REPORTS]
-        return dict(zip(BATCH_REPORTS, run_concurrently(files.spark, writes), strict=True))
+        writes = [partial(write, name, records) for name in reports]
+        return dict(zip(reports, run_concurrently(files.spark, writes), strict=True))
 
 
 def summarize(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -20,6 +20,7 @@ from tallybrook.plans.mortality.measures import (
     with_fraction,
     with_measures,
 )
+from tallybrook.report import Report
 
 
 def by_sex(records: DataFrame, sex: str = "female") -> DataFrame:
@@ -70,14 +71,14 @@ def country_fraction(records: DataFrame) -> DataFrame:
 
 
 BATCH_REPORTS = {
-    "total": count_rows,
-    "by_sex": by_sex,
-    "by_cohort": by_cohort,
-    "peak_row": peak_row,
-    "cohort_ascending": cohort_ascending,
-    "country_total": country_total,
-    "year_fraction": year_fraction,
-    "country_fraction": country_fraction,
+    "total": Report(count_rows),
+    "by_sex": Report(by_sex),
+    "by_cohort": Report(by_cohort),
+    "peak_row": Report(peak_row),
+    "cohort_ascending": Report(cohort_ascending),
+    "country_total": Report(country_total),
+    "year_fraction": Report(year_fraction),
+    "country_fraction": Report(country_fraction),
 }
 
 

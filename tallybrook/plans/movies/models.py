@@ -3,6 +3,7 @@
 It learns from *examples*: rows with ``row_id``, ``label``, a genre and the numeric features.
 """
 
+import math
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.literals import literal_table
-from tallybrook.ml.forest import MAX_DEPTH, training_set
+from tallybrook.ml.forest import MAX_DEPTH, forests_at_once, training_set
 from tallybrook.ml.metrics import rmse
 from tallybrook.operators.splitting import with_content_id, with_fold
 from tallybrook.plans.movies.features import (
@@ -104,7 +105,8 @@ def fit_at_depths(train: DataFrame, depths: Sequence[int], seed: int = SEED) ->
     preparation, row_count = run_concurrently(spark, [partial(Preparation.fit, train), train.count])
     with training_set(preparation.transform(train), row_count) as held:
         fits = [partial(held.fit_forest, preparation.genres.size, seed, depth) for depth in depths]
-        return [RatingModel(preparation, forest) for forest in run_concurrently(spark, fits)]
+        forests = run_concurrently(spark, fits, forests_at_once(spark, row_count))
+    return [RatingModel(preparation, forest) for forest in forests]
 
 
 def feature_importance(movies: DataFrame, seed: int = SEED) -> DataFrame:
@@ -128,7 +130,8 @@ def cross_validate(
     spark = movies.sparkSession
     with temporary_table(with_fold(examples(movies), folds, seed)) as dealt:
         trials = [partial(_try_fold, dealt, fold, depths, seed) for fold in range(1, folds + 1)]
-        results = list(chain.from_iterable(run_concurrently(spark, trials)))
+        at_once = math.ceil(forests_at_once(spark, dealt.count()) / len(depths))
+        results = list(chain.from_iterable(run_concurrently(spark, trials, at_once)))
 
     def mean_error(depth: int) -> float:
         tried = (result for result in results if result["max_depth"] == depth)

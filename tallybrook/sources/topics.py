@@ -116,12 +116,12 @@ class FolderTopic:
 
     A delivery is written under a hidden name and then renamed, so subscribers see all of it or
     none, and repeating it changes nothing. As for Spark's own checkpoints, the file system must
-    rename atomically.
+    rename atomically. ``options``, such as ``maxBytesPerTrigger``, go to subscribers' file source.
     """
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self) -> None:
         SharedPath(self.spark, self.path).make_folder()
@@ -149,7 +149,7 @@ class FolderTopic:
     def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
         messages = (
             self.spark.readStream.schema(schemas.ddl(schemas.MESSAGES))
-            .options(**watch_options(self.files_per_batch))
+            .options(**{**watch_options(), **self.options})
             .parquet(self.path)
         )
         if Start(start) is Start.LATEST:
@@ -187,11 +187,13 @@ class CapturedFeed(FolderTopic):
         return messages.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT else messages
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``; any other address is a folder."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, options or {})
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, not {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, options or {})

@@ -6,7 +6,6 @@ merged with the stored ones, and so on. All of them store a batch exactly once,
 repeats it after a failure.
 """
 
-import inspect
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
@@ -18,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallybrook.report import Plan, Report
 from tallybrook.storage.tables import LogTable, ResultTable, Table
 from tallybrook.storage.workspace import cached
 
-type Plan = Callable[..., DataFrame]
 type OutputReader = Callable[[], DataFrame]
 
 
@@ -31,31 +30,16 @@ def unchanged(rows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class LiveReport(ABC):
+class LiveReport(Report, ABC):
     """A ``plan`` and the way its output is delivered.
 
     Set ``large_state`` if the number of groups that the plan keeps grows with the stream.
     """
 
-    plan: Plan
     large_state: bool = field(default=False, kw_only=True)
 
     output_mode: ClassVar[str] = "append"
 
-    @property
-    def parameters(self) -> dict[str, object]:
-        """What :meth:`with_parameters` can change, with the present values."""
-        taken = inspect.signature(self.plan).parameters.values()
-        return {each.name: each.default for each in taken if each.default is not each.empty}
-
-    def with_parameters(self, **parameters: object) -> Self:
-        """The same report with other values for some of its parameters."""
-        return replace(self, plan=partial(self.plan, **parameters))
-
-    def at_rest(self, records: DataFrame) -> DataFrame:
-        """What the report would hold if ``records`` arrived as its only batch."""
-        return self.plan(records)
-
     @abstractmethod
     def connect(self, source: DataFrame, folder: str) -> tuple[DataStreamWriter, OutputReader]:
         """A writer that keeps the report in ``folder``, and a function that reads it back."""

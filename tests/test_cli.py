@@ -1,5 +1,6 @@
 """The command line, on made-up files."""
 
+import re
 import shlex
 
 import pytest
@@ -71,6 +72,16 @@ def test_a_changed_parameter_reaches_the_report(spark, run, output):
     assert read_output(spark, f"{output}/of_year").select("year").distinct().collect() == [(2019,)]
 
 
+def test_a_changed_parameter_reaches_a_batch_report(spark, run, output):
+    run("mortality-reports {csv}/mortality {out} --reports by_sex --set by_sex.sex=male")
+    assert read_output(spark, f"{output}/by_sex").select("sex").distinct().collect() == [("male",)]
+
+
+def test_a_topic_option_reaches_the_source(run, capsys):
+    run("console mortality {feed} total --topic-option maxFilesPerTrigger=1")
+    assert re.findall(r"\| +(\d+)\|", capsys.readouterr().out) == ["200", "400", "600"]
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

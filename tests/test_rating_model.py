@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tallybrook.ml.forest import forests_at_once
 from tallybrook.plans.movies import features, jobs, models
 from tallybrook.sources.csv_folders import CsvFolder
 from tallybrook.sources.tables import read_table, stream_table
@@ -103,6 +104,10 @@ def test_a_stream_is_scored_once_by_the_stored_model(spark, table_of, tmp_path,
     assert predictions[:2] == predictions[2:] and predictions[0] > predictions[1]
 
 
+def test_forests_that_fill_the_cluster_take_turns(spark):
+    assert forests_at_once(spark, 100) > forests_at_once(spark, 10**12) == 1
+
+
 def test_odd_movies_can_be_cross_validated(spark, odd_tables):
     result = models.cross_validate(read_table(spark, odd_tables, "movies"), depths=(1, 2), folds=2)
     assert result.where(~F.isnan("rmse")).count() == 4 and result.where("chosen").count() == 2
