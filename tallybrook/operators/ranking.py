@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.functions.literals import literal_array
 from tallybrook.functions.text import column
+from tallybrook.session import task_count
 from tallybrook.storage.workspace import materialize
 
 type Order = Sequence[Column | str]
@@ -58,22 +59,26 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """Sort by ``order``, letting a long run of equal rows span several partitions.
 
     A plain sort sends equal keys to one task. Adding the partition that each row came from as
-    the last key gives the range partitioner places to cut such a run.
+    the last key gives the range partitioner places to cut such a run. The number of partitions
+    is fixed, because copies compress so well that adaptive execution would merge them again.
     """
-    return rows.withColumn("_from", F.spark_partition_id()).orderBy(*order, "_from").drop("_from")
+    marked = rows.withColumn("_from", F.spark_partition_id())
+    ranges = marked.repartitionByRange(task_count(rows.sparkSession), *order, "_from")
+    return ranges.sortWithinPartitions(*order).drop("_from")
 
 
-def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, name: str = "position", repeats: bool = False
+) -> DataFrame:
     """All ``rows`` with a leading column that numbers them from 1, without gaps, by ``order``.
 
     The rows are range-sorted, numbered within each partition and stored, which fixes those
     numbers even if executors are lost. One count per partition then turns them into positions.
+    Set ``repeats`` if ``order`` may leave many rows tied.
     """
-    numbered = materialize(
-        sort_evenly(rows, order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = sort_evenly(rows, order) if repeats else rows.orderBy(*order)
+    places = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(places))
     parts = sorted(numbered.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (parts[-1]["_part"] + 1 if parts else 0)
     next_position = 1

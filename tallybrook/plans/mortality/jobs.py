@@ -32,11 +32,14 @@ def write_reports(
     """Write ``reports``, by default all eight, in full to ``output/<name>``; return them by name.
 
     The CSV text is parsed once into Parquet, from which each report reads only what it needs.
+    A numbered report is stored in its order.
     """
 
     def write(name: str, records: DataFrame) -> DataFrame:
-        table = ResultTable(files.spark, posixpath.join(output, name))
-        return table.replace(reports[name].at_rest(records))
+        rows = reports[name].at_rest(records)
+        if "position" in rows.columns:
+            rows = rows.orderBy("position")
+        return ResultTable(files.spark, posixpath.join(output, name)).replace(rows)
 
     with temporary_table(files.read_text(FIELDS)) as records:
         writes = [partial(write, name, records) for name in reports]

@@ -44,7 +44,8 @@ def cohort_ascending(
     """All of a cohort's records with known cases in one year, numbered from the fewest cases."""
     cohort = with_measures(where_equal(records, sex=sex, age=age, year=year))
     ties = [name for name in cohort.columns if name not in ("sex", "age", "year", CASES)]
-    return with_position(drop_missing(cohort, [CASES]), [CASES, *ties])
+    known = drop_missing(cohort, [CASES])
+    return with_position(known, [CASES, *ties], repeats="row_id" not in ties)
 
 
 def country_total(records: DataFrame, country: str = "Russian Federation") -> DataFrame:

@@ -63,8 +63,8 @@ class CsvFolder:
 
     def read_with_lines(self, names: Iterable[str]) -> DataFrame:
         """Like :meth:`read_text`, with each record's ``file``, raw ``line`` and ``cell_count``."""
-        # No line holds a line feed, so with it as the separator a whole line is one cell.
-        lines = self._read({"line": "string"}, {"sep": "\n", "quote": ""}).select(
+        # No line holds a line end, so with those as separator and quote a line is one plain cell.
+        lines = self._read({"line": "string"}, {"sep": "\n", "quote": "\r"}).select(
             F.col("_metadata.file_path").alias("file"), "line"
         )
         columns = schemas.ddl(dict.fromkeys(names, "string"))

@@ -4,7 +4,6 @@ Both kinds deliver the columns of :data:`tallybrook.sources.schemas.MESSAGES`, s
 know which one it is given.
 """
 
-import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -18,7 +17,6 @@ from tallybrook.session import task_count
 from tallybrook.sources import schemas
 from tallybrook.sources.tables import watch_options
 from tallybrook.storage.files import OwnFolder, SharedPath
-from tallybrook.storage.tables import ResultTable
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -152,18 +150,25 @@ class FolderTopic:
             .options(**{**watch_options(), **self.options})
             .parquet(self.path)
         )
-        if Start(start) is Start.LATEST:
-            joined = F.timestamp_micros(F.lit(self._newest_file_at_first_start(subscriber_folder)))
-            messages = messages.where(F.col("_metadata.file_modification_time") > joined)
+        if skipped_until := self._skipped_until(subscriber_folder, Start(start)):
+            written = F.col("_metadata.file_modification_time")
+            return messages.where(written > F.timestamp_micros(F.lit(skipped_until)))
         return messages
 
-    def _newest_file_at_first_start(self, subscriber_folder: str) -> int:
-        """The time of the newest file when the subscriber first came, in microseconds."""
-        bookmark = ResultTable(self.spark, posixpath.join(subscriber_folder, "_subscription"))
-        if not bookmark.exists():
-            files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-            bookmark.replace(files.agg(F.unix_micros(F.max("modificationTime")).alias("newest")))
-        return bookmark.read().first()["newest"] or 0
+    def _skipped_until(self, subscriber_folder: str, start: Start) -> int:
+        """The time in microseconds up to which this subscriber skips files; 0 if it skips none.
+
+        Its first start decides, and leaves the answer as the name of an empty file.
+        """
+        note = SharedPath(self.spark, subscriber_folder) / "_subscription"
+        if not note.names():
+            time = self._newest_file_time() if start is Start.LATEST else 0
+            (note / str(time)).create_empty_file()
+        return int(note.names()[-1])
+
+    def _newest_file_time(self) -> int:
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.unix_micros(F.max("modificationTime"))).first()[0] or 0
 
 
 @dataclass(frozen=True)

@@ -53,8 +53,7 @@ class OwnFolder(SharedPath):
     """A folder that this process has just created, which is the only kind it may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(spark, posixpath.join(parent, self.name))
+        super().__init__(spark, posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}"))
         self.make_folder()
 
     def remove(self) -> None:

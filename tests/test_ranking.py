@@ -43,6 +43,12 @@ def test_positions_run_without_gaps_across_partitions(spark):
     assert_rows(numbered, [(place, *row) for place, row in enumerate(in_order, start=1)])
 
 
+def test_copies_each_take_a_position(spark):
+    rows = spark.range(3000, numPartitions=6).select((F.col("id") % 3 > 0).alias("key"))
+    numbered = ranking.with_position(rows, [F.desc("key")], repeats=True)
+    assert_rows(numbered, [(place, place <= 2000) for place in range(1, 3001)])
+
+
 def test_no_rows_get_no_positions(spark):
     numbered = ranking.with_position(spark.range(0), ["id"])
     assert numbered.dtypes == [("position", "bigint"), ("id", "bigint")]
@@ -51,9 +57,8 @@ def test_no_rows_get_no_positions(spark):
 
 def test_a_long_run_of_equal_rows_is_sorted_by_several_tasks(spark):
     rows = spark.range(16_000, numPartitions=16).select(F.least(F.col("id") % 10, F.lit(1)))
-    with session_settings(spark, KEEP_PARTITIONS):
-        placed = ranking.sort_evenly(rows.toDF("key"), ["key"])
-        keys, tasks = zip(*placed.withColumn("task", F.spark_partition_id()).collect(), strict=True)
+    placed = ranking.sort_evenly(rows.toDF("key"), ["key"])
+    keys, tasks = zip(*placed.withColumn("task", F.spark_partition_id()).collect(), strict=True)
 
     assert list(keys) == sorted(keys)
     assert max(tasks.count(task) for task in set(tasks)) < len(tasks) / 4

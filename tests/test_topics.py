@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallybrook.plans.live import jobs
 from tallybrook.sources import schemas
-from tallybrook.sources.topics import FolderTopic, KafkaTopic, Start, open_topic
+from tallybrook.sources.tables import table_path
+from tallybrook.sources.topics import CapturedFeed, FolderTopic, KafkaTopic, Start, open_topic
 from tests import stand_in_broker
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_dir, frame
 
 
 def values(spark, *texts):
@@ -73,6 +74,21 @@ def test_a_subscriber_from_the_latest_gets_only_what_follows_its_first_start(
     assert_rows(countries(), [("while stopped",)])
 
 
+def test_a_subscriber_that_resumes_loses_nothing_by_asking_for_the_latest(spark, tmp_path, output):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for start in Start:
+        topic.publish(values(spark, json.dumps({"country": start})), start)
+        rates = jobs.keep_report(topic, output, start=start)
+    assert_rows(rates.select("country"), [("earliest",), ("latest",)])
+
+
+def test_a_small_captured_feed_is_dealt_out_whole(spark):
+    path = table_path(data_dir("sf0.1"), "mortality_messages")
+    sizes = CapturedFeed(spark, path).read().groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= min(2, spark.sparkContext.defaultParallelism)
+    assert sum(size for _, size in sizes) == FolderTopic(spark, path).read().count()
+
+
 def test_a_kafka_subscription_feeds_the_live_reports(broker, tmp_path):
     rates = jobs.keep_report(broker, str(tmp_path / "rates"))
     assert_rows(rates, [("A", 4.0, 200.0, 2.0), (None, None, None, None)])
