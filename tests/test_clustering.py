@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallybrook.functions.vectors import feature_vector
 from tallybrook.ml.clustering import fit_clusters, value_counts
 from tallybrook.ml.silhouette import silhouette_by_group, with_silhouette
+from tallybrook.plans.line_and_clusters import cluster_samples
+from tallybrook.storage.tables import read_output
 from tests import brute_force
 from tests.support import assert_rows, frame
 
@@ -65,6 +67,14 @@ def test_degenerate_inputs(spark, values, centres, silhouette):
     assert clusters.silhouette(counts) == pytest.approx(silhouette)
 
 
+def test_each_row_is_stored_with_its_cluster(spark, output):
+    samples = frame(spark, [(7, 0), (8, 12), (9, 1), (2**40, 10)], "row_id bigint, feature double")
+    described = cluster_samples(samples, output).drop("silhouette")
+    assert_rows(described, [(0, 0.5, 2), (1, 11.0, 2)])
+    stored = read_output(spark, output).select("row_id", "cluster")
+    assert_rows(stored, [(7, 0), (8, 1), (9, 0), (2**40, 1)])
+
+
 @pytest.mark.parametrize("groups_per_pass", [2, 64])
 def test_silhouettes_equal_those_from_all_pairs(spark, groups_per_pass):
     draw = np.random.default_rng(1)

@@ -71,6 +71,15 @@ def test_planted_profiles_are_found_as_clusters(spark, tmp_path):
     assert_rows(vehicles.profile_clusters(spark, str(tmp_path)), expected)
 
 
+def test_identical_vehicles_form_one_cluster_without_a_silhouette(spark, tmp_path):
+    add_to_table(tmp_path, "vehicles", [vehicle(number) for number in range(3)])
+    folder = str(tmp_path)
+    assert_rows(vehicles.profile_clusters(spark, folder), [(0, 2.0, 4.0, 8.0, 3, None)])
+    assert_rows(vehicles.class_silhouette(spark, folder), [("Compact", 3, None, None)])
+    sweep = [(k, 2.0, 3, 0, 2.0, None) for k in range(2, 6)]
+    assert_rows(vehicles.cluster_sweep(spark, folder), sweep)
+
+
 def test_profile_clusters_hold_every_usable_vehicle(spark, any_tables):
     sizes = [row["row_count"] for row in vehicles.profile_clusters(spark, any_tables).collect()]
     assert [(sum(sizes),)] == ask(any_tables, f"SELECT count(*) FROM {FINITE_ROWS}")

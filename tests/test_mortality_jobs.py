@@ -154,6 +154,17 @@ def test_a_very_late_message_corrects_its_hour(topic, send, output):
     assert_rows(live.monitor_feed(topic, output), expected)
 
 
+def test_the_daily_log_has_each_touched_country_once_per_day(topic, send, output):
+    send(message(1, mortality_record("A")), message(2, mortality_record("B")))
+    live.log_daily_percentages(topic, output)
+    forget_last_batch(output)
+    send(message(3, mortality_record("A", "", ""), received_at=NOON + timedelta(hours=12)))
+
+    days = [(date(2024, 3, 4), "A"), (date(2024, 3, 4), "B"), (date(2024, 3, 5), "A")]
+    expected = [(day, country, 1.0, 100.0, 1.0) for day, country in days]
+    assert_rows(live.log_daily_percentages(topic, output), expected)
+
+
 def test_predictions_keep_coming_from_the_first_stored_line(files, topic, send, output):
     history = files.read_text(FIELDS)
     send(message(1, mortality_record(population="2000")))

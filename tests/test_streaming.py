@@ -88,6 +88,18 @@ def test_a_report_without_any_input_is_that_of_no_rows(spark, tmp_path, output):
     assert all(rows.isEmpty() for rows in results.values())
 
 
+def test_sending_names_again_does_not_change_their_estimate(spark, tmp_path, output):
+    results = []
+    for _ in range(2):
+        add_to_table(tmp_path, "movies", [movie(number) for number in range(30_000)])
+        source = stream_table(spark, str(tmp_path), "movies")
+        results += run_report(source, movies.TITLES_PER_GENRE, output).collect()
+
+    once, twice = results
+    assert (once["row_count"], twice["row_count"]) == (30_000, 60_000)
+    assert once["distinct_names"] == twice["distinct_names"] == pytest.approx(30_000, rel=0.1)
+
+
 def test_a_limit_holds_over_all_batches_and_withdraws_nothing(spark, tmp_path, output):
     report = vehicles.LIVE_REPORTS["by_fuel"].with_parameters(fuel="D", n=3)
     for model in ("first", "second", "third"):
