@@ -163,7 +163,7 @@ class FolderTopic:
         note = SharedPath(self.spark, subscriber_folder) / "_subscription"
         if not note.names():
             time = self._newest_file_time() if start is Start.LATEST else 0
-            (note / str(time)).create_empty_file()
+            (note / str(time)).create_file()
         return int(note.names()[-1])
 
     def _newest_file_time(self) -> int:

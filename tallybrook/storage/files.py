@@ -23,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, posixpath.join(self._text, name))
 
+    def uri(self) -> str:
+        """This path in full, with the scheme and host of its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -41,8 +45,21 @@ class SharedPath:
         if not self.exists() and not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
 
-    def create_empty_file(self) -> None:
-        self._files.create(self._path, False).close()
+    def create_file(self, content: bytes = b"") -> None:
+        """Write a small new file; it is an error if one is already there."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self) -> bytes:
+        """The whole content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def rename(self, target: "SharedPath") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):

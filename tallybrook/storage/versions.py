@@ -56,7 +56,7 @@ class VersionedFolder:
         folder = OwnFolder(self._spark, self.path, f"v{version:010d}")
         with folder.removed_on_error():
             write(str(folder))
-        (folder / _MARKER).create_empty_file()
+        (folder / _MARKER).create_file()
         self._last_written = version
         return folder
 
