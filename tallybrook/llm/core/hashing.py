@@ -58,3 +58,8 @@ def hash_windows(rows: Ragged, width: int, seed: int = 0) -> Ragged:
         covered += step
     counts = np.maximum(rows.lengths - width + 1, 0)
     return Ragged(hashes[ranges(rows.offsets[:-1], counts)], offsets_of(counts))
+
+
+def within_rows(hashes: Ragged) -> np.ndarray:
+    """Hashes that are equal only where the given ones are equal and lie in the same row."""
+    return hashes.values + np.repeat(mix(np.arange(len(hashes), dtype=np.uint64)), hashes.lengths)

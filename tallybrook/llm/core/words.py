@@ -51,15 +51,21 @@ class Words:
 class Lines:
     """The lines that hold a word. Those of text ``i`` begin with number ``offsets[i]``.
 
-    ``words`` has the word hashes of each line, and ``numbers`` its place from 0 among all lines
-    of its text, blank ones included.
+    For each line, ``words`` has its word hashes, ``owners`` its text, ``starts`` and ``ends`` its
+    bytes, and ``numbers`` its place from 0 among all lines of that text, blank ones included.
     """
 
     def __init__(self, words: Words) -> None:
-        breaks = np.flatnonzero(words.texts.values == ord("\n"))
+        texts = words.texts
+        breaks = np.flatnonzero(texts.values == ord("\n"))
         bounds = np.union1d(np.searchsorted(words.starts, breaks), words.offsets)
         self.words = Ragged(words.hashes.values, bounds)
         self.offsets = np.searchsorted(bounds, words.offsets)
-        text_starts = np.repeat(words.texts.offsets[:-1], np.diff(self.offsets))
-        line_starts = words.starts[bounds[:-1]]
-        self.numbers = np.searchsorted(breaks, line_starts) - np.searchsorted(breaks, text_starts)
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
+
+        text_starts, text_ends = texts.offsets[self.owners], texts.offsets[self.owners + 1]
+        breaks_before = np.searchsorted(breaks, words.starts[bounds[:-1]])
+        fenced = np.concatenate([[-1], breaks, [len(texts.values)]])
+        self.starts = np.maximum(fenced[breaks_before] + 1, text_starts)
+        self.ends = np.minimum(fenced[breaks_before + 1], text_ends)
+        self.numbers = breaks_before - np.searchsorted(breaks, text_starts)
