@@ -1,15 +1,29 @@
 """Each corpus operator over a whole table of a data folder, with production parameters."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.llm.core.documents import in_fold, read_corpus
+from tallybrook.llm.dedup.exact import Deduplicator
+from tallybrook.llm.dedup.near import similarity_classes
+from tallybrook.llm.dedup.passages import find_repeats
+from tallybrook.llm.dedup.shingles import Similarity
+from tallybrook.llm.html.examples import example_blocks
+from tallybrook.llm.html.extraction import extract_text
+from tallybrook.llm.html.tree import train_tree
 from tallybrook.llm.language import learn_languages
+from tallybrook.llm.quality import assess_documents
+from tallybrook.llm.scoring.events import score_documents
+from tallybrook.llm.scoring.ppm import train_ppm
+from tallybrook.llm.scoring.unigram import train_unigram
 from tallybrook.llm.tokens import bpe
 from tallybrook.llm.tokens.encoding import encode_documents, token_count
 from tallybrook.llm.tokens.files import read_token_files, write_token_files
 from tallybrook.llm.tokens.packing import cut_pieces, place_pieces
 from tallybrook.llm.tokens.vocabulary import Vocabulary
+from tallybrook.sources.tables import table_path
 from tallybrook.storage.workspace import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -25,6 +39,51 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.predict(documents, carry=("doc_id", "held_out"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, the boilerplate lines that it loses and whether it is kept."""
+    return assess_documents(read_corpus(spark, data_dir))
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all documents through fresh state; of equal texts the largest id stays."""
+    source, schema = table_path(data_dir, "documents"), read_corpus(spark, data_dir).schema
+    decisions = Deduplicator(spark, source, schema, scratch_folder(spark)).catch_up()
+    return decisions.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest", "locator")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, by a tree trained on the example blocks."""
+    return extract_text(read_corpus(spark, data_dir, "pages"), train_tree(example_blocks(spark)))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log probability under PPM and under word counts; a seventh is held out."""
+    documents = read_corpus(spark, data_dir).withColumn("held_out", in_fold(7, 2))
+    training = documents.where(~F.col("held_out"))
+    words = train_unigram(training)
+    models = {"words": words, "bytes": train_ppm(training)}
+    return score_documents(documents, models, carry=("doc_id", "held_out")).select(
+        "doc_id",
+        "held_out",
+        F.col("words.n_events").alias("n_tokens"),
+        F.col("words.n_seen").alias("n_known"),
+        F.lit(words.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("words.log_p").alias("base_score"),
+        F.col("bytes.log_p").alias("score"),
+        (-F.col("bytes.log_p") * math.log2(10) / F.col("bytes.n_events")).alias("bits_per_byte"),
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class under links of 90 percent between sets of three-word shingles."""
+    return similarity_classes(read_corpus(spark, data_dir), Similarity(words=3, percent=90))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines and passages that occurred earlier, and where they were."""
+    return find_repeats(read_corpus(spark, data_dir))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return packing_plan(read_corpus(spark, data_dir))
