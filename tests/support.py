@@ -31,7 +31,12 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_SPARK_NAMES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
+_SPARK_NAMES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "INTEGER[]": "array<int>",
+    "DOUBLE[]": "array<double>",
+}
 
 
 def start_session(shared_folder):
@@ -52,6 +57,8 @@ def start_session(shared_folder):
 
 def data_dir(scale):
     """The folder of the stored tables at ``scale``, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
