@@ -4,6 +4,7 @@ The parts that pages commonly have are described and labelled by hand below. The
 blocks of pages put together from them, with full, partial or no descriptive markup.
 """
 
+import math
 import random
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -39,11 +40,11 @@ _PARTS = (
     _Part("breadcrumbs", False, 0.3, (1, 1), (3, 9), (0.6, 0.8, 1), _AROUND),
     _Part("advert", False, 0.4, (1, 1), (2, 14), (0, 1, 1), _AROUND),
     _Part("headline", True, 0.8, (1, 1), (1, 14), (0,), _WITHIN._replace(headline=True)),
-    _Part("opening", True, 0.8, (1, 2), (15, 200), _PROSE_LINKS, _WITHIN),
+    _Part("opening", True, 0.6, (1, 2), (15, 200), _PROSE_LINKS, _WITHIN),
     _Part("paragraphs", True, 1.0, (1, 8), (1, 150), _PROSE_LINKS, _WITHIN),
     _Part("inset advert", False, 0.3, (1, 2), (2, 30), (0, 1, 1), _INSET),
     _Part("further reading", False, 0.3, (1, 4), (3, 12), (0.7, 0.9, 1, 1), _WITHIN),
-    _Part("ending", True, 0.8, (1, 5), (12, 200), _PROSE_LINKS, _WITHIN),
+    _Part("ending", True, 0.6, (1, 5), (12, 200), _PROSE_LINKS, _WITHIN),
     _Part("share links", False, 0.3, (1, 3), (1, 4), (0.7, 1), _INSET),
     _Part("reader comments", False, 0.3, (1, 4), (2, 80), (0, 0, 0.2, 1), _INSET),
     _Part("comment form", False, 0.2, (1, 3), (1, 8), (0,), Setting(article=True, form=True)),
@@ -54,7 +55,7 @@ _PARTS = (
 )
 
 
-def example_blocks(spark: SparkSession, pages: int = 300, seed: int = 0) -> DataFrame:
+def example_blocks(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """The :data:`FEATURES` and ``is_content`` of each block of ``pages`` example pages."""
     chance, rows = random.Random(seed), []
     for number in range(pages):
@@ -66,14 +67,17 @@ def example_blocks(spark: SparkSession, pages: int = 300, seed: int = 0) -> Data
 def _page(
     chance: random.Random, marks_furniture: bool, marks_article: bool
 ) -> Iterator[tuple[Block, bool]]:
+    # A print view has little around its text, and a stub has little text.
+    fullness = {False: chance.choice((0.1, 0.5, 1, 1)), True: chance.choice((0.2, 1, 1))}
     for part in _PARTS:
-        if chance.random() >= part.on_share_of_pages:
+        share = fullness[part.is_content]
+        if part.on_share_of_pages < 1 and chance.random() >= part.on_share_of_pages * share:
             continue
         markup = part.markup._replace(
             article=part.markup.article and marks_article,
             furniture=part.markup.furniture and marks_furniture,
         )
         fewest, most = part.words
-        for _ in range(chance.randint(*part.blocks)):
+        for _ in range(math.ceil(chance.randint(*part.blocks) * share)):
             words = round(fewest * (most / fewest) ** chance.random())
             yield Block("", words, chance.choice(part.link_densities), markup), part.is_content

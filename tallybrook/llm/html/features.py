@@ -1,6 +1,7 @@
 """What the classifier sees of a text block."""
 
 from collections.abc import Iterator, Sequence
+from enum import IntEnum
 
 from tallybrook.llm.html.blocks import Block, Setting
 
@@ -11,24 +12,32 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "in_article",
-    "in_furniture",
     "is_headline",
-    "page_marks_article",
+    "claim",
 )
 
 _EDGE = Block("", 0, 0.0, Setting())
 
 
-def block_features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
-    """The :data:`FEATURES` of each block of one page.
+class Claim(IntEnum):
+    """What a page's markup says of a block, from the least to the most favourable.
 
     Lengths and link densities alone cannot tell a reader's comment or a one-line advert from a
-    paragraph, so the last four say what the markup claims, on the pages where it claims anything.
+    paragraph. The markup can, on the pages where it says anything.
     """
-    marks_article = any(each.setting.article and not _in_furniture(each) for each in blocks)
+
+    IN_FURNITURE = 0
+    OUTSIDE_ARTICLE = 1
+    NONE = 2
+    OUTSIDE_FURNITURE = 3
+    IN_ARTICLE = 4
+
+
+def block_features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
+    """The :data:`FEATURES` of each block of one page."""
     padded = [_EDGE, *blocks, _EDGE]
-    for previous, block, following in zip(padded, blocks, padded[2:], strict=False):
+    for place, claim in enumerate(_claims(blocks)):
+        previous, block, following = padded[place : place + 3]
         yield (
             block.words,
             block.link_density,
@@ -36,12 +45,23 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             previous.link_density,
             following.words,
             following.link_density,
-            block.setting.article,
-            _in_furniture(block),
             block.setting.headline,
-            marks_article,
+            claim,
         )
 
 
-def _in_furniture(block: Block) -> bool:
-    return block.setting.furniture or block.setting.form
+def _claims(blocks: Sequence[Block]) -> list[Claim]:
+    stated = [_stated_claim(block.setting) for block in blocks]
+    implied = Claim.NONE
+    if Claim.IN_ARTICLE in stated:
+        implied = Claim.OUTSIDE_ARTICLE
+    elif Claim.IN_FURNITURE in stated:
+        implied = Claim.OUTSIDE_FURNITURE
+    return [implied if claim is Claim.NONE else claim for claim in stated]
+
+
+def _stated_claim(setting: Setting) -> Claim:
+    # An article's headline often stands in a header element of its own.
+    if (setting.furniture or setting.form) and not (setting.article and setting.headline):
+        return Claim.IN_FURNITURE
+    return Claim.IN_ARTICLE if setting.article else Claim.NONE

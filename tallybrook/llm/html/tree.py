@@ -1,15 +1,17 @@
 """A decision tree that tells content blocks from boilerplate."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.llm.html.features import FEATURES
+from tallybrook.functions.vectors import feature_vector
+from tallybrook.llm.html.features import FEATURES, Claim
+from tallybrook.session import run_concurrently
 from tallybrook.storage.workspace import cached
 
 type Tree = Split | bool
@@ -25,25 +27,29 @@ class Split:
     high: Tree
 
 
-def train_tree(labelled: DataFrame, max_depth: int = 8, max_rows: int = 100_000) -> Tree:
+def train_tree(labelled: DataFrame, max_depth: int = 7, max_rows: int = 100_000) -> Tree:
     """Fit a tree to the rows that have all :data:`FEATURES` and ``is_content``.
 
     A table of more than ``max_rows`` is sampled down to that many. The tree is returned as plain
     values, so that the task that has parsed a page can classify its blocks without a shuffle.
+
+    The first split is always whether a block lies in a marked article. A greedy learner would put
+    the neighbours first, and then drop an article's short last paragraph as if it were a footer.
     """
-    features = array_to_vector(F.array(*(F.col(name).cast("double") for name in FEATURES)))
     sample = (
         labelled.dropna(subset=[*FEATURES, "is_content"])
-        .select(features.alias("features"), F.col("is_content").cast("double").alias("label"))
+        .select(*(F.col(name).cast("double") for name in (*FEATURES, "is_content")))
         .orderBy(F.rand(0))
         .limit(max_rows)
     )
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, minInstancesPerNode=15, seed=0)
+    threshold = Claim.IN_ARTICLE - 0.5
     with cached(sample):
-        if sample.isEmpty():
-            raise ValueError("there are no labelled blocks to learn from")
-        model = learner.fit(sample)
-    return _as_tree(model._call_java("rootNode"))
+        sides = [sample.where(F.col("claim") <= threshold), sample.where(F.col("claim") > threshold)]
+        fits = [partial(_grow, side, max_depth) for side in sides if not side.isEmpty()]
+        branches = run_concurrently(labelled.sparkSession, fits)
+    if not branches:
+        raise ValueError("there are no labelled blocks to learn from")
+    return Split("claim", threshold, *branches) if len(branches) == 2 else branches[0]
 
 
 def classify(tree: Tree, features: np.ndarray) -> np.ndarray:
@@ -57,6 +63,14 @@ def classify(tree: Tree, features: np.ndarray) -> np.ndarray:
     return is_content
 
 
+def _grow(blocks: DataFrame, max_depth: int) -> Tree:
+    learner = DecisionTreeClassifier(
+        labelCol="is_content", maxDepth=max_depth, maxBins=64, minInstancesPerNode=15, seed=0
+    )
+    model = learner.fit(blocks.withColumn("features", feature_vector(*map(F.col, FEATURES))))
+    return _as_tree(model._call_java("rootNode"))
+
+
 def _as_tree(node: JavaObject) -> Tree:
     if node.numDescendants() == 0:
         return node.prediction() == 1
