@@ -11,7 +11,6 @@ from tallybrook.functions.text import column
 from tallybrook.operators.cleaning import derive_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "<end>"
 
 
 def encode_messages(rows: DataFrame) -> DataFrame:
@@ -29,17 +28,19 @@ def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     as is a field that is absent or JSON null. Each value is parsed once.
     """
     # Spark stops reading after the first JSON value, so it would accept trailing rubbish. Inside
-    # an array, a marker put after the text comes second only if the text was one whole value.
+    # an array, a mark put after the text comes second only if the text was one whole value. The
+    # mark is the value's own digest, which the value cannot spell out to forge an end.
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    enclosed = F.concat(F.lit("["), text, F.lit(f",{json.dumps({fields[0]: _END_MARK})}]"))
+    opening = F.lit(f',{{{json.dumps(fields[0])}:"')
+    enclosed = F.concat(F.lit("["), text, opening, "_mark", F.lit('"}]'))
     schema = ArrayType(StructType([StructField(name, StringType()) for name in fields]))
     parsed = derive_once(
-        messages.withColumn("_objects", enclosed),
+        messages.withColumn("_mark", F.md5("value")).withColumn("_objects", enclosed),
         {"_objects": F.from_json("_objects", schema, _STRICT_JSON)},
     )
 
-    message, marker = F.get("_objects", 0), F.get("_objects", 1)
-    whole = F.when(marker[fields[0]] == _END_MARK, message)
+    message, mark = F.get("_objects", 0), F.get("_objects", 1)[fields[0]]
+    whole = F.when((F.size("_objects") == 2) & (mark == F.col("_mark")), message)
     return parsed.withColumn("_message", whole).select(
         *messages.columns, F.col("_message").isNotNull().alias("readable"), "_message.*"
     )

@@ -23,6 +23,7 @@ UNREADABLE = [
     *(b'{"a": "x"', b'{"a": "x", "b": ', b'{"a": "x",}', b"{'a': 'x'}", b'{a: "x"}'),
     *(b'{"a": "x"} trailing', b'{"a": "x"}{"a": "y"}', b'{"a": "x"},{"a": "y"}', b'{"a": "x"}]'),
     *(b'{"a": "\xff"}', b'{"a": "\\q"}', b'{"a": "raw\ttab"}', b'{"a": NaN}', b'{"a": 012}'),
+    *(b'{"a": "x"},{"a": "<end>"}] junk', b'{"a": "x"},{"a": null}]', b'{"a": "x"},{"a": "'),
 ]
 
 
