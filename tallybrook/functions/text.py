@@ -1,5 +1,7 @@
 """Expressions over text and column names."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,15 @@ def shorten(text: Column, width: int) -> Column:
     return F.when(F.length(text) > width, cut).otherwise(text)
 
 
-def csv_cell_count(line: Column, separator: str = ",") -> Column:
-    """The number of cells in a CSV ``line``; a separator inside quotes separates nothing."""
-    unquoted = F.regexp_replace(line, rf"(\A|\Q{separator}\E){_QUOTED_CELL}", "$1")
-    bare = F.when(line.contains('"'), unquoted).otherwise(line)
-    return F.size(F.split(bare, rf"\Q{separator}\E"))
+def csv_cells(line: Column, separator: str = ",") -> Column:
+    """All cells of a CSV ``line``, as written; a separator inside quotes separates nothing."""
+    gap = re.escape(separator)
+    cell = F.lit(rf"(?s){gap}((?:{_QUOTED_CELL})?+.*?)(?={gap}|\z)")
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), cell)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, gap))
+
+
+def csv_value(cell: Column) -> Column:
+    """The text that one of :func:`csv_cells` stands for; null if that is empty."""
+    inner = F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '"', '""'), None).when(cell.startswith('"'), inner).otherwise(cell)

@@ -3,29 +3,42 @@
 Every file starts with its own header. Blank lines are skipped and each other line is a record,
 with RFC 4180 quoting. Cells bind by position and are not trimmed; empty or missing ones are null
 and extra ones are ignored. A record never spans lines, so Spark can split large files.
+
+Spark's reader is used only to skip headers and blank lines. Expressions divide the lines, because
+the reader fails a whole job on one line with more cells than it has room for.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.literals import literal_table
-from tallybrook.functions.text import csv_cell_count
+from tallybrook.functions.text import csv_cells, csv_value
 from tallybrook.functions.times import utc_time
 from tallybrook.operators.cleaning import derive_once, normalize_name, parse_columns
 from tallybrook.operators.profiling import profile_text
 from tallybrook.sources import schemas
 from tallybrook.sources.tables import watch_options
+from tallybrook.storage.workspace import temporary_table
 
 _PROFILE_COLUMNS = "position int, column_name string, data_type string, null_count bigint"
 
-# A line with more cells than this stops Spark's reader, so leave room for runaway separators.
-_MAX_CELLS = 1 << 17
+# No line holds a line end, so with those as separator and quote a line is one plain cell.
+_WHOLE_LINES = {"schema": "line string", "sep": "\n", "quote": "\r"}
+
+
+@dataclass(frozen=True)
+class ParsedCsv:
+    """A folder's ``records`` as text and their ``profile``, both from one reading of the files."""
+
+    records: DataFrame
+    profile: DataFrame
 
 
 @dataclass(frozen=True)
@@ -39,8 +52,8 @@ class CsvFolder:
 
     def read_text(self, names: Iterable[str] | None = None) -> DataFrame:
         """All records with every cell as text, under ``names`` or else those of the header."""
-        columns = dict.fromkeys(self.column_names() if names is None else names, "string")
-        return self._read(columns, self._cell_options())
+        names = self.column_names() if names is None else names
+        return self._with_cells(self._lines()).select(*_values(names))
 
     def read(self, columns: schemas.Columns) -> DataFrame:
         """All records under the declared ``columns``; a cell that does not fit becomes null."""
@@ -53,35 +66,31 @@ class CsvFolder:
 
     def stream(self, columns: schemas.Columns) -> DataFrame:
         """Like :meth:`read` for files as they arrive, with each file's time as ``landed_at``."""
-        cells = (
-            self.spark.readStream.schema(schemas.ddl(schemas.as_text(columns)))
-            .options(**self._cell_options(), **watch_options(self.files_per_batch))
-            .csv(self.path, header=True)
-        )
+        reader = self.spark.readStream.options(**watch_options(self.files_per_batch))
         landed_at = utc_time(F.col("_metadata.file_modification_time"))
-        return parse_columns(cells.withColumn("landed_at", landed_at), columns)
+        lines = reader.csv(self.path, header=True, **_WHOLE_LINES).withColumn("landed_at", landed_at)
+        return parse_columns(self._with_cells(lines).select(*_values(columns), "landed_at"), columns)
 
     def read_with_lines(self, names: Iterable[str]) -> DataFrame:
         """Like :meth:`read_text`, with each record's ``file``, raw ``line`` and ``cell_count``."""
-        # No line holds a line end, so with those as separator and quote a line is one plain cell.
-        lines = self._read({"line": "string"}, {"sep": "\n", "quote": "\r"}).select(
-            F.col("_metadata.file_path").alias("file"), "line"
-        )
-        columns = schemas.ddl(dict.fromkeys(names, "string"))
-        parts = {
-            "cell_count": csv_cell_count(F.col("line"), self.separator),
-            "cells": F.from_csv("line", columns, self._cell_options()),
-        }
-        return derive_once(lines, parts).select("file", "line", "cell_count", "cells.*")
+        lines = self._lines().withColumn("file", F.col("_metadata.file_path"))
+        count = F.size("cells").alias("cell_count")
+        return self._with_cells(lines).select("file", "line", count, *_values(names))
+
+    @contextmanager
+    def parsed_once(self, names: Sequence[str]) -> Iterator[ParsedCsv]:
+        """:meth:`read_text` and :meth:`profile` over a Parquet copy that lasts for the block."""
+        header = self.header()
+        with temporary_table(self._numbered_cells(max(len(header), len(names)))) as cells:
+            records = cells.select(cells.columns[: len(names)]).toDF(*names)
+            yield ParsedCsv(records, _profile(cells, header))
 
     def header(self) -> list[str | None]:
         """The header cells of the first file by path that has any; an empty cell is None."""
-        files = self._read({"line": "string"}, {}).inputFiles()
-        for file in sorted(files):
-            reader = self.spark.read.options(**self._cell_options())
-            first_line = reader.csv(_literal_path(file)).first()
-            if first_line is not None:
-                return list(first_line)
+        for file in sorted(self._lines().inputFiles()):
+            lines = self.spark.read.csv(literal_path(file), **_WHOLE_LINES)
+            if found := self._with_cells(lines).select(F.transform("cells", csv_value)).first():
+                return found[0]
         return []
 
     def column_names(self) -> list[str]:
@@ -100,19 +109,30 @@ class CsvFolder:
 
         Spaces in names become underscores. Types are inferred from all records, not a sample.
         """
-        names = [cell and normalize_name(cell) for cell in self.header()]
-        if not names:
-            return literal_table(self.spark, [], _PROFILE_COLUMNS)
-        return profile_text(self.read_text(f"cell_{index}" for index in range(len(names))), names)
+        header = self.header()
+        return _profile(self._numbered_cells(len(header)), header)
+
+    def _lines(self) -> DataFrame:
+        return self.spark.read.csv(self.path, header=True, recursiveFileLookup=True, **_WHOLE_LINES)
+
+    def _with_cells(self, lines: DataFrame) -> DataFrame:
+        return derive_once(lines, {"cells": csv_cells(F.col("line"), self.separator)})
+
+    def _numbered_cells(self, count: int) -> DataFrame:
+        return self.read_text(f"cell_{index}" for index in range(count))
+
+
+def _values(names: Iterable[str]) -> list[Column]:
+    return [csv_value(F.get("cells", index)).alias(name) for index, name in enumerate(names)]
 
-    def _read(self, columns: schemas.Columns, options: dict[str, str]) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(columns)).options(**options)
-        return reader.csv(self.path, header=True, recursiveFileLookup=True)
 
-    def _cell_options(self) -> dict[str, str]:
-        return {"sep": self.separator, "escape": '"', "maxColumns": str(_MAX_CELLS)}
+def _profile(cells: DataFrame, header: Sequence[str | None]) -> DataFrame:
+    if not header:
+        return literal_table(cells.sparkSession, [], _PROFILE_COLUMNS)
+    names = [cell and normalize_name(cell) for cell in header]
+    return profile_text(cells.select(cells.columns[: len(names)]), names)
 
 
-def _literal_path(uri: str) -> str:
+def literal_path(uri: str) -> str:
     """The path under which Spark reads exactly the listed file, whatever characters it has."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
