@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -19,33 +18,19 @@ _ROWS_PER_PARTITION = 2_000_000
 _ROWS_WORTH_A_TASK = 10_000
 _TASKS_PER_CORE = 3
 
-# From fewer rows a tree may draw none at all, and would then predict 0 for everything.
-_ROWS_TO_DRAW_FROM = 30
 
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """``row_count`` cached rows of ``label`` and ``features``; see :func:`training_set`."""
-
-    rows: DataFrame
-    row_count: int
-
-    def fit_forest(
-        self, categories: int, seed: int, max_depth: int = MAX_DEPTH
-    ) -> RandomForestRegressionModel:
-        """Fit a forest with enough bins for a feature of so many ``categories``."""
-        regressor = RandomForestRegressor(
-            numTrees=TREES,
-            maxDepth=max_depth,
-            maxBins=max(BINS, categories),
-            bootstrap=self.row_count >= _ROWS_TO_DRAW_FROM,
-            seed=seed,
-        )
-        return regressor.fit(self.rows)
+def fit_forest(
+    rows: DataFrame, categories: int, seed: int, max_depth: int = MAX_DEPTH
+) -> RandomForestRegressionModel:
+    """Fit a forest to a :func:`training_set`, with bins for a feature of so many ``categories``."""
+    regressor = RandomForestRegressor(
+        numTrees=TREES, maxDepth=max_depth, maxBins=max(BINS, categories), seed=seed
+    )
+    return regressor.fit(rows)
 
 
 @contextmanager
-def training_set(prepared: DataFrame, row_count: int) -> Iterator[TrainingSet]:
+def training_set(prepared: DataFrame, row_count: int) -> Iterator[DataFrame]:
     """Hold the ``row_count`` rows of ``prepared`` in a layout that depends on them alone.
 
     A forest draws each tree's sample by partition and row order, so its seed fixes the result
@@ -55,7 +40,7 @@ def training_set(prepared: DataFrame, row_count: int) -> Iterator[TrainingSet]:
         "row_id", "label", vector_to_array("features")
     )
     with cached(laid_out.select("label", "features")) as rows:
-        yield TrainingSet(rows, row_count)
+        yield rows
 
 
 def forests_at_once(spark: SparkSession, row_count: int) -> int:

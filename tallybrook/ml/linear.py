@@ -98,7 +98,8 @@ def fit_linear(
 def running_line(rows: DataFrame, feature: str, label: str) -> DataFrame:
     """One row with ``row_count``, ``slope``, ``intercept`` and ``rmse``; ``rows`` may be a stream.
 
-    The last three are null with fewer than two distinct features.
+    The last three are null with fewer than two distinct features. A stream has no second pass for
+    residuals, so ``rmse`` is exact only to about 1e-7 of the label's standard deviation.
     """
     slope = F.when(F.min(feature) < F.max(feature), F.regr_slope(label, feature))
     unexplained = F.var_pop(label) - slope * F.covar_pop(feature, label)

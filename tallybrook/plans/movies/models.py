@@ -3,6 +3,7 @@
 It learns from *examples*: rows with ``row_id``, ``label``, a genre and the numeric features.
 """
 
+import json
 import math
 import posixpath
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.literals import literal_table
-from tallybrook.ml.forest import MAX_DEPTH, forests_at_once, training_set
+from tallybrook.ml.forest import MAX_DEPTH, fit_forest, forests_at_once, training_set
 from tallybrook.ml.metrics import rmse
 from tallybrook.operators.splitting import with_content_id, with_fold
 from tallybrook.plans.movies.features import (
@@ -27,23 +28,36 @@ from tallybrook.plans.movies.features import (
     with_numeric_features,
 )
 from tallybrook.session import run_concurrently
+from tallybrook.storage.files import SharedPath
 from tallybrook.storage.versions import VersionedFolder
 from tallybrook.storage.workspace import temporary_table
 
 SEED = 11
 SPLIT_WEIGHTS = (0.8, 0.2)
 
+_LABEL_RANGE = "label_range.json"
+
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A fitted preparation and the forest that was trained on its output."""
+    """A fitted preparation, the forest trained on its output and the range of its labels."""
 
     preparation: Preparation
     forest: RandomForestRegressionModel
+    label_range: tuple[float, float]
 
     def predict(self, movies: DataFrame) -> DataFrame:
         """Add ``features`` and ``prediction`` to the movies with a genre; they may be a stream."""
-        return self.forest.transform(self.preparation.transform(movies))
+        return self.predict_prepared(self.preparation.transform(movies))
+
+    def predict_prepared(self, prepared: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows with ``features``, within the range of the training labels.
+
+        A forest leaves that range only if one of its trees happened to draw no row at all.
+        """
+        least, greatest = map(F.lit, self.label_range)
+        bounded = F.greatest(least, F.least(greatest, "prediction"))
+        return self.forest.transform(prepared).withColumn("prediction", bounded)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the squared error that the trees' splits remove."""
@@ -72,6 +86,8 @@ class RatingModel:
                 partial(self.forest.save, posixpath.join(folder, "forest")),
             ]
             run_concurrently(spark, saves)
+            labels = json.dumps(self.label_range).encode()
+            (SharedPath(spark, folder) / _LABEL_RANGE).create_file(labels)
 
         VersionedFolder(spark, path).commit(write)
 
@@ -83,7 +99,8 @@ class RatingModel:
             partial(Preparation.load, spark, posixpath.join(folder, "preparation")),
             partial(RandomForestRegressionModel.load, posixpath.join(folder, "forest")),
         ]
-        return cls(*run_concurrently(spark, loads))
+        labels = json.loads((SharedPath(spark, folder) / _LABEL_RANGE).read_bytes())
+        return cls(*run_concurrently(spark, loads), tuple(labels))
 
 
 def examples(movies: DataFrame) -> DataFrame:
@@ -102,11 +119,14 @@ def fit_rating_model(train: DataFrame, seed: int = SEED) -> RatingModel:
 def fit_at_depths(train: DataFrame, depths: Sequence[int], seed: int = SEED) -> list[RatingModel]:
     """One model for each of ``depths``. They share a preparation and one cached training set."""
     spark = train.sparkSession
-    preparation, row_count = run_concurrently(spark, [partial(Preparation.fit, train), train.count])
+    labels = train.agg(F.count("*"), F.min("label"), F.max("label"))
+    preparation, (row_count, least, greatest) = run_concurrently(
+        spark, [partial(Preparation.fit, train), labels.first]
+    )
     with training_set(preparation.transform(train), row_count) as held:
-        fits = [partial(held.fit_forest, preparation.genres.size, seed, depth) for depth in depths]
+        fits = [partial(fit_forest, held, preparation.genres.size, seed, depth) for depth in depths]
         forests = run_concurrently(spark, fits, forests_at_once(spark, row_count))
-    return [RatingModel(preparation, forest) for forest in forests]
+    return [RatingModel(preparation, forest, (least, greatest)) for forest in forests]
 
 
 def feature_importance(movies: DataFrame, seed: int = SEED) -> DataFrame:
@@ -154,7 +174,7 @@ def _try_fold(dealt: DataFrame, fold: int, depths: Sequence[int], seed: int) ->
 
     scored = models[0].preparation.transform(test)
     for depth, model in zip(depths, models, strict=True):
-        scored = model.forest.transform(scored).withColumnRenamed("prediction", f"at_{depth}")
+        scored = model.predict_prepared(scored).withColumnRenamed("prediction", f"at_{depth}")
     guesses = [F.lit(train_mean), *(F.col(f"at_{depth}") for depth in depths)]
     test_rows, baseline, *errors = scored.agg(
         F.count("*"), *(rmse(guess, F.col("label")) for guess in guesses)

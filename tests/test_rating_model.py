@@ -64,7 +64,7 @@ def test_every_movie_may_have_a_genre_of_its_own(table_of, count):
     movies = table_of([movie(n, genre=f"G{n}", rating=5 + n % 3) for n in range(count)])
     examples = models.examples(movies)
     model = models.fit_rating_model(examples)
-    assert model.forest.getMaxBins() == max(523, count)
+    assert model.forest.getMaxBins() == max(523, count) and model.forest.getBootstrap()
     assert model.predict(examples).where(F.col("prediction").between(5, 7)).count() == count
 
 
