@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -62,6 +62,21 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the views, functions and settings of ``spark``, but for these ``settings``."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The plan of ``rows`` as a DataFrame of ``spark``, whose settings then govern how it runs."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    plan = rows._jdf.queryExecution().analyzed()
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block only. A stream started there keeps its own copy.

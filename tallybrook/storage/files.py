@@ -36,6 +36,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def entry_count(self) -> int:
+        """The number of this folder's entries; 0 if it does not exist."""
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
+
     def size(self) -> int:
         """The number of bytes in this file, or in all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()

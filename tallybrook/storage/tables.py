@@ -1,20 +1,29 @@
 """Parquet output tables that readers never see half written."""
 
+import json
 import posixpath
+import time
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
+from operator import and_
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybrook.functions.text import column
 from tallybrook.session import run_concurrently
-from tallybrook.storage.files import OwnFolder
+from tallybrook.storage.files import OwnFolder, SharedPath
 from tallybrook.storage.versions import VersionedFolder
 
-# A replaced version stays this many writes longer, for readers that are still scanning it.
-GRACE_VERSIONS = 10
+# A replaced version stays this much longer, for readers that are still scanning it.
+GRACE_SECONDS = 3600
+MAX_LAYERS = 16
+
+_LAYER_NOTE = "_LAYERS"
 
 
 class Table(ABC):
@@ -24,6 +33,8 @@ class Table(ABC):
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
         self._schema: StructType | None = None
+        self._own_folders: dict[str, OwnFolder] = {}
+        self._retired: deque[tuple[float, OwnFolder]] = deque()
 
     def exists(self) -> bool:
         return self._versions.version is not None
@@ -38,8 +49,7 @@ class Table(ABC):
     ) -> None:
         """Store ``rows`` as ``version``, by default the next one."""
         writer = rows.write.mode("append").partitionBy(*partition_by)
-        self._written(self._versions.commit(writer.parquet, version))
-        self._schema = rows.schema
+        self._commit(writer.parquet, rows.schema, version)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -53,21 +63,32 @@ class Table(ABC):
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*folders)
 
-    @abstractmethod
-    def _written(self, folder: OwnFolder) -> None:
-        """Called with each folder that this object has committed."""
+    def _commit(self, write: Callable[[str], None], schema: StructType, version: int | None) -> None:
+        folder = self._versions.commit(write, version)
+        self._own_folders[str(folder)] = folder
+        self._schema = schema
 
+    def _retire(self, folders: Iterable[str]) -> None:
+        """Remove these replaced versions after the grace time, if this object wrote them.
 
-class ResultTable(Table):
-    """A table whose rows are those of its last write.
+        Those of earlier runs are no longer read, and are left for the table's owner to expire.
+        """
+        now = time.monotonic()
+        own = self._own_folders.keys() & folders
+        self._retired.extend((now, self._own_folders.pop(folder)) for folder in own)
+        while self._retired and now - self._retired[0][0] >= GRACE_SECONDS:
+            self._retired.popleft()[1].remove()
 
-    It removes the replaced versions that it wrote itself. Those of earlier runs are no longer
-    read, and are left for the table's owner to expire.
-    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._own_folders: deque[OwnFolder] = deque()
+class ResultTable(Table):
+    """A table whose rows are those of its last write."""
+
+    def write(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        replaced = list(self._own_folders)
+        super().write(rows, version, partition_by)
+        self._retire(replaced)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
@@ -77,10 +98,75 @@ class ResultTable(Table):
     def read(self) -> DataFrame:
         return self.last_write()
 
-    def _written(self, folder: OwnFolder) -> None:
-        self._own_folders.append(folder)
-        if len(self._own_folders) > 1 + GRACE_VERSIONS:
-            self._own_folders.popleft().remove()
+
+class KeyedTable(Table):
+    """A table with the last row written for each value of ``keys``; null is a value.
+
+    A write stores only the rows that it is given, as a layer over the earlier ones, and notes
+    which layers lie beneath. At ``MAX_LAYERS`` the newest layers of like size are merged into the
+    next write, so a row is rewritten only a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+        super().__init__(spark, posixpath.join(path, "layers"))
+        self._keys = list(keys)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table at ``path``, under the keys that it was written with."""
+        table = cls(spark, path)
+        if table.exists():
+            table._keys = table._note(table._versions.newest())["keys"]
+        return table
+
+    def write(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        layers = self._layers() if self.exists() else []
+        merged = self._newest_of_like_size(layers) if len(layers) >= MAX_LAYERS else []
+        beneath = [posixpath.basename(folder) for folder in layers[len(merged) :]]
+        note = json.dumps({"keys": self._keys, "beneath": beneath}).encode()
+        layer = self._latest([rows, *map(self._scan, merged)])
+
+        def fill(folder: str) -> None:
+            layer.write.mode("append").partitionBy(*partition_by).parquet(folder)
+            (SharedPath(self._spark, folder) / _LAYER_NOTE).create_file(note)
+
+        self._commit(fill, rows.schema, version)
+        self._retire(merged)
+
+    def read(self) -> DataFrame:
+        *newer, oldest = map(self._scan, self._layers())
+        if not newer:
+            return oldest
+        changed = self._latest(newer)
+        changed_keys = changed.select(F.struct(*map(column, self._keys)).alias("_changed"))
+        matches = (column(key).eqNullSafe(F.col("_changed")[key]) for key in self._keys)
+        return oldest.join(changed_keys, reduce(and_, matches, F.lit(True)), "anti").union(changed)
+
+    def _note(self, layer: str) -> dict[str, list[str]]:
+        return json.loads((SharedPath(self._spark, layer) / _LAYER_NOTE).read_bytes())
+
+    def _layers(self) -> list[str]:
+        """The folders that make up the table, newest first."""
+        newest = self._versions.newest()
+        beneath = self._note(newest)["beneath"]
+        return [newest, *(posixpath.join(self._versions.path, name) for name in beneath)]
+
+    def _newest_of_like_size(self, layers: list[str]) -> list[str]:
+        sizes = [SharedPath(self._spark, folder).size() for folder in layers]
+        count = 1
+        while count < len(layers) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return layers[:count]
+
+    def _latest(self, newest_first: list[DataFrame]) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        row = F.min_by(F.struct(*map(column, newest_first[0].columns)), "_age").alias("_row")
+        together = reduce(DataFrame.unionByName, aged)
+        return together.groupBy(*map(column, self._keys)).agg(row).select("_row.*")
 
 
 class LogTable(Table):
@@ -94,9 +180,6 @@ class LogTable(Table):
             raise FileNotFoundError(f"nothing has been logged at {self._versions.path}")
         return self._scan(*self._versions.newest_first())
 
-    def _written(self, folder: OwnFolder) -> None:
-        """Every entry of a log is kept."""
-
 
 def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Replace the result table ``output/<name>`` for each entry and return the stored rows."""
@@ -109,8 +192,8 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table that a job has written: a result table, a log or an appended stream."""
-    for table in (ResultTable(spark, path), LogTable(spark, path)):
+    """Read what a job has written: a result, keyed or log table, or an appended stream."""
+    for table in (ResultTable(spark, path), KeyedTable.open(spark, path), LogTable(spark, path)):
         if table.exists():
             return table.read()
     return spark.read.parquet(path)

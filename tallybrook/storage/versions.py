@@ -34,11 +34,11 @@ class VersionedFolder:
         """The number of the last version, or None if there is none."""
         if self._last_written is not None:
             return self._last_written
-        return next((number for number, _ in self._committed()), None)
+        return next((number for number, _ in self.committed()), None)
 
     def newest_first(self) -> Iterator[str]:
         """The folder of each version."""
-        return (folder for _, folder in self._committed())
+        return (folder for _, folder in self.committed())
 
     def newest(self) -> str:
         """The folder of the last version."""
@@ -60,7 +60,8 @@ class VersionedFolder:
         self._last_written = version
         return folder
 
-    def _committed(self) -> Iterator[tuple[int, str]]:
+    def committed(self) -> Iterator[tuple[int, str]]:
+        """The number and folder of each version, newest first, looked up one at a time."""
         root = SharedPath(self._spark, self.path)
         for name in reversed(root.names()):
             match = _VERSION_NAME.fullmatch(name)

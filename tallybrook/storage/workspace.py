@@ -8,18 +8,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.session import runs_locally
-from tallybrook.storage.files import OwnFolder
+from tallybrook.storage.files import OwnFolder, SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_proven_shared: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that the session names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset and use the temporary folder.
+    Only a session on a single machine may leave it unset and use the temporary folder. On a
+    cluster a ``file:`` path is refused, unless it proves to be mounted on the executors too.
     """
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
+        if not runs_locally(spark):
+            _require_shared(spark, named)
         return named
     if not runs_locally(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
@@ -56,6 +61,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    if folder in _proven_shared:
+        return
+    if SharedPath(spark, folder).uri().startswith("file:") and not _tasks_can_share(spark, folder):
+        raise RuntimeError(f"{SHARED_FOLDER_SETTING} names {folder}, which executors do not share")
+    _proven_shared.add(folder)
+
+
+def _tasks_can_share(spark: SparkSession, folder: str) -> bool:
+    """Whether a row that each core of the cluster writes under ``folder`` can be read back."""
+    tasks, probe = spark.sparkContext.defaultParallelism, OwnFolder(spark, folder, "tallybrook")
+    try:
+        return _write_and_read(spark.range(tasks, numPartitions=tasks), str(probe)).count() == tasks
+    finally:
+        probe.remove()
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), "tallybrook")
     folder.remove_at_exit()

@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallybrook.session import run_concurrently, session_settings
-from tallybrook.storage import workspace
-from tallybrook.storage.tables import GRACE_VERSIONS, LogTable, ResultTable, read_output
-from tests.support import assert_rows
+from tallybrook.session import copy_session, run_concurrently, session_settings
+from tallybrook.storage import tables, workspace
+from tallybrook.storage.tables import MAX_LAYERS, KeyedTable, LogTable, ResultTable, read_output
+from tests.support import assert_rows, frame
 
 
 def session_without_shared_folder(master):
@@ -49,12 +49,32 @@ def test_a_write_that_was_cut_off_before_its_marker_is_never_read(spark, tmp_pat
     assert_rows(table.replace(spark.range(7, 8)), [(7,)])
 
 
-def test_a_long_run_keeps_only_its_recent_versions(spark, tmp_path):
+def test_a_replaced_version_stays_for_the_grace_time_however_many_follow(
+    spark, tmp_path, monkeypatch
+):
     table = ResultTable(spark, str(tmp_path))
-    for number in range(GRACE_VERSIONS + 3):
-        table.write(spark.range(number, number + 1, numPartitions=1))
-    assert len(list(tmp_path.iterdir())) == GRACE_VERSIONS + 1
-    assert_rows(table.read(), [(GRACE_VERSIONS + 2,)])
+    slow_reader = table.replace(spark.range(1, numPartitions=1))
+    for number in range(12):
+        table.write(spark.range(number, numPartitions=1))
+    assert_rows(slow_reader, [(0,)])
+
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
+    assert_rows(table.replace(spark.range(5, 6)), [(5,)])
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_upserts_write_only_their_rows_and_small_layers_are_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.write(spark.range(1_000_000).withColumn("value", F.lit(-1)))
+    for number in range(MAX_LAYERS + 1):
+        table.write(frame(spark, [(number, number), (None, number)], "id bigint, value int"))
+        assert table.last_write().count() <= MAX_LAYERS + 1
+
+    stored = read_output(spark, str(tmp_path))
+    changed = [(None, MAX_LAYERS), *((number, number) for number in range(MAX_LAYERS + 1))]
+    assert_rows(stored.where("value >= 0"), changed)
+    assert stored.count() == 1_000_001
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 3
 
 
 def test_a_log_holds_all_its_writes_and_refuses_an_old_version(spark, tmp_path):
@@ -68,7 +88,7 @@ def test_a_log_holds_all_its_writes_and_refuses_an_old_version(spark, tmp_path):
         log.write(spark.range(1), version=4)
 
 
-@pytest.mark.parametrize("kind", [ResultTable, LogTable])
+@pytest.mark.parametrize("kind", [ResultTable, KeyedTable, LogTable])
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path, kind):
     with pytest.raises(FileNotFoundError, match="absent"):
         kind(spark, str(tmp_path / "absent")).read()
@@ -87,6 +107,19 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         workspace.shared_folder(session_without_shared_folder("yarn"))
 
 
+def test_a_cluster_may_use_a_file_path_only_if_its_tasks_share_it(spark, tmp_path, monkeypatch):
+    def lose_one_tasks_file(rows, folder):
+        return rows.where("id > 0")
+
+    monkeypatch.setattr(workspace, "runs_locally", lambda session: False)
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        cluster = copy_session(spark, {"spark.checkpoint.dir": tmp_path.as_uri()})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="do not share"):
+        patch.setattr(workspace, "_write_and_read", lose_one_tasks_file)
+        workspace.shared_folder(cluster)
+    assert workspace.shared_folder(cluster) == tmp_path.as_uri()
+
+
 def test_settings_are_restored_even_after_an_error(spark):
     changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.caseSensitive": "true"}
     with pytest.raises(ZeroDivisionError), session_settings(spark, changes):
