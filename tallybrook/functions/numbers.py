@@ -6,7 +6,7 @@ mode. These expressions give null instead, whatever the session's mode.
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -28,6 +28,15 @@ def decimal_number(text: Column, data_type: str = "double") -> Column:
     return F.when(text.rlike(_PLAIN_DIGITS), as_count).otherwise(checked)
 
 
+def register_number_function(spark: SparkSession) -> None:
+    """Let SQL text call ``decimal_number(text)``, which Spark inlines into the generated code."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION decimal_number(text STRING) RETURNS DOUBLE RETURN "
+        f"CASE WHEN text RLIKE r'{_DECIMAL}' AND abs(try_cast(text AS DOUBLE)) < double('inf') "
+        "THEN try_cast(text AS DOUBLE) END"
+    )
+
+
 def whole_number(text: Column, data_type: str = "int") -> Column:
     """``text`` as an integer if it is only an optional sign and digits that fit, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))

@@ -16,7 +16,7 @@ def register_vector_function(spark: SparkSession) -> None:
     """Let SQL text call ``oneElementVec(x)``, which gives ``[x]`` as an ``array<double>``.
 
     It is a SQL function, so Spark inlines it into the generated code. SQL has no name for Spark
-    ML's vector type; ``array_to_vector`` converts the result for estimators that need one.
+    ML's vector type, so ``run_sql`` converts the columns that are named as its ``vectors``.
     """
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {ONE_ELEMENT_VECTOR}(x DOUBLE) "

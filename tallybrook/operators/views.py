@@ -1,26 +1,46 @@
 """Running a caller's SQL text over named DataFrames."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybrook.functions.numbers import register_number_function
+from tallybrook.functions.text import column
 from tallybrook.functions.vectors import register_vector_function
-from tallybrook.session import session_settings
+from tallybrook.session import copy_session, in_session
+
+_registering = threading.Lock()
 
 
 def run_sql(
-    spark: SparkSession, text: str, views: Mapping[str, DataFrame], strict: bool = False
+    spark: SparkSession,
+    text: str,
+    views: Mapping[str, DataFrame],
+    strict: bool = False,
+    vectors: Sequence[str] = (),
 ) -> DataFrame:
     """Register each of ``views`` under its name and run the Spark SQL ``text`` over them.
 
     The result is a stream if any view it reads is one. The views stay registered, in place of
-    any earlier temporary views of those names. The text may call ``oneElementVec``.
+    any earlier temporary views of those names. The text may call ``oneElementVec``, and the
+    result's columns named in ``vectors`` come as Spark ML vectors, ready for any estimator.
 
-    CSV cells and message fields are text, so the query may sum them as they are: a cell that is
-    no number and a division by zero give null. With ``strict`` they are errors, as in ANSI SQL.
+    CSV cells and message fields are text. ``decimal_number(cell)`` reads one as all reports do,
+    giving null unless it is a finite decimal number. Text that is summed as it is goes through
+    Spark's own cast, which also takes 'NaN', 'Infinity' and '5d'. A failed cast and a division by
+    zero give null; with ``strict`` they are errors, as in ANSI SQL.
     """
-    with session_settings(spark, {"spark.sql.ansi.enabled": str(strict).lower()}):
-        register_vector_function(spark)
+    with _registering:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
-        return spark.sql(text)
+        own = copy_session(spark, {"spark.sql.ansi.enabled": str(strict).lower()})
+    register_vector_function(own)
+    register_number_function(own)
+    result = in_session(own.sql(text), spark)
+    for name in vectors:
+        if result.select(column(name)).schema[0].dataType != VectorUDT():
+            result = result.withColumn(name, array_to_vector(column(name)))
+    return result

@@ -143,6 +143,5 @@ COHORT_RATES = f"""
 SELECT sex, age, count(*) AS messages,
        sum(cases) * 100000 / nullif(sum(people), 0) AS cases_per_100k
 FROM {_MESSAGES}
-WHERE suicides_no SIMILAR TO '[0-9]+' AND population SIMILAR TO '[0-9]+'
 GROUP BY sex, age
 """

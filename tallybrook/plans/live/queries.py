@@ -6,17 +6,17 @@ from tallybrook.operators.views import run_sql
 from tallybrook.plans.live import jobs
 from tallybrook.plans.live.reports import LIVE_REPORTS, REPLAY_SAFE_PERCENTAGE, RUNNING_LINE
 from tallybrook.sources.tables import read_table, stream_table, table_path
-from tallybrook.sources.topics import CapturedFeed, Start, Topic, open_topic
+from tallybrook.sources.topics import FolderTopic, Start, Topic, open_topic
 from tallybrook.storage.workspace import scratch_folder
 from tallybrook.streaming.console import echoed
 from tallybrook.streaming.reports import Appended, LiveReport, Upserted, unchanged
 from tallybrook.streaming.runner import final_result
 
-COHORT_RATES = r"""
+COHORT_RATES = """
     SELECT sex, age, COUNT(*) AS messages,
-           SUM(suicides_no) * 100000 / SUM(population) AS cases_per_100k
+           SUM(decimal_number(suicides_no)) * 100000 / SUM(decimal_number(population))
+               AS cases_per_100k
     FROM messages
-    WHERE suicides_no RLIKE r'\A\d+\z' AND population RLIKE r'\A\d+\z'
     GROUP BY sex, age
 """
 
@@ -27,7 +27,7 @@ _CAPTURED_FEED = "mortality_messages"
 
 
 def _topic(spark: SparkSession, data_dir: str) -> Topic:
-    return CapturedFeed(spark, table_path(data_dir, _CAPTURED_FEED))
+    return FolderTopic(spark, table_path(data_dir, _CAPTURED_FEED))
 
 
 def _run(spark: SparkSession, data_dir: str, report: LiveReport) -> DataFrame:
@@ -151,7 +151,7 @@ def console_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_rates_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per 100,000 people by sex and age band, asked in SQL of the messages' text fields."""
 
-    def ask(rows: DataFrame) -> DataFrame:
-        return run_sql(spark, COHORT_RATES, {"Messages": rows})
+    def ask(rows: DataFrame, text: str = COHORT_RATES) -> DataFrame:
+        return run_sql(spark, text, {"Messages": rows})
 
     return _run(spark, data_dir, Upserted(ask, ["sex", "age"]))

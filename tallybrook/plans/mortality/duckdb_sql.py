@@ -92,3 +92,13 @@ TOTALS_REGRESSION = line_through(
 )
 
 POPULATION_CLUSTERS = two_clusters(f"SELECT population AS x FROM ({COMPLETE_RECORDS})")
+
+CASES_LINE = f"""
+WITH samples AS MATERIALIZED (SELECT population AS x, suicides_no AS y FROM ({COMPLETE_RECORDS})),
+line AS (
+    SELECT count(*) AS row_count, if(min(x) = max(x), 0, regr_slope(y, x)) AS weight,
+           avg(y) - weight * avg(x) AS intercept
+    FROM samples
+)
+SELECT *, (SELECT sqrt(avg((intercept + weight * x - y) ** 2)) FROM samples) AS rmse FROM line
+"""

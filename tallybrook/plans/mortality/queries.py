@@ -1,15 +1,27 @@
 """Reports and models over the stored ``mortality`` table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybrook.ml.metrics import regression_errors
 from tallybrook.operators.aggregates import count_rows
 from tallybrook.operators.ranking import with_position
 from tallybrook.plans.line_and_clusters import cluster_samples, predict_held_out, rank_test_rows
 from tallybrook.plans.mortality import models, reports
+from tallybrook.plans.sql_models import fit_selected
 from tallybrook.sources.tables import read_table
 from tallybrook.storage.workspace import scratch_folder
 
+TRAINING_SET = """
+    SELECT oneElementVec(people) AS features, cases AS label
+    FROM (
+        SELECT *, decimal_number(population) AS people, decimal_number(suicides_no) AS cases
+        FROM mortality
+    )
+    WHERE country IS NOT NULL AND year IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL
+      AND people IS NOT NULL AND cases IS NOT NULL
+"""
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mortality")
@@ -94,3 +106,10 @@ def totals_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two population clusters of the complete records: centres, sizes and silhouette."""
     return cluster_samples(models.samples(_records(spark, data_dir)), scratch_folder(spark))
+
+
+def line_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line of cases on population through the complete records, as SQL text selects them."""
+    line = fit_selected(spark, TRAINING_SET, {"mortality": _records(spark, data_dir)})
+    weight = F.get("weights", 0).alias("weight")
+    return line.to_frame(spark).select("row_count", weight, "intercept", "rmse")
