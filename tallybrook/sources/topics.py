@@ -4,28 +4,34 @@ Both kinds deliver the columns of :data:`tallybrook.sources.schemas.MESSAGES`, s
 know which one it is given.
 """
 
+import json
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.times import utc_time
+from tallybrook.operators.splitting import with_content_id
 from tallybrook.session import task_count
 from tallybrook.sources import schemas
 from tallybrook.sources.tables import watch_options
 from tallybrook.storage.files import OwnFolder, SharedPath
+from tallybrook.storage.versions import VersionedFolder
 
 _KAFKA_SCHEME = "kafka://"
 
 # A Kafka message's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 48
 
-# By default Spark does not cut files into pieces under 4 MiB.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 256 * 1024
+# Spark numbers the rows of a partition in this many bits.
+_ROW_BITS = 33
+
+_RECORD_HEADER = "tallybrook-record"
+_FILE_ID = "xxhash64(_metadata.file_path)"
 
 
 class Start(StrEnum):
@@ -36,7 +42,12 @@ class Start(StrEnum):
 
 
 class Topic(Protocol):
-    """A log of messages that can be published to, read whole or subscribed to."""
+    """A log of messages that can be published to, read whole or subscribed to.
+
+    ``may_resend`` says whether a publisher's retry can store the same message a second time.
+    """
+
+    may_resend: ClassVar[bool]
 
     def create(self) -> None:
         """Let others subscribe before the first message; subscribing to no topic is an error."""
@@ -47,8 +58,14 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Every message stored so far."""
 
-    def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
-        """The stream of messages, for the subscriber that keeps its state in that folder."""
+    def subscribe(
+        self, subscriber_folder: str, start: Start = Start.EARLIEST, drop_resent: bool = False
+    ) -> DataFrame:
+        """The stream of messages, for the subscriber that keeps its state in that folder.
+
+        With ``drop_resent`` a message that :meth:`publish` stored twice comes once. Where that can
+        happen, the stream then has to remember an id for every message.
+        """
 
 
 @dataclass(frozen=True)
@@ -56,8 +73,8 @@ class KafkaTopic:
     """A topic on a Kafka broker; it needs Spark's Kafka connector on the class path.
 
     ``options`` are passed on to the connector, for example ``kafka.security.protocol`` or
-    ``maxOffsetsPerTrigger``. Spark publishes to Kafka at least once: a retried task sends its
-    messages again.
+    ``maxOffsetsPerTrigger``. Spark publishes to Kafka at least once: a retried task or batch sends
+    its messages again. So each carries a header that names its delivery and its place there.
     """
 
     spark: SparkSession
@@ -66,20 +83,36 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
+    may_resend: ClassVar[bool] = True
+
     def create(self) -> None:
         """Kafka topics are made by the broker or its administrator."""
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         options = self._options({"topic": self.name, "kafka.acks": "all"})
-        messages.select("value").write.save(format=self.connector, mode="append", **options)
+        record = F.concat_ws("/", F.lit(delivery), "row_id").cast("binary")
+        header = F.struct(F.lit(_RECORD_HEADER).alias("key"), record.alias("value"))
+        named = with_content_id(messages.select("value")).withColumn("headers", F.array(header))
+        named.drop("row_id").write.save(format=self.connector, mode="append", **options)
 
     def read(self) -> DataFrame:
         options = self._reader_options(Start.EARLIEST)
         return self._as_messages(self.spark.read.load(format=self.connector, **options))
 
-    def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
-        options = self._reader_options(Start(start))
-        return self._as_messages(self.spark.readStream.load(format=self.connector, **options))
+    def subscribe(
+        self, subscriber_folder: str, start: Start = Start.EARLIEST, drop_resent: bool = False
+    ) -> DataFrame:
+        options = {**self._reader_options(Start(start)), "includeHeaders": str(drop_resent).lower()}
+        records = self.spark.readStream.load(format=self.connector, **options)
+        return self._as_messages(self._first_copies(records) if drop_resent else records)
+
+    @staticmethod
+    def _first_copies(records: DataFrame) -> DataFrame:
+        """Another publisher's message has no such header, and is known by its position instead."""
+        own = F.get(F.filter("headers", lambda each: each["key"] == _RECORD_HEADER), 0)["value"]
+        name = F.coalesce(own.cast("string"), F.concat_ws(":", "partition", "offset"))
+        named = records.withColumns({"name": name, "content": F.hash("value")})
+        return named.dropDuplicates(["name", "content"])
 
     def _reader_options(self, start: Start) -> dict[str, str]:
         # Without minPartitions one task reads each Kafka partition, however busy that one is.
@@ -115,22 +148,31 @@ class FolderTopic:
     A delivery is written under a hidden name and then renamed, so subscribers see all of it or
     none, and repeating it changes nothing. As for Spark's own checkpoints, the file system must
     rename atomically. ``options``, such as ``maxBytesPerTrigger``, go to subscribers' file source.
+
+    A message's shard is the task that wrote it. Offsets rise within a shard, with a gap after each
+    delivery, and are unique unless two publishers deliver at the same moment.
     """
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    may_resend: ClassVar[bool] = False
+
     def create(self) -> None:
         SharedPath(self.spark, self.path).make_folder()
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        target = SharedPath(self.spark, self.path) / delivery
+        folder = SharedPath(self.spark, self.path)
+        target = folder / delivery
         if target.exists():
             return
-        now = utc_time(F.current_timestamp())
-        stamped = messages.select(
-            F.xxhash64(F.lit(delivery), F.monotonically_increasing_id()).alias("message_id"),
+        now, serial = utc_time(F.current_timestamp()), F.col("serial")
+        first_offset = folder.entry_count() << _ROW_BITS
+        stamped = messages.select("value", F.monotonically_increasing_id().alias("serial")).select(
+            F.xxhash64(F.lit(delivery), serial).alias("message_id"),
+            F.shiftright(serial, _ROW_BITS).cast("int").alias("shard"),
+            (serial % (1 << _ROW_BITS) + first_offset).alias("shard_offset"),
             now.alias("sent_at"),
             now.alias("received_at"),
             "value",
@@ -144,52 +186,33 @@ class FolderTopic:
         reader = self.spark.read.schema(schemas.ddl(schemas.MESSAGES))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
+    def subscribe(
+        self, subscriber_folder: str, start: Start = Start.EARLIEST, drop_resent: bool = False
+    ) -> DataFrame:
         messages = (
             self.spark.readStream.schema(schemas.ddl(schemas.MESSAGES))
             .options(**{**watch_options(), **self.options})
             .parquet(self.path)
         )
-        if skipped_until := self._skipped_until(subscriber_folder, Start(start)):
-            written = F.col("_metadata.file_modification_time")
-            return messages.where(written > F.timestamp_micros(F.lit(skipped_until)))
-        return messages
+        skipped = ", ".join(map(str, self._skipped_files(subscriber_folder, Start(start))))
+        # A test of the path alone is made while listing, so skipped files are never opened.
+        return messages.where(f"{_FILE_ID} NOT IN ({skipped})") if skipped else messages
 
-    def _skipped_until(self, subscriber_folder: str, start: Start) -> int:
-        """The time in microseconds up to which this subscriber skips files; 0 if it skips none.
+    def _skipped_files(self, subscriber_folder: str, start: Start) -> list[int]:
+        """The files that were there when this subscriber first started, if that was at the latest."""
+        notes = VersionedFolder(self.spark, posixpath.join(subscriber_folder, "_subscription"))
 
-        Its first start decides, and leaves the answer as the name of an empty file.
-        """
-        note = SharedPath(self.spark, subscriber_folder) / "_subscription"
-        if not note.names():
-            time = self._newest_file_time() if start is Start.LATEST else 0
-            (note / str(time)).create_file()
-        return int(note.names()[-1])
-
-    def _newest_file_time(self) -> int:
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return files.agg(F.unix_micros(F.max("modificationTime"))).first()[0] or 0
+        def note_in(folder: str) -> SharedPath:
+            return SharedPath(self.spark, posixpath.join(folder, "skipped.json"))
 
+        if notes.version is None:
+            present = json.dumps(self._present_files() if start is Start.LATEST else [])
+            notes.commit(lambda folder: note_in(folder).create_file(present.encode()))
+        return json.loads(note_in(notes.newest()).read_bytes())
 
-@dataclass(frozen=True)
-class CapturedFeed(FolderTopic):
-    """The stored log of a topic. It no longer grows, so its size is known before it is read."""
-
-    def read(self) -> DataFrame:
-        return self._spread_if_small(super().read())
-
-    def subscribe(self, subscriber_folder: str, start: Start = Start.EARLIEST) -> DataFrame:
-        return self._spread_if_small(super().subscribe(subscriber_folder, start))
-
-    def _spread_if_small(self, messages: DataFrame) -> DataFrame:
-        """Deal out a log that is too small to give every core a file split of its own.
-
-        Messages compress so well that even a small file holds seconds of decoding. A log of more
-        than a few megabytes per core is never shuffled.
-        """
-        size = SharedPath(self.spark, self.path).size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-        return messages.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT else messages
+    def _present_files(self) -> list[int]:
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return [row[0] for row in files.selectExpr(_FILE_ID).collect()]
 
 
 def open_topic(

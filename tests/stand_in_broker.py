@@ -1,10 +1,11 @@
 """A Spark data source with the options and columns of the Kafka connector, for tests.
 
-It serves three made-up messages, and notes the options and rows that it is given as JSON files
-in the folder that the option ``notes`` names.
+It notes the options and rows that it is given as JSON files in the folder that the option
+``notes`` names. It serves those rows, or three made-up messages if it has been given none.
 """
 
 import json
+import time
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -19,9 +20,9 @@ from pyspark.sql.datasource import (
 
 SENT = datetime(2024, 3, 4, 23, 30, tzinfo=UTC)
 RECORDS = [
-    (None, b'{"country": "A", "suicides_no": "3", "population": "200"}', 0, 0, SENT),
-    (None, b'{"country": "A", "suicides_no": "1", "population": ""}', 1, 0, SENT),
-    (None, None, 1, 1, SENT),
+    (None, b'{"country": "A", "suicides_no": "3", "population": "200"}', 0, 0, SENT, None),
+    (None, b'{"country": "A", "suicides_no": "1", "population": ""}', 1, 0, SENT, None),
+    (None, None, 1, 1, SENT, None),
 ]
 
 
@@ -31,13 +32,16 @@ class StandInBroker(DataSource):
         return "stand_in_broker"
 
     def schema(self):
-        return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+        return (
+            "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+            "headers array<struct<key: string, value: binary>>"
+        )
 
     def reader(self, schema):
         return self._noted(_Reader())
 
     def simpleStreamReader(self, schema):
-        return self._noted(_Subscription(self.options["startingOffsets"]))
+        return self._noted(_Subscription(self.options["startingOffsets"], self.options["notes"]))
 
     def writer(self, schema, overwrite):
         return self._noted(_Writer(self.options["notes"]))
@@ -53,17 +57,23 @@ class _Reader(DataSourceReader):
 
 
 class _Subscription(SimpleDataSourceStreamReader):
-    def __init__(self, start):
-        self.first = 0 if start == "earliest" else len(RECORDS)
+    def __init__(self, start, notes):
+        files = sorted(Path(notes).glob("sent-*"))
+        sent = [row for file in files for row in json.loads(file.read_text())]
+        self.records = [
+            (None, row["value"].encode(), 0, at, SENT, [(k, v.encode()) for k, v in row["headers"]])
+            for at, row in enumerate(sent)
+        ] or RECORDS
+        self.first = 0 if start == "earliest" else len(self.records)
 
     def initialOffset(self):
         return {"next": self.first}
 
     def read(self, start):
-        return iter(RECORDS[start["next"] :]), {"next": len(RECORDS)}
+        return iter(self.records[start["next"] :]), {"next": len(self.records)}
 
     def readBetweenOffsets(self, start, end):
-        return iter(RECORDS[start["next"] : end["next"]])
+        return iter(self.records[start["next"] : end["next"]])
 
 
 class _Writer(DataSourceWriter):
@@ -71,6 +81,6 @@ class _Writer(DataSourceWriter):
         self.notes = notes
 
     def write(self, iterator):
-        rows = [{name: cell.decode() for name, cell in row.asDict().items()} for row in iterator]
-        Path(self.notes, f"sent-{uuid.uuid4().hex}.json").write_text(json.dumps(rows))
+        rows = json.dumps([row.asDict() for row in iterator], default=lambda cell: cell.decode())
+        Path(self.notes, f"sent-{time.time_ns()}-{uuid.uuid4().hex}.json").write_text(rows)
         return WriterCommitMessage()

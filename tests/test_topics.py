@@ -1,6 +1,7 @@
 """Folder topics, and the Kafka topic against a stand-in for its connector."""
 
 import json
+import os
 
 import pytest
 from pyspark import cloudpickle
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallybrook.plans.live import jobs
 from tallybrook.sources import schemas
-from tallybrook.sources.tables import table_path
-from tallybrook.sources.topics import CapturedFeed, FolderTopic, KafkaTopic, Start, open_topic
+from tallybrook.sources.csv_folders import CsvFolder
+from tallybrook.sources.topics import FolderTopic, KafkaTopic, Start, open_topic
 from tests import stand_in_broker
-from tests.support import assert_rows, data_dir, frame
+from tests.support import add_csv_file, assert_rows, forget_last_batch, frame
 
 
 def values(spark, *texts):
@@ -23,6 +24,10 @@ def noted_options(folder):
     return json.loads((folder / "options.json").read_text())
 
 
+def sent_rows(folder):
+    return [row for path in folder.glob("sent-*") for row in json.loads(path.read_text())]
+
+
 @pytest.fixture(scope="module")
 def connector(spark):
     cloudpickle.register_pickle_by_value(stand_in_broker)
@@ -71,6 +76,8 @@ def test_a_subscriber_from_the_latest_gets_only_what_follows_its_first_start(
         topic.publish(values(spark, '{"country": "before"}'), "first")
     assert_rows(countries(), [])
     topic.publish(values(spark, '{"country": "while stopped"}'), "second")
+    for file in (tmp_path / "topic/second").iterdir():
+        os.utime(file, (1e9, 1e9))
     assert_rows(countries(), [("while stopped",)])
 
 
@@ -82,11 +89,23 @@ def test_a_subscriber_that_resumes_loses_nothing_by_asking_for_the_latest(spark,
     assert_rows(rates.select("country"), [("earliest",), ("latest",)])
 
 
-def test_a_small_captured_feed_is_dealt_out_whole(spark):
-    path = table_path(data_dir("sf0.1"), "mortality_messages")
-    sizes = CapturedFeed(spark, path).read().groupBy(F.spark_partition_id()).count().collect()
-    assert len(sizes) >= min(2, spark.sparkContext.defaultParallelism)
-    assert sum(size for _, size in sizes) == FolderTopic(spark, path).read().count()
+def test_published_messages_have_a_shard_and_rising_offsets(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for delivery in "ab":
+        topic.publish(values(spark, *delivery * 4).coalesce(1).repartition(2), delivery)
+    places = topic.read().select("shard", "shard_offset", "value").dropna().distinct().collect()
+    assert b"".join(value for _, _, value in sorted(places)) == b"aabbaabb"
+
+
+def test_a_batch_that_is_sent_to_kafka_again_counts_once(spark, broker, tmp_path, output):
+    add_csv_file(tmp_path / "inbox", "header", *["A,2009,male,75+ years,1,100"] * 2)
+    files = CsvFolder(spark, str(tmp_path / "inbox"))
+    jobs.csv_to_live_rate(files, broker, output)
+    forget_last_batch(f"{output}/publisher")
+    rates = jobs.csv_to_live_rate(files, broker, output)
+
+    assert len(sent_rows(tmp_path)) == 4
+    assert_rows(rates, [("A", 2.0, 200.0, 1.0)])
 
 
 def test_a_kafka_subscription_feeds_the_live_reports(broker, tmp_path):
@@ -109,6 +128,6 @@ def test_kafka_records_get_the_common_message_columns(broker):
 
 def test_messages_go_to_kafka_without_a_key_and_fully_acknowledged(spark, broker, tmp_path):
     broker.publish(values(spark, "a").withColumn("key", F.lit(b"dropped")), "first")
-    sent = [row for path in tmp_path.glob("sent-*") for row in json.loads(path.read_text())]
-    assert sent == [{"value": "a"}]
+    (sent,) = sent_rows(tmp_path)
+    assert sent.keys() == {"value", "headers"} and sent["value"] == "a"
     assert {"topic": "records", "kafka.acks": "all"}.items() <= noted_options(tmp_path).items()
