@@ -40,10 +40,17 @@ from tallybrook.plans.vehicles import jobs as vehicles
 from tallybrook.plans.vehicles import reports as vehicle_reports
 from tallybrook.sources import schemas
 from tallybrook.sources.csv_folders import CsvFolder
+from tallybrook.sources.tables import follow_parquet
 from tallybrook.sources.topics import open_topic
 from tallybrook.storage.tables import read_output
 from tallybrook.storage.workspace import scratch_folder
-from tallybrook.streaming.console import MAX_ROWS, print_report, print_stream
+from tallybrook.streaming.console import (
+    MAX_ROWS,
+    MAX_ROWS_SIDE_BY_SIDE,
+    print_report,
+    print_reports,
+    print_stream,
+)
 from tallybrook.streaming.runner import await_all
 
 type Command = Callable[[SparkSession, Namespace], None]
@@ -56,7 +63,8 @@ _CATALOGS = {
     "vehicles": vehicle_reports.LIVE_REPORTS,
 }
 _HISTORY = argument("history", help="a stored table of past records")
-_MAX_ROWS = argument("--max-rows", type=int, default=MAX_ROWS, help="most rows to print at a time")
+_LISTINGS = argument("listings", help="a growing Parquet table of movies, such as ingest writes")
+_MAX_ROWS = argument("--max-rows", type=int, help="most rows to print at a time")
 
 
 def command(*taken: Argument) -> Callable[[Command], Command]:
@@ -147,10 +155,10 @@ def backfilled_rate(spark: SparkSession, options: Namespace) -> None:
     live.backfill_then_follow(history, topic, options.output, options.start, options.every).show()
 
 
-@command(TOPIC, OUTPUT)
+@command(TOPIC, OUTPUT, EVERY)
 def rate_history(spark: SparkSession, options: Namespace) -> None:
     """Log the per-country percentage as it stood after each day of a topic's messages."""
-    live.log_daily_percentages(named_topic(spark, options), options.output).show()
+    live.log_daily_percentages(named_topic(spark, options), options.output, options.every).show()
 
 
 @command(SUBSCRIPTION, OUTPUT, arguments.reports_from(live_reports.LIVE_REPORTS))
@@ -200,13 +208,32 @@ def movies_watch(spark: SparkSession, options: Namespace) -> None:
     movies.summarize(tables).show()
 
 
-@command(_HISTORY, OUTPUT)
+@command(_LISTINGS, OUTPUT, EVERY)
 def movies_leaderboards(spark: SparkSession, options: Namespace) -> None:
     """Log the ten best movies as they stood after each day's files."""
-    log = movies.log_daily_leaderboards(read_output(spark, options.history), options.output)
+    arriving = follow_parquet(spark, options.listings)
+    log = movies.log_daily_leaderboards(arriving, options.output, options.every)
     log.orderBy(log["day"].desc(), "position").show(10)
 
 
+@command(_LISTINGS, OUTPUT, EVERY)
+def movies_catalogue(spark: SparkSession, options: Namespace) -> None:
+    """Keep the latest listing of every movie id."""
+    arriving = follow_parquet(spark, options.listings)
+    print(f"{movies.keep_catalogue(arriving, options.output, options.every).count()} movies")
+
+
+@command(
+    WATCHED_FOLDER,
+    OUTPUT,
+    argument("--min-rating", type=float, default=8.0, help="what counts as highly rated"),
+)
+def movies_scorecard(spark: SparkSession, options: Namespace) -> None:
+    """Keep the listings, summed rating and highly rated share of each genre tag and year."""
+    arriving = csv_folder(spark, options).stream(schemas.MOVIES)
+    movies.keep_tag_scorecard(arriving, options.output, options.min_rating, options.every).show()
+
+
 @command(CSV_FOLDER, OUTPUT, arguments.seed(movie_models.SEED))
 def movies_forest(spark: SparkSession, options: Namespace) -> None:
     """Train the rating forest on movie CSV files and measure its held-out error."""
@@ -239,7 +266,7 @@ def vehicles_study(spark: SparkSession, options: Namespace) -> None:
 @command(
     DATASET,
     argument("source", help="a topic of mortality messages, or a folder of the others' CSV files"),
-    argument("report", help="the name of one of the dataset's live reports"),
+    argument("reports", nargs="+", help="the names of any of the dataset's live reports"),
     PARAMETERS,
     TOPIC_OPTIONS,
     START,
@@ -247,10 +274,14 @@ def vehicles_study(spark: SparkSession, options: Namespace) -> None:
     _MAX_ROWS,
 )
 def console(spark: SparkSession, options: Namespace) -> None:
-    """Print a live report after each batch."""
-    (report,) = chosen_reports(_CATALOGS[options.dataset], [options.report], options.set).values()
+    """Print one or several live reports after each batch."""
+    reports = chosen_reports(_CATALOGS[options.dataset], options.reports, options.set)
     source = _stream(spark, options.dataset, options.source, options)
-    await_all([print_report(source, report, options.max_rows, options.every)])
+    if len(reports) > 1:
+        print_reports(source, reports, options.max_rows or MAX_ROWS_SIDE_BY_SIDE, options.every)
+    else:
+        (report,) = reports.values()
+        await_all([print_report(source, report, options.max_rows or MAX_ROWS, options.every)])
 
 
 @command(
@@ -275,14 +306,15 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     A view of KIND 'table' or 'csv' is read at rest, the latter with inferred types. One of KIND
     'mortality' streams a topic, and one of 'movies' or 'vehicles' a folder of CSV files; the
     result is then printed after each batch, in the given output mode. Spaces in column names
-    become underscores.
+    become underscores. decimal_number(text) reads a dirty cell as a number, or gives null.
     """
     views = {name: _view(spark, kind, path, options) for name, kind, path in options.view}
     result = run_sql(spark, options.text, views)
+    max_rows = options.max_rows or MAX_ROWS
     if result.isStreaming:
-        await_all([print_stream(result, options.mode, options.max_rows, options.every)])
+        await_all([print_stream(result, options.mode, max_rows, options.every)])
     else:
-        result.show(options.max_rows)
+        result.show(max_rows)
 
 
 @command(argument("table", help="the folder of a table that a job has written"))

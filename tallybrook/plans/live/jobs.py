@@ -8,6 +8,7 @@ import posixpath
 import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from tallybrook.plans.live.reports import (
     BLENDED_PERCENTAGE,
     LIVE_REPORTS,
     PERCENTAGE_HISTORY,
-    dated_records,
     records,
 )
 from tallybrook.plans.mortality.measures import CASES, FIELDS, POPULATION, with_measures
@@ -33,7 +33,6 @@ from tallybrook.sources.csv_folders import CsvFolder
 from tallybrook.sources.topics import Start, Topic
 from tallybrook.storage.tables import ResultTable
 from tallybrook.streaming.publishing import start_publisher
-from tallybrook.streaming.replay import replay_by_day
 from tallybrook.streaming.reports import Appended, LiveReport
 from tallybrook.streaming.runner import await_all, run_report, run_side_by_side, start_report
 
@@ -106,7 +105,8 @@ def csv_to_live_rate(
 ) -> DataFrame:
     """Publish each new CSV file and keep the per-country percentage in ``output/rates``.
 
-    The percentage covers the whole topic, also what was published before the first run.
+    The percentage covers the whole topic, also what was published before the first run. A record
+    that the files repeat counts every time; a message that is only sent again counts once.
     """
     rates_folder = posixpath.join(output, "rates")
     cells = files.stream(schemas.as_text(schemas.MORTALITY)).select(*FIELDS)
@@ -117,8 +117,9 @@ def csv_to_live_rate(
         started.callback(publisher.stop)
         if every is None:
             await_all([publisher])
-        source = records(topic.subscribe(rates_folder))
-        rates = start_report(source, LIVE_REPORTS["country_percentage"], rates_folder, every)
+        source = records(topic.subscribe(rates_folder, drop_resent=True))
+        report = replace(LIVE_REPORTS["country_percentage"], large_state=topic.may_resend)
+        rates = start_report(source, report, rates_folder, every)
         await_all([publisher, rates.query])
     return rates.rows()
 
@@ -177,6 +178,6 @@ def predict_cases(
     return keep_report(topic, posixpath.join(output, "predictions"), Appended(score), start, every)
 
 
-def log_daily_percentages(topic: Topic, output: str) -> DataFrame:
-    """Replay the topic a day at a time and log what the per-country percentage emits for each."""
-    return replay_by_day(dated_records(topic.read()), PERCENTAGE_HISTORY, output)
+def log_daily_percentages(topic: Topic, output: str, every: str | None = None) -> DataFrame:
+    """Log what the per-country percentage emits after each day's messages."""
+    return run_report(topic.subscribe(output), PERCENTAGE_HISTORY, output, every)

@@ -6,7 +6,7 @@ two groups. No report has a watermark: a message counts however late it comes.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybrook.functions.numbers import decimal_number
@@ -24,14 +24,8 @@ from tallybrook.plans.mortality.measures import (
     with_percentage,
 )
 from tallybrook.plans.mortality.reports import by_cohort, by_sex
-from tallybrook.streaming.reports import (
-    Accumulated,
-    Appended,
-    Replaced,
-    UpdateLog,
-    Upserted,
-    unchanged,
-)
+from tallybrook.streaming.history import DailyHistory
+from tallybrook.streaming.reports import Accumulated, Appended, Replaced, Upserted, unchanged
 
 
 def records(messages: DataFrame) -> DataFrame:
@@ -94,18 +88,16 @@ LIVE_REPORTS = {
 }
 
 
-def dated_percentage(rows: DataFrame) -> DataFrame:
-    """:func:`country_percentage` of :func:`dated_records`, with each country's last ``day``."""
-    sums = (
-        with_measures(rows)
-        .groupBy("country")
-        .agg(
-            F.max("day").alias("day"),
-            F.sum(CASES).alias("sum_cases"),
-            F.sum(POPULATION).alias("sum_pop"),
-        )
-    )
-    return with_percentage(sums.select("day", "country", "sum_cases", "sum_pop"))
+def daily_sums(dated: DataFrame) -> DataFrame:
+    """Each country's cases and population in each day's :func:`dated_records`."""
+    return sum_by(with_measures(dated), ["day", "country"], sum_cases=CASES, sum_pop=POPULATION)
+
+
+def percentage_by_day(sums: DataFrame) -> DataFrame:
+    """For each of the :func:`daily_sums`, that country's percentage up to the end of that day."""
+    so_far = Window.partitionBy("country").orderBy("day")
+    totals = {name: F.sum(name).over(so_far) for name in ("sum_cases", "sum_pop")}
+    return with_percentage(sums.withColumns(totals))
 
 
 def counted_percentage(rows: DataFrame, count_name: str = "row_count") -> DataFrame:
@@ -148,7 +140,13 @@ def cases_line(rows: DataFrame) -> DataFrame:
     return running_line(complete_records(filled), POPULATION, CASES)
 
 
-PERCENTAGE_HISTORY = UpdateLog(dated_percentage)
+PERCENTAGE_HISTORY = DailyHistory(
+    dated_records,
+    subtotals=daily_sums,
+    combine=partial(add_up, keys=["day", "country"]),
+    entries=percentage_by_day,
+    keys=["country"],
+)
 BLENDED_PERCENTAGE = Accumulated(unchanged, subtotals=blended_percentage, combine=merge_percentages)
 REPLAY_SAFE_PERCENTAGE = Accumulated(
     first_sightings,

@@ -98,3 +98,23 @@ FROM movies WHERE genre IS NOT NULL AND isfinite(rating)
 GROUP BY rating
 QUALIFY position <= 20
 """
+
+LATEST_LISTINGS = """
+SELECT id, * EXCLUDE (id, landed_at), count(*) OVER (PARTITION BY id) AS listings
+FROM movies WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, row_id DESC) = 1
+"""
+
+TAG_SCORECARD = """
+SELECT tag, year, count(*) AS row_count, count(rating) AS rated, sum(rating) AS sum_rating,
+       count(*) FILTER (rating >= 8) AS highly_rated, 100 * highly_rated / row_count AS percentage
+FROM (
+    SELECT unnest(if(len(tags) > 0, tags, [NULL])) AS tag, if(isfinite(year), year, NULL) AS year,
+           if(isfinite(rating), rating::DOUBLE, NULL) AS rating
+    FROM (
+        SELECT *, list_distinct([nullif(trim(part, ' '), '') FOR part IN split(genre, ';')]) AS tags
+        FROM movies
+    )
+)
+GROUP BY tag, year
+"""

@@ -6,7 +6,7 @@ A job that follows a stream resumes when it is run again on the same output fold
 
 import posixpath
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.functions import vector_to_array
@@ -26,14 +26,19 @@ from tallybrook.plans.movies.models import (
     examples,
     fit_rating_model,
 )
-from tallybrook.plans.movies.reports import LEADERBOARD_HISTORY, LIVE_REPORTS, dated_ratings, listed
+from tallybrook.plans.movies.reports import (
+    CATALOGUE,
+    LEADERBOARD_HISTORY,
+    LIVE_REPORTS,
+    TAG_SCORECARD,
+    listed,
+)
 from tallybrook.session import run_concurrently
 from tallybrook.sources import schemas
 from tallybrook.sources.csv_folders import CsvFolder
 from tallybrook.storage.tables import ResultTable, write_tables
 from tallybrook.storage.versions import VersionedFolder
 from tallybrook.storage.workspace import materialize, temporary_table
-from tallybrook.streaming.replay import replay_by_day
 from tallybrook.streaming.reports import Appended, LiveReport
 from tallybrook.streaming.runner import run_report, run_side_by_side
 
@@ -81,9 +86,21 @@ def summarize(reports: Mapping[str, DataFrame]) -> DataFrame:
     return summarize_reports(reports, figures).drop("row_count")
 
 
-def log_daily_leaderboards(movies: DataFrame, output: str) -> DataFrame:
-    """Replay stored ``movies`` by the day they landed and log the top ten after each day."""
-    return replay_by_day(dated_ratings(movies), LEADERBOARD_HISTORY, output)
+def log_daily_leaderboards(arriving: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Log the top ten of the ``arriving`` movies as it stood after each day on which some landed."""
+    return run_report(arriving, LEADERBOARD_HISTORY, output, every)
+
+
+def keep_catalogue(arriving: DataFrame, target: str, every: str | None = None) -> DataFrame:
+    """Keep the latest listing of every id in ``target``; one that comes late only counts."""
+    return run_report(arriving, CATALOGUE, target, every)
+
+
+def keep_tag_scorecard(
+    arriving: DataFrame, target: str, min_rating: float = 8.0, every: str | None = None
+) -> DataFrame:
+    """Keep the listings, ratings and highly rated share of each tag and year in ``target``."""
+    return run_report(arriving, TAG_SCORECARD.with_parameters(min_rating=min_rating), target, every)
 
 
 def write_feature_table(movies: DataFrame, target: str) -> DataFrame:
@@ -105,14 +122,27 @@ def try_rating_forest(files: CsvFolder, output: str, seed: int = SEED) -> Forest
     ``output`` gets the tables ``column_types``, ``null_counts``, ``test_predictions``,
     ``frequent_labels``, ``test_error``, ``model_summary`` and ``importances``.
     """
-    spark = files.spark
-    records = features.with_whole_features(features.labelled(files.read_text(schemas.MOVIES)))
-    keyed = with_content_id(records.select("id", "label", *features.FEATURES))
+    with files.parsed_once(list(schemas.MOVIES)) as parsed:
+        steps = [
+            partial(_write_profile, parsed.profile, output),
+            partial(_try_forest, parsed.records, output, seed),
+        ]
+        profile_tables, trial = run_concurrently(files.spark, steps)
+    return replace(trial, tables=profile_tables | trial.tables)
+
+
+def _write_profile(profile: DataFrame, output: str) -> dict[str, DataFrame]:
+    with temporary_table(profile) as stored:
+        types, nulls = stored.drop("null_count"), columns_with_nulls(stored)
+        return write_tables({"column_types": types, "null_counts": nulls}, output)
+
+
+def _try_forest(records: DataFrame, output: str, seed: int) -> ForestTrial:
+    usable = features.with_whole_features(features.labelled(records))
+    keyed = with_content_id(usable.select("id", "label", *features.FEATURES))
     with temporary_table(with_split(keyed, SPLIT_WEIGHTS, seed)) as marked:
         train, _ = train_and_test(marked)
-        model, profile = run_concurrently(
-            spark, [partial(fit_rating_model, train, seed), lambda: materialize(files.profile())]
-        )
+        model = fit_rating_model(train, seed)
         vectors = vector_to_array("features").alias("features")
         scored = materialize(
             model.predict(marked).select("id", "label", "split", "prediction", vectors)
@@ -120,13 +150,11 @@ def try_rating_forest(files: CsvFolder, output: str, seed: int = SEED) -> Forest
 
     _, test = train_and_test(scored)
     findings = {
-        "column_types": profile.drop("null_count"),
-        "null_counts": columns_with_nulls(profile),
         "test_predictions": test.drop("split"),
         "frequent_labels": most_frequent(test, "label", FREQUENT_LABELS),
         "test_error": regression_errors(test),
-        "model_summary": model.summary(spark),
-        "importances": model.importances(spark),
+        "model_summary": model.summary(records.sparkSession),
+        "importances": model.importances(records.sparkSession),
     }
     tables = write_tables(findings, output)
     test_rmse = F.lit(tables["test_error"].first()["rmse"]).cast("double")

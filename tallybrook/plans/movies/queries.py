@@ -1,7 +1,5 @@
 """Reports and models over the stored ``movies`` table; live reports run to their final result."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.ml.forest import BINS
@@ -15,15 +13,17 @@ from tallybrook.storage.workspace import scratch_folder
 from tallybrook.streaming.reports import LiveReport
 from tallybrook.streaming.runner import final_result
 
-logger = logging.getLogger(__name__)
-
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
+def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "movies")
+
+
 def _run(spark: SparkSession, data_dir: str, report: LiveReport) -> DataFrame:
-    return final_result(stream_table(spark, data_dir, "movies"), report)
+    return final_result(_arriving(spark, data_dir), report)
 
 
 def of_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,23 @@ def distinct_names_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten as it stood after each day's files."""
-    return jobs.log_daily_leaderboards(_movies(spark, data_dir), scratch_folder(spark))
+    return jobs.log_daily_leaderboards(_arriving(spark, data_dir), scratch_folder(spark))
+
+
+def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest listing of every movie id, and how often that id was listed."""
+    return jobs.keep_catalogue(_arriving(spark, data_dir), scratch_folder(spark))
+
+
+def tag_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, summed rating and the percentage rated 8 or more, per genre tag and year."""
+    return jobs.keep_tag_scorecard(_arriving(spark, data_dir), scratch_folder(spark))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first twenty movies with long text cut short; the column types are logged."""
+    """The first twenty movies with long text cut short; the column types are printed."""
     shown = profiling.preview(listed(_movies(spark, data_dir)), key="row_id")
-    logger.info("columns of movies:\n%s", shown.describe_columns())
+    print(shown.describe_columns())
     return shown.rows
 
 
@@ -137,5 +147,5 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating from the stored forest for every arriving movie that has a genre."""
-    arriving = stream_table(spark, data_dir, "movies")
+    arriving = _arriving(spark, data_dir)
     return jobs.predict_ratings(_movies(spark, data_dir), arriving, scratch_folder(spark))

@@ -4,22 +4,17 @@ A genre is one text, such as ``'Action; Drama'``, and is compared as a whole. Ca
 with trailing spaces, which are ignored; case, leading spaces and tag order matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybrook.functions.numbers import ratio
+from tallybrook.functions.numbers import finite_double, is_finite, ratio
 from tallybrook.operators.aggregates import count_rows, sum_by
 from tallybrook.operators.filters import where_at_least, where_equal
-from tallybrook.operators.ranking import number_winners, top_k, top_k_distinct
-from tallybrook.streaming.reports import (
-    Appended,
-    BestSoFar,
-    FirstRows,
-    Replaced,
-    Snapshots,
-    Upserted,
-    unchanged,
-)
+from tallybrook.operators.ranking import top_k, top_k_distinct, top_k_distinct_per
+from tallybrook.streaming.history import DailyHistory
+from tallybrook.streaming.reports import Appended, BestSoFar, FirstRows, Replaced, Upserted
+
+LEADERBOARD_SIZE = 10
 
 
 def listed(movies: DataFrame) -> DataFrame:
@@ -107,25 +102,88 @@ def dated_ratings(movies: DataFrame) -> DataFrame:
     return movies.select(F.to_date("landed_at").alias("day"), "name", "rating")
 
 
-def leaderboard(dated: DataFrame, k: int) -> DataFrame:
-    """The numbered top ``k`` of :func:`dated_ratings`, stamped with the last day among them."""
-    last_day = dated.agg(F.unix_date(F.max("day"))).first()[0]
-    order = [F.desc_nulls_last("rating"), F.asc_nulls_last("name")]
-    day = F.date_from_unix_date(F.lit(last_day)).alias("day")
-    return number_winners(highest_rated(dated, k), order).select(day, "*")
+def best_of_each_day(dated: DataFrame) -> DataFrame:
+    """Of :func:`dated_ratings`, the only ones that can ever enter the leaderboard."""
+    return top_k_distinct_per(dated, "day", "rating", [F.asc_nulls_last("name")], LEADERBOARD_SIZE)
+
 
+def leaderboards(best: DataFrame) -> DataFrame:
+    """The numbered leaderboard after each day, from :func:`best_of_each_day`.
 
-def titles_per_genre(movies: DataFrame, relative_error: float = 0.02) -> DataFrame:
+    The running window has one row per day, however many movies there are.
+    """
+    name, rating = F.col("name"), F.col("rating")
+    # Ascending by these fields is NaN first, then by descending rating, with nulls last.
+    entry = F.struct(rating.isNull(), ~F.isnan(rating), -rating, name.isNull(), name, rating)
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy(name, rating))
+    so_far = F.flatten(F.collect_list("entries").over(Window.orderBy("day")))
+    return (
+        best.select("day", F.when(is_new, entry).alias("entry"))
+        .groupBy("day")
+        .agg(F.collect_list("entry").alias("entries"))
+        .select("day", F.slice(F.sort_array(so_far), 1, LEADERBOARD_SIZE).alias("board"))
+        .select("day", F.posexplode("board"))
+        .select("day", (F.col("pos") + 1).alias("position"), "col.name", "col.rating")
+    )
+
+
+def titles_per_genre(movies: DataFrame, precision: int = 12) -> DataFrame:
     """Per genre: its listings, and an estimate of its distinct names.
 
-    The estimate is a HyperLogLog++ sketch, a few kilobytes per genre however many names there
-    are. ``relative_error`` is its standard deviation.
+    The estimate comes from one HyperLogLog sketch of at most 2 ** ``precision`` bytes, far fewer
+    for a rare genre. Its standard deviation is 1.04 / sqrt(2 ** ``precision``).
+    """
+    # The sketch would skip an empty name, but not its hash.
+    names = F.when(F.col("name").isNotNull(), F.xxhash64("name"))
+    sketches = movies.groupBy(F.rtrim("genre").alias("genre")).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg(names, precision).alias("sketch")
+    )
+    # Only a merged sketch gives an estimate that does not depend on the order of arrival.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return sketches.select("genre", "row_count", estimate.alias("distinct_names"))
+
+
+def latest_listings(movies: DataFrame) -> DataFrame:
+    """For each ``id``, the listing that landed last, and the number of its ``listings``.
+
+    Ties go to the greatest of the other columns from left to right, of which ``row_id`` is first.
     """
-    return movies.groupBy(F.rtrim("genre").alias("genre")).agg(
+    names = listed(movies).drop("id").columns
+    latest = F.max(F.struct("landed_at", *names)).alias("latest")
+    known = movies.where(F.col("id").isNotNull())
+    catalogue = known.groupBy("id").agg(latest, F.count("*").alias("listings"))
+    return listed(catalogue.select("id", "latest.*", "listings"))
+
+
+def tag_scorecard(movies: DataFrame, min_rating: float = 8.0) -> DataFrame:
+    """Per tag and year: listings, rated ones, their summed rating and the highly rated share.
+
+    Tags are the trimmed parts of the genre. A listing counts once under each of its tags, or under
+    the null tag if it has none. A year or rating that is not finite counts as unknown.
+    """
+    parts = F.split(F.trim("genre"), " *; *")
+    rating = finite_double(F.col("rating"))
+    tagged = movies.select(
+        F.explode_outer(F.array_distinct(F.array_remove(parts, ""))).alias("tag"),
+        F.when(is_finite(F.col("year")), F.col("year")).alias("year"),
+        rating.alias("rating"),
+    )
+    scores = tagged.groupBy("tag", "year").agg(
         F.count("*").alias("row_count"),
-        F.approx_count_distinct("name", relative_error).alias("distinct_names"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("sum_rating"),
+        F.count_if(F.col("rating") >= F.lit(min_rating).cast("float")).alias("highly_rated"),
     )
+    return scores.withColumn("percentage", ratio(F.col("highly_rated"), F.col("row_count"), 100))
 
 
-LEADERBOARD_HISTORY = Snapshots(unchanged, pick=leaderboard, k=10)
+LEADERBOARD_HISTORY = DailyHistory(
+    dated_ratings,
+    subtotals=best_of_each_day,
+    combine=best_of_each_day,
+    entries=leaderboards,
+    keys=["position"],
+)
 TITLES_PER_GENRE = Upserted(titles_per_genre, ["genre"])
+CATALOGUE = Upserted(latest_listings, ["id"], large_state=True)
+TAG_SCORECARD = Replaced(tag_scorecard)

@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from functools import partial
 from typing import Self
 
@@ -23,6 +23,14 @@ class Report:
         taken = inspect.signature(self.plan).parameters.values()
         return {each.name: each.default for each in taken if each.default is not each.empty}
 
+    @property
+    def identity(self) -> str:
+        """What the report computes: the names of its steps, and its parameters."""
+        steps = (getattr(self, each.name) for each in fields(self) if each.compare)
+        names = [_name_of(step) for step in steps if callable(step)]
+        values = [f"{name}={value!r}" for name, value in sorted(self.parameters.items())]
+        return f"{type(self).__name__}({', '.join([*names, *values])})"
+
     def with_parameters(self, **parameters: object) -> Self:
         """The same report with other values for some of its parameters."""
         return replace(self, plan=partial(self.plan, **parameters))
@@ -30,3 +38,9 @@ class Report:
     def at_rest(self, records: DataFrame) -> DataFrame:
         """The report over ``records``; for a live one, as if they were its only batch."""
         return self.plan(records)
+
+
+def _name_of(step: Callable) -> str:
+    if isinstance(step, partial):
+        return _name_of(step.func)
+    return getattr(step, "__name__", type(step).__name__)

@@ -37,6 +37,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def follow_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table that grows by whole files as a stream, with the columns that it has now."""
+    schema = spark.read.parquet(path, recursiveFileLookup=True).schema
+    return spark.readStream.schema(schema).options(**watch_options()).parquet(path)
+
+
 def watch_options(files_per_batch: int | None = None) -> dict[str, str]:
     """Options for streaming every file under a folder, at most ``files_per_batch`` at a time."""
     options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_FILE_AGE}

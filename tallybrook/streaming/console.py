@@ -1,5 +1,7 @@
 """Watching a stream on the console. A view keeps no state, so each start begins anew."""
 
+import threading
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -7,10 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybrook.storage.tables import Table
 from tallybrook.storage.workspace import cached, scratch_folder
-from tallybrook.streaming.reports import LiveReport, TableReport, Upserted
-from tallybrook.streaming.runner import start_report, start_stream
+from tallybrook.streaming.reports import (
+    Appended,
+    AppendLog,
+    FirstRows,
+    LiveReport,
+    TableReport,
+    Upserted,
+)
+from tallybrook.streaming.runner import run_side_by_side, start_report, start_stream
 
 MAX_ROWS = 1000
+MAX_ROWS_SIDE_BY_SIDE = 20
+
+_console = threading.Lock()
 
 
 def print_stream(
@@ -41,15 +53,40 @@ def print_report(
     return start_report(source, echoed(report, max_rows), folder, every).query
 
 
-def echoed(report: TableReport, max_rows: int = MAX_ROWS) -> TableReport:
+def print_reports(
+    source: DataFrame,
+    reports: Mapping[str, LiveReport],
+    max_rows: int = MAX_ROWS_SIDE_BY_SIDE,
+    every: str | None = None,
+) -> dict[str, DataFrame]:
+    """Run ``reports`` at once over one reading of ``source``, printing each batch under its name.
+
+    Waits for all of them and returns their final rows, uncut. If one fails, the others are
+    stopped and its error is raised.
+    """
+    printing = {name: echoed(report, max_rows, name) for name, report in reports.items()}
+    folder = scratch_folder(source.sparkSession)
+    tables = run_side_by_side(source, printing, folder, "input", every, promptly=True)
+    return {name: tables[name] for name in reports}
+
+
+def echoed(report: Appended | TableReport, max_rows: int = MAX_ROWS, name: str = "") -> TableReport:
     """The same report, printing each batch as well as keeping its table."""
+    if isinstance(report, Appended):
+        report = AppendLog(report.plan)
 
     def show(batch_id: int, batch: DataFrame, table: Table) -> None:
-        _print_batch(batch if isinstance(report, Upserted) else table.read(), batch_id, max_rows)
+        if isinstance(report, FirstRows):
+            rows = table.last_write() if table.has_reached(batch_id + 1) else table.read().limit(0)
+        else:
+            rows = batch if isinstance(report, AppendLog | Upserted) else table.read()
+        _print_batch(rows, batch_id, max_rows, name)
 
     return replace(report, observer=show)
 
 
-def _print_batch(rows: DataFrame, batch_id: int, max_rows: int) -> None:
-    print(f"Batch {batch_id}: {rows.count()} rows")
-    rows.show(max_rows)
+def _print_batch(rows: DataFrame, batch_id: int, max_rows: int, name: str = "") -> None:
+    heading = f"Batch {batch_id}{name and ' of ' + name}: {rows.count()} rows"
+    with _console:
+        print(heading)
+        rows.show(max_rows)

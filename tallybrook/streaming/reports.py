@@ -13,15 +13,15 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallybrook.report import Plan, Report
-from tallybrook.storage.tables import LogTable, ResultTable, Table
+from tallybrook.storage.tables import KeyedTable, LogTable, ResultTable, Table
 from tallybrook.storage.workspace import cached
 
 type OutputReader = Callable[[], DataFrame]
+type Observer = Callable[[int, DataFrame, Table], None]
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -33,10 +33,13 @@ def unchanged(rows: DataFrame) -> DataFrame:
 class LiveReport(Report, ABC):
     """A ``plan`` and the way its output is delivered.
 
-    Set ``large_state`` if the number of groups that the plan keeps grows with the stream.
+    Set ``large_state`` if the number of groups that the plan keeps grows with the stream. The
+    state has as many partitions as the session's shuffles, unless ``state_partitions`` is given.
+    Spark fixes both at the first start.
     """
 
     large_state: bool = field(default=False, kw_only=True)
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     output_mode: ClassVar[str] = "append"
 
@@ -65,13 +68,13 @@ class TableReport(LiveReport):
     ``observer``, if given, is called after each write with the batch's id, its rows and the table.
     """
 
-    observer: Callable[[int, DataFrame, Table], None] | None = field(default=None, kw_only=True)
+    observer: Observer | None = field(default=None, kw_only=True, compare=False)
 
     table_type: ClassVar[type[Table]] = ResultTable
 
     def connect(self, source: DataFrame, folder: str) -> tuple[DataStreamWriter, OutputReader]:
         spark = source.sparkSession
-        table = self.table_type(spark, folder)
+        table = self.open_table(spark, folder)
 
         def read() -> DataFrame:
             if table.exists():
@@ -80,13 +83,16 @@ class TableReport(LiveReport):
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if self.observer else nullcontext():
-                self._store_once(table, batch, batch_id)
+                self.store_once(table, batch, batch_id)
                 if self.observer:
                     self.observer(batch_id, batch, table)
 
         return self.plan(source).writeStream.foreachBatch(on_batch), read
 
-    def _store_once(self, table: Table, batch: DataFrame, batch_id: int) -> None:
+    def open_table(self, spark: SparkSession, folder: str) -> Table:
+        return self.table_type(spark, folder)
+
+    def store_once(self, table: Table, batch: DataFrame, batch_id: int) -> None:
         """Store ``batch`` unless the table has it already. Version 0 is left for a backfill."""
         version = batch_id + 1
         if table.has_reached(version):
@@ -129,28 +135,30 @@ class Upserted(TableReport):
 
     output_mode = "update"
 
+    def open_table(self, spark: SparkSession, folder: str) -> Table:
+        return KeyedTable(spark, folder, self.keys)
+
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame:
-        if not table.exists():
-            return batch
-        # Grouping reads the batch once; an anti join and a union would compute its state twice.
-        both = batch.withColumn("_new", F.lit(True)).unionByName(
-            table.read().withColumn("_new", F.lit(False))
-        )
-        newest = F.max_by(F.struct(*batch.columns), "_new").alias("_row")
-        return both.groupBy(*self.keys).agg(newest).select("_row.*")
+        return batch
 
 
 @dataclass(frozen=True)
-class UpdateLog(TableReport):
-    """The groups that each batch touched are appended to a log, so their history is kept."""
+class AppendLog(TableReport):
+    """Like :class:`Appended`, but each batch is an entry of a log, so it can be observed."""
 
-    output_mode = "update"
     table_type = LogTable
 
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame:
         return batch
 
 
+@dataclass(frozen=True)
+class UpdateLog(AppendLog):
+    """The groups that each batch touched are appended to a log, so their history is kept."""
+
+    output_mode = "update"
+
+
 @dataclass(frozen=True)
 class Selection(TableReport):
     """``pick(rows, k)`` chooses ``k`` of the candidates that ``plan`` lets through.
@@ -185,13 +193,6 @@ class BestSoFar(Selection):
         return self.pick(batch, self.k)
 
 
-@dataclass(frozen=True)
-class Snapshots(BestSoFar):
-    """Like :class:`BestSoFar`, but the winners after every batch are kept in a log."""
-
-    table_type = LogTable
-
-
 @dataclass(frozen=True)
 class FirstRows(Selection):
     """The first ``k`` rows to arrive are appended, and none is ever withdrawn.

@@ -5,7 +5,6 @@ same folder resumes it. Without ``every`` it takes all input that is waiting and
 an interval such as ``"30 seconds"`` it runs until it is stopped.
 """
 
-import math
 import posixpath
 from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
@@ -14,14 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallybrook.session import SHUFFLE_PARTITIONS, session_settings, task_count
+from tallybrook.session import SHUFFLE_PARTITIONS, session_settings
 from tallybrook.storage.files import SharedPath
-from tallybrook.storage.tables import LogTable, ResultTable
+from tallybrook.storage.tables import KeyedTable, LogTable, ResultTable
 from tallybrook.storage.workspace import scratch_folder
 from tallybrook.streaming.reports import Appended, LiveReport, OutputReader, unchanged
 
 _CHECKPOINT = "_checkpoint"
 _POLL_SECONDS = 0.2
+_AT_ONCE = "0.05 seconds"
 
 # State that grows with the stream is kept off the heap and checkpointed as changes only.
 _LARGE_STATE = {
@@ -54,12 +54,21 @@ def start_stream(writer: DataStreamWriter, folder: str, every: str | None) -> St
 def start_report(
     source: DataFrame, report: LiveReport, folder: str, every: str | None = None
 ) -> RunningReport:
-    """Start or resume ``report`` over the stream ``source`` and return at once."""
+    """Start or resume ``report`` over the stream ``source`` and return at once.
+
+    A folder that was started with another report, or with other parameters, is refused.
+    """
     spark = source.sparkSession
     _refuse_output_without_checkpoint(spark, folder)
+    note = SharedPath(spark, posixpath.join(folder, _CHECKPOINT, "report"))
+    earlier = note.read_bytes().decode() if note.exists() else None
+    if earlier and earlier != report.identity:
+        raise RuntimeError(f"{folder} holds {earlier}, not {report.identity}; use a new folder")
     writer, read = report.connect(source, folder)
-    with session_settings(spark, _state_settings(spark, report)):
+    with session_settings(spark, _state_settings(report)):
         query = start_stream(writer.outputMode(report.output_mode), folder, every)
+    if earlier is None:
+        note.create_file(report.identity.encode())
     return RunningReport(query, read)
 
 
@@ -94,12 +103,16 @@ def run_side_by_side(
     output: str,
     shared: str,
     every: str | None = None,
+    promptly: bool = False,
 ) -> dict[str, DataFrame]:
     """Keep each of ``reports`` in ``output/<name>`` at once and return their rows by name.
 
     The source is read and parsed a single time, into the table ``output/<shared>``, whose rows
     are returned too. Every report follows that table under its own checkpoint, so it reads only
     the columns it needs, and a report that is added later catches up from the beginning.
+
+    Without ``every`` the reports take all that was waiting as one batch, which is cheapest. With
+    ``promptly`` they take each of the source's batches as soon as it is stored.
     """
     if shared in reports:
         raise ValueError(f"no report may be called {shared}, like the table that they follow")
@@ -108,36 +121,45 @@ def run_side_by_side(
     running: dict[str, RunningReport] = {}
     with ExitStack() as started:
 
-        def start(name: str, rows: DataFrame, report: LiveReport) -> None:
-            running[name] = start_report(rows, report, posixpath.join(output, name), every)
+        def start(name: str, rows: DataFrame, report: LiveReport, interval: str | None) -> None:
+            running[name] = start_report(rows, report, posixpath.join(output, name), interval)
             started.callback(running[name].query.stop)
 
-        start(shared, source, Appended(unchanged))
-        if every is None:
+        start(shared, source, Appended(unchanged), every)
+        trailing = every is None and promptly
+        if every is None and not promptly:
             await_all([running[shared].query])
         parsed = spark.readStream.schema(source.schema).parquet(shared_folder)
         for name, report in reports.items():
-            start(name, parsed, report)
-        await_all(report.query for report in running.values())
+            start(name, parsed, report, _AT_ONCE if trailing else every)
+        if trailing:
+            _trail(running[shared].query, [running[name].query for name in reports])
+        else:
+            await_all(report.query for report in running.values())
     return {name: report.rows() for name, report in running.items()}
 
 
+def _trail(leader: StreamingQuery, followers: list[StreamingQuery]) -> None:
+    """Wait until ``leader`` has ended and ``followers`` have caught up; raise the error of any."""
+    while not leader.awaitTermination(_POLL_SECONDS):
+        await_all(query for query in followers if not query.isActive)
+    # The first answer may come from a look for new input that began before the leader's last write.
+    for query in followers * 2:
+        query.processAllAvailable()
+
+
 def _refuse_output_without_checkpoint(spark: SparkSession, folder: str) -> None:
     """A new checkpoint numbers batches from 0 again, and old output would take them for repeats."""
     path = SharedPath(spark, folder)
     if (path / _CHECKPOINT).exists():
         return
-    tables = (kind(spark, folder) for kind in (ResultTable, LogTable))
+    tables = (kind(spark, folder) for kind in (ResultTable, KeyedTable, LogTable))
     if (path / "_spark_metadata").exists() or any(table.has_reached(1) for table in tables):
         raise RuntimeError(f"{folder} has output but no checkpoint; use a new folder")
 
 
-def _state_settings(spark: SparkSession, report: LiveReport) -> Mapping[str, str]:
-    """Fit the state store to the report. Spark fixes these at the first start."""
-    if report.large_state:
-        return {**_LARGE_STATE, SHUFFLE_PARTITIONS: str(task_count(spark))}
-    if report.output_mode == "append":
-        return {}
-    # Every state partition writes files in every batch. The scan has already reduced its rows to
-    # one per group, so a few partitions serve even a large cluster.
-    return {SHUFFLE_PARTITIONS: str(max(2, math.isqrt(spark.sparkContext.defaultParallelism)))}
+def _state_settings(report: LiveReport) -> Mapping[str, str]:
+    settings = dict(_LARGE_STATE) if report.large_state else {}
+    if report.state_partitions is not None:
+        settings[SHUFFLE_PARTITIONS] = str(report.state_partitions)
+    return settings

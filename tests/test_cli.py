@@ -31,11 +31,14 @@ RUNS = {
     "expected-cases {tables}/mortality.parquet {feed} {out}": "prediction",
     "movies-watch {csv}/movies {out} --reports first_match --set first_match.k=2": "2.0",
     "movies-leaderboards {tables}/movies.parquet {out}": "2024-03-07",
+    "movies-catalogue {tables}/movies.parquet {out}": " movies",
+    "movies-scorecard {csv}/movies {out} --min-rating 7": "highly_rated",
     "movies-forest {csv}/movies {out}": "model_summary",
     "movies-score {tables}/movies.parquet {csv}/movies {out}": "prediction",
     "vehicles-watch {csv}/vehicles {out} --reports total": "600",
     "vehicles-study {csv}/vehicles {out}": "test_predictions",
     "console mortality {feed} country_total --set 'country_total.country=A, \"B\"'": 'A, "B"',
+    "console vehicles {csv}/vehicles total by_fuel": "Batch 0 of by_fuel",
     "sql 'SELECT max(Cylinders) * 111 FROM cars' --view Cars csv {csv}/vehicles": "888",
     "sql 'SELECT count(*) FROM feed' --view feed mortality {feed} --mode complete": "600",
     "show {tables}/movies.parquet": "rating: float",
@@ -77,6 +80,12 @@ def test_a_changed_parameter_reaches_a_batch_report(spark, run, output):
     assert read_output(spark, f"{output}/by_sex").select("sex").distinct().collect() == [("male",)]
 
 
+def test_an_ingested_table_can_be_followed(run, capsys):
+    run("ingest movies {csv}/movies {out}/listings")
+    run("movies-leaderboards {out}/listings {out}/boards")
+    assert "|      10|" in capsys.readouterr().out
+
+
 def test_a_topic_option_reaches_the_source(run, capsys):
     run("console mortality {feed} total --topic-option maxFilesPerTrigger=1")
     assert re.findall(r"\| +(\d+)\|", capsys.readouterr().out) == ["200", "400", "600"]

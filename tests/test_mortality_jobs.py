@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from tallybrook.plans.live import jobs as live
+from tallybrook.plans.live.queries import cohort_rates_by_sql
 from tallybrook.plans.live.reports import LIVE_REPORTS, REPLAY_SAFE_PERCENTAGE
 from tallybrook.plans.mortality import jobs
 from tallybrook.plans.mortality.measures import FIELDS
@@ -17,6 +18,7 @@ from tests.support import (
     NOON,
     add_csv_file,
     add_parquet_file,
+    add_to_table,
     assert_rows,
     eventually,
     forget_last_batch,
@@ -165,6 +167,34 @@ def test_the_daily_log_has_each_touched_country_once_per_day(topic, send, output
     assert_rows(live.log_daily_percentages(topic, output), expected)
 
 
+def test_messages_for_a_logged_day_correct_that_day_and_the_later_ones(topic, send, output):
+    def on_day(day, country, cases):
+        return message(day, mortality_record(country, cases), NOON + timedelta(days=day - 4))
+
+    send(on_day(3, "A", "2"), on_day(4, "A", "1"))
+    live.log_daily_percentages(topic, output)
+    send(on_day(4, "A", "10"), on_day(4, "B", "7"), on_day(5, "A", "100"))
+    live.log_daily_percentages(topic, output)
+    forget_last_batch(output)
+    send(on_day(3, "B", "1"))
+
+    expected = [
+        *((3, "A", 2.0, 100.0, 2.0), (4, "A", 13.0, 300.0, 4.3), (5, "A", 113.0, 400.0, 28.3)),
+        *((3, "B", 1.0, 100.0, 1.0), (4, "B", 8.0, 200.0, 4.0)),
+    ]
+    for folder in (output, f"{output}-fresh"):
+        log = live.log_daily_percentages(topic, folder)
+        assert_rows(log, [(date(2024, 3, day), *figures) for day, *figures in expected])
+
+
+def test_sql_over_messages_counts_them_all_and_sums_only_decimal_numbers(spark, tmp_path):
+    cells = [" 12 ", "12.0", "-1", "3.15E+04", "NaN", "5d", "Infinity", "1e999", ""]
+    messages = [message(n, mortality_record(cases=cell)) for n, cell in enumerate(cells)]
+    add_to_table(tmp_path, "mortality_messages", [*messages, message(99, None)])
+    expected = [("female", "15-24 years", 9, 31_523 * 100_000 / 900), (None, None, 1, None)]
+    assert_rows(cohort_rates_by_sql(spark, str(tmp_path)), expected)
+
+
 def test_predictions_keep_coming_from_the_first_stored_line(files, topic, send, output):
     history = files.read_text(FIELDS)
     send(message(1, mortality_record(population="2000")))

@@ -30,6 +30,7 @@ SQL = {
     mortality.feature_vectors: mortality_sql.FEATURE_VECTORS,
     mortality.totals_regression: mortality_sql.TOTALS_REGRESSION,
     mortality.clusters: mortality_sql.POPULATION_CLUSTERS,
+    mortality.line_by_sql: mortality_sql.CASES_LINE,
     live.decoded_messages: live_sql.DECODED_MESSAGES,
     live.count: live_sql.MESSAGE_COUNT,
     live.rows_per_country: live_sql.MESSAGES_PER_COUNTRY,
@@ -60,6 +61,8 @@ SQL = {
     movies.rating_year_ratio: movies_sql.RATING_YEAR_RATIO,
     movies.rating_sum: movies_sql.RATING_SUM,
     movies.leaderboard_snapshots: movies_sql.DAILY_LEADERBOARDS,
+    movies.catalogue: movies_sql.LATEST_LISTINGS,
+    movies.tag_scorecard: movies_sql.TAG_SCORECARD,
     movies.preview: movies_sql.PREVIEW,
     movies.null_profile: movies_sql.NULL_PROFILE,
     movies.genre_index: movies_sql.GENRE_INDEX,

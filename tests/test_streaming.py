@@ -3,7 +3,6 @@
 import shutil
 from datetime import date, timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,10 +14,10 @@ from tallybrook.plans.live import reports as live
 from tallybrook.plans.movies import jobs as movie_jobs
 from tallybrook.plans.movies import reports as movies
 from tallybrook.plans.vehicles import reports as vehicles
+from tallybrook.session import session_settings
 from tallybrook.sources.tables import read_table, stream_table
-from tallybrook.storage.tables import read_output
-from tallybrook.streaming import replay
-from tallybrook.streaming.console import print_report, print_stream
+from tallybrook.storage.tables import KeyedTable, read_output
+from tallybrook.streaming.console import print_report, print_reports, print_stream
 from tallybrook.streaming.reports import Appended, Replaced, unchanged
 from tallybrook.streaming.runner import await_all, run_report, run_side_by_side, start_report
 from tests.odd_tables import odd_rows
@@ -166,25 +165,23 @@ def test_one_failing_report_stops_the_others_and_is_raised(spark, tmp_path, outp
     assert spark.streams.active == []
 
 
-def test_a_resumed_replay_loses_and_doubles_no_day(spark, tmp_path, output, monkeypatch):
+def test_a_resumed_history_loses_and_doubles_no_day(spark, tmp_path, output, monkeypatch):
     def land(day, name, rating):
         listing = movie(day, name=name, rating=rating, landed_at=NOON + timedelta(days=day))
         add_to_table(tmp_path, "movies", [listing])
 
     def run():
-        return movie_jobs.log_daily_leaderboards(read_table(spark, str(tmp_path), "movies"), output)
+        arriving = stream_table(spark, str(tmp_path), "movies")
+        return movie_jobs.log_daily_leaderboards(arriving, output)
 
-    def stop_on_the_second_day(*arguments):
-        if len(list(Path(output).glob("_replay/inbox/*"))) == 2:
-            raise KeyboardInterrupt
-        return start_report(*arguments)
+    def stop_before_logging(*arguments, **options):
+        raise OSError("stopped")
 
     land(0, "good", 7.0)
     land(1, "good", 7.0)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(replay, "start_report", stop_on_the_second_day)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "write", stop_before_logging)
         run()
-    forget_last_batch(output)
     land(3, "better", 8.0)
 
     expected = [
@@ -194,8 +191,62 @@ def test_a_resumed_replay_loses_and_doubles_no_day(spark, tmp_path, output, monk
         (date(2024, 3, 7), 2, "good", 7.0),
     ]
     assert_rows(run(), expected)
+    forget_last_batch(output)
     assert_rows(run(), expected)
 
+    land(1, "late", 1.0)
+    late = [(date(2024, 3, 5), 2, "late", 1.0), (date(2024, 3, 7), 3, "late", 1.0)]
+    assert_rows(run(), expected + late)
+    assert KeyedTable.open(spark, output).last_write().count() == 5
+
+
+def test_the_catalogue_keeps_the_latest_listing_whenever_it_is_delivered(spark, tmp_path, output):
+    def listing(row_id, hours, **values):
+        return movie(row_id, **{"id": "a", "landed_at": NOON + timedelta(hours=hours), **values})
+
+    deliveries = [
+        [listing(2, 5), listing(7, 0, id=""), listing(8, 0, id=None)],
+        [listing(3, 5, name=None)],
+        [listing(9, 1), listing(1, 5)],
+    ]
+    for listings in deliveries:
+        add_to_table(tmp_path, "movies", listings)
+        catalogue = movie_jobs.keep_catalogue(stream_table(spark, str(tmp_path), "movies"), output)
+        forget_last_batch(output)
+    expected = [("a", 3, None, 4), ("", 7, "Film 7", 1)]
+    assert_rows(catalogue.select("id", "row_id", "name", "listings"), expected)
+    assert_rows(KeyedTable.open(spark, output).last_write().select("id"), [("a",)])
+
+
+def test_a_listing_counts_once_under_each_of_its_tags(spark, tmp_path):
+    genres = {" A ;B;; A  ": 8.0, "B; a": 7.9, " ; ": float("nan"), None: None}
+    add_to_table(tmp_path, "movies", [movie(0, genre=g, rating=r) for g, r in genres.items()])
+    scores = movies.tag_scorecard(read_table(spark, str(tmp_path), "movies"))
+    expected = [("A", 1, 1, 100.0), ("B", 2, 2, 50.0), ("a", 1, 1, 0.0), (None, 2, 0, 0.0)]
+    assert_rows(scores.select("tag", "row_count", "rated", "percentage"), expected)
+
+
+def test_resuming_with_another_report_or_parameter_is_refused(spark, tmp_path, output):
+    add_to_table(tmp_path, "movies", [movie(1)])
+    source, dramas = stream_table(spark, str(tmp_path), "movies"), movies.LIVE_REPORTS["genre_count"]
+    run_report(source, dramas, output)
+    add_to_table(tmp_path, "movies", [movie(2, genre="Action")])
+
+    for other in (dramas.with_parameters(genre="Action"), Replaced(count_rows)):
+        with pytest.raises(RuntimeError, match="holds Replaced.genre_count, genre='Drama'"):
+            run_report(source, other, output)
+    assert_rows(run_report(source, dramas.with_parameters(genre="Drama"), output), [(1,)])
+
+
+@pytest.mark.parametrize(("asked", "expected"), [(None, 64), (3, 3)])
+def test_state_is_partitioned_as_the_caller_says(spark, tmp_path, output, asked, expected):
+    add_to_table(tmp_path, "movies", [movie(1)])
+    report = Replaced(lambda rows: rows.groupBy("year").count(), state_partitions=asked)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        running = start_report(stream_table(spark, str(tmp_path), "movies"), report, output)
+    await_all([running.query])
+    assert running.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == expected
+
 
 @pytest.mark.parametrize("mode", ["append", "update", "complete"])
 def test_the_console_prints_up_to_the_row_limit_in_each_mode(spark, tmp_path, capsys, mode):
@@ -215,3 +266,30 @@ def test_the_console_prints_a_running_top_k(spark, tmp_path, capsys):
 
     printed = capsys.readouterr().out
     assert "Film 2" in printed and "Film 1" not in printed
+
+
+def test_the_console_prints_several_reports_while_they_run(spark, tmp_path, capsys):
+    reports = {
+        "total": Replaced(count_rows),
+        "two": Appended(lambda rows: rows.select("genre").limit(2)),
+        "first": movies.LIVE_REPORTS["first_match"],
+    }
+    printed = []
+
+    def has_printed(batch, sizes):
+        printed.extend(capsys.readouterr().out.splitlines())
+        return all(f"Batch {batch} of {name}: {n} rows" in printed for name, n in zip(reports, sizes))
+
+    (tmp_path / "movies.parquet").mkdir()
+    source = stream_table(spark, str(tmp_path), "movies")
+    with in_background(spark, partial(print_reports, source, reports, every="0.2 seconds")):
+        for batch, sizes in enumerate([(1, 1, 1), (1, 1, 0), (1, 0, 0)]):
+            add_to_table(tmp_path, "movies", [movie(batch, name=f"The {batch}", genre="Action")])
+            eventually(partial(has_printed, batch, sizes))
+
+    results = print_reports(source, reports)
+    assert results["total"].collect() == [(3,)] and results["two"].count() == 2
+    broken = Appended(lambda rows: rows.where(F.assert_true(rows.row_id < 0, "broken").isNull()))
+    with pytest.raises(StreamingQueryException, match="broken"):
+        print_reports(source, {**reports, "broken": broken})
+    assert spark.streams.active == []
