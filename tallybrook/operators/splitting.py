@@ -47,17 +47,19 @@ def with_content_id(rows: DataFrame, copies_per_block: int = _COPIES_PER_BLOCK)
     """Give records that have no key a ``row_id`` to draw with: a hash of content and copy number.
 
     Hashing the content alone would send all copies of a record to the same set. Here copies are
-    counted before the shuffle and counted out again after it. That happens in blocks spread over
-    the cluster, so a record with billions of copies does not fall to one task.
+    counted before the shuffle and counted out again after it. Copies beyond a record's first
+    block are spread over the cluster, so that billions of them do not fall to one task.
     """
     content = [column(name) for name in rows.columns]
     copies, first = F.col("_copies"), F.col("_first")
-    blocks = (
-        rows.groupBy(*content)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_block))))
+    counted = rows.groupBy(*content).agg(F.count("*").alias("_copies"))
+    later_firsts = F.sequence(F.lit(1 + copies_per_block), copies, F.lit(copies_per_block))
+    overflow = (
+        counted.where(copies > copies_per_block)
+        .withColumn("_first", F.explode(later_firsts))
         .repartition(task_count(rows.sparkSession), *content, "_first")
     )
+    blocks = counted.withColumn("_first", F.lit(1)).unionByName(overflow)
     copy_numbers = F.sequence(first, F.least(first + (copies_per_block - 1), copies))
     return blocks.withColumn("_copy", F.explode(copy_numbers)).select(
         F.xxhash64(*content, "_copy").alias("row_id"), *content

@@ -3,6 +3,7 @@
 Its input is *samples*: rows with a finite ``feature`` and ``label``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from tallybrook.ml.clustering import RangeClusters, fit_clusters, value_counts
 from tallybrook.ml.linear import LinearModel, fit_linear
 from tallybrook.ml.metrics import regression_errors
+from tallybrook.operators.aggregates import sum_by
 from tallybrook.operators.ranking import sort_evenly, with_position
 from tallybrook.operators.splitting import train_and_test, with_content_id, with_split
 from tallybrook.session import run_concurrently
-from tallybrook.sources.csv_folders import CsvFolder
+from tallybrook.sources.csv_folders import ParsedCsv
 from tallybrook.storage.tables import ResultTable, write_tables
 from tallybrook.storage.workspace import materialize
 
@@ -56,46 +58,59 @@ def line_through_totals(totals: DataFrame, feature: str, label: str) -> DataFram
 
 def cluster_samples(samples: DataFrame, assignments: str, k: int = 2) -> DataFrame:
     """Store each ``row_id`` with its cluster at ``assignments`` and describe the clusters."""
-    clusters, silhouette = _fit_and_score_clusters(samples, k)
+    counts = value_counts(samples)
+    clusters = fit_clusters(counts, k)
     members = clusters.assign(samples).select("row_id", "cluster", "centre")
-    stored = ResultTable(samples.sparkSession, assignments).replace(members)
-    return _describe_clusters(_with_silhouette(stored, silhouette))
+    store = partial(ResultTable(samples.sparkSession, assignments).write, members)
+    silhouette, _ = run_concurrently(
+        samples.sparkSession, [partial(clusters.silhouette, counts), store]
+    )
+    return _describe_clusters(clusters, counts, silhouette)
 
 
-def run_study(files: CsvFolder, samples: DataFrame, output: str, seed: int = SEED) -> Study:
-    """Fit the line and two clusters on the ``samples`` of ``files`` and write the findings.
+def run_study(
+    parsed: ParsedCsv, samples: Callable[[DataFrame], DataFrame], output: str, seed: int = SEED
+) -> Study:
+    """Fit the line and two clusters on the ``samples`` of the records and write the findings.
 
     ``output`` gets the tables ``column_types``, ``line``, ``errors``, ``clusters`` (centres,
     sizes and silhouette) and ``test_predictions``, whose files run from the largest label down.
     """
-    spark = files.spark
-    marked = materialize(with_split(with_content_id(samples), SPLIT_WEIGHTS, seed).drop("row_id"))
-    train, test = train_and_test(marked)
-    line, (clusters, silhouette), profile = run_concurrently(
-        spark,
-        [partial(fit_linear, train), partial(_fit_and_score_clusters, marked, 2), files.profile],
+    spark = parsed.records.sparkSession
+    keyed = with_content_id(samples(parsed.records))
+
+    def study_line() -> tuple[LinearModel, DataFrame, dict[str, DataFrame]]:
+        marked = materialize(with_split(keyed, SPLIT_WEIGHTS, seed).drop("row_id"))
+        train, test = train_and_test(marked)
+        line = fit_linear(train)
+        findings = {
+            "line": line.to_frame(spark),
+            "errors": regression_errors(line.predict(marked), "split"),
+            "test_predictions": sort_evenly(line.predict(test), [F.desc("label"), "feature"]),
+        }
+        return line, marked, write_tables(findings, output)
+
+    def study_clusters() -> tuple[RangeClusters, float | None, dict[str, DataFrame]]:
+        counts = value_counts(samples(parsed.records))
+        clusters = fit_clusters(counts)
+        silhouette = clusters.silhouette(counts)
+        findings = {"clusters": _describe_clusters(clusters, counts, silhouette)}
+        return clusters, silhouette, write_tables(findings, output)
+
+    study_types = partial(write_tables, {"column_types": parsed.profile.drop("null_count")}, output)
+    types, (line, marked, line_tables), (clusters, silhouette, cluster_tables) = run_concurrently(
+        spark, [study_types, study_line, study_clusters]
     )
     scored = _with_silhouette(clusters.assign(line.predict(marked)), silhouette)
-    findings = {
-        "column_types": profile.drop("null_count"),
-        "line": line.to_frame(spark),
-        "errors": regression_errors(scored, "split"),
-        "clusters": _describe_clusters(scored),
-        "test_predictions": sort_evenly(line.predict(test), [F.desc("label"), "feature"]),
-    }
-    return Study(line, clusters, scored, write_tables(findings, output))
-
-
-def _fit_and_score_clusters(samples: DataFrame, k: int) -> tuple[RangeClusters, float | None]:
-    counts = value_counts(samples)
-    clusters = fit_clusters(counts, k)
-    return clusters, clusters.silhouette(counts)
+    return Study(line, clusters, scored, types | line_tables | cluster_tables)
 
 
 def _with_silhouette(members: DataFrame, silhouette: float | None) -> DataFrame:
     return members.withColumn("silhouette", F.lit(silhouette).cast("double"))
 
 
-def _describe_clusters(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("cluster", "centre", "silhouette").agg(F.count("*").alias("row_count"))
-    return sizes.select("cluster", "centre", "row_count", "silhouette")
+def _describe_clusters(
+    clusters: RangeClusters, counts: DataFrame, silhouette: float | None
+) -> DataFrame:
+    sizes = sum_by(clusters.assign(counts), ["cluster", "centre"], row_count="row_count")
+    return _with_silhouette(sizes, silhouette)

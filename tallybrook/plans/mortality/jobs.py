@@ -64,4 +64,5 @@ def summarize(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def study_population(files: CsvFolder, output: str, seed: int = SEED) -> Study:
     """Regress cases on population with a held-out quarter and find two population clusters."""
-    return run_study(files, samples(files.read_text(FIELDS)), output, seed)
+    with files.parsed_once(FIELDS) as parsed:
+        return run_study(parsed, samples, output, seed)

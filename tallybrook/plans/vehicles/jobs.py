@@ -5,6 +5,7 @@ A job that follows a folder resumes when it is run again on the same output fold
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,21 @@ from tallybrook.plans.vehicles.reports import LIVE_REPORTS, complete_rows
 from tallybrook.sources import schemas
 from tallybrook.sources.csv_folders import CsvFolder
 from tallybrook.storage.tables import ResultTable
+from tallybrook.streaming.console import MAX_ROWS_SIDE_BY_SIDE, print_reports
 from tallybrook.streaming.reports import LiveReport
 from tallybrook.streaming.runner import run_side_by_side
 
+CONSOLE_REPORTS = {
+    name: LIVE_REPORTS[name]
+    for name in (
+        "small_engines",
+        "by_fuel",
+        "highway_frequency",
+        "cylinder_count",
+        "engine_range_count",
+    )
+}
+
 
 def watch_folder(
     files: CsvFolder,
@@ -32,6 +45,29 @@ def watch_folder(
     return {name: tables[name] for name in reports}
 
 
+def show_folder(
+    files: CsvFolder,
+    reports: Mapping[str, LiveReport] = CONSOLE_REPORTS,
+    max_rows: int = MAX_ROWS_SIDE_BY_SIDE,
+    every: str | None = None,
+) -> dict[str, DataFrame]:
+    """Print ``reports`` batch by batch as CSV files arrive; return their final rows, uncut."""
+    return print_reports(files.stream(schemas.VEHICLES), reports, max_rows, every)
+
+
+def as_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all ``reports`` under their names; what a report counts by is its ``value``."""
+
+    def lines(name: str, rows: DataFrame) -> DataFrame:
+        if "count" in rows.columns:
+            (counted,) = rows.drop("position", "count").columns
+            rows = rows.select(F.col(counted).cast("float").alias("value"), "count")
+        return rows.select(F.lit(name).alias("report"), "*")
+
+    tables = (lines(name, rows) for name, rows in reports.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def summarize(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The size and one headline figure of each live report, to check a run at a glance."""
     counted = F.coalesce(F.sum("count"), F.lit(0))
@@ -55,4 +91,5 @@ def write_complete_rows(vehicles: DataFrame, target: str) -> DataFrame:
 
 def study_engines(files: CsvFolder, output: str, seed: int = SEED) -> Study:
     """Regress cylinders on engine size with a held-out quarter and find two size clusters."""
-    return run_study(files, samples(files.read_text(schemas.VEHICLES)), output, seed)
+    with files.parsed_once(list(schemas.VEHICLES)) as parsed:
+        return run_study(parsed, samples, output, seed)
