@@ -87,7 +87,7 @@ def summarize(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def log_daily_leaderboards(arriving: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Log the top ten of the ``arriving`` movies as it stood after each day on which some landed."""
+    """Log the top ten of the ``arriving`` movies as it stood after each day's files."""
     return run_report(arriving, LEADERBOARD_HISTORY, output, every)
 
 

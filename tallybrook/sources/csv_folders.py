@@ -67,9 +67,10 @@ class CsvFolder:
     def stream(self, columns: schemas.Columns) -> DataFrame:
         """Like :meth:`read` for files as they arrive, with each file's time as ``landed_at``."""
         reader = self.spark.readStream.options(**watch_options(self.files_per_batch))
-        landed_at = utc_time(F.col("_metadata.file_modification_time"))
-        lines = reader.csv(self.path, header=True, **_WHOLE_LINES).withColumn("landed_at", landed_at)
-        return parse_columns(self._with_cells(lines).select(*_values(columns), "landed_at"), columns)
+        lines = reader.csv(self.path, header=True, **_WHOLE_LINES)
+        dated = lines.withColumn("landed_at", utc_time(F.col("_metadata.file_modification_time")))
+        cells = self._with_cells(dated).select(*_values(columns), "landed_at")
+        return parse_columns(cells, columns)
 
     def read_with_lines(self, names: Iterable[str]) -> DataFrame:
         """Like :meth:`read_text`, with each record's ``file``, raw ``line`` and ``cell_count``."""

@@ -199,7 +199,7 @@ class FolderTopic:
         return messages.where(f"{_FILE_ID} NOT IN ({skipped})") if skipped else messages
 
     def _skipped_files(self, subscriber_folder: str, start: Start) -> list[int]:
-        """The files that were there when this subscriber first started, if that was at the latest."""
+        """The files that were there at this subscriber's first start, if it began at the latest."""
         notes = VersionedFolder(self.spark, posixpath.join(subscriber_folder, "_subscription"))
 
         def note_in(folder: str) -> SharedPath:

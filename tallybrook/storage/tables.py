@@ -63,8 +63,8 @@ class Table(ABC):
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*folders)
 
-    def _commit(self, write: Callable[[str], None], schema: StructType, version: int | None) -> None:
-        folder = self._versions.commit(write, version)
+    def _commit(self, fill: Callable[[str], None], schema: StructType, version: int | None) -> None:
+        folder = self._versions.commit(fill, version)
         self._own_folders[str(folder)] = folder
         self._schema = schema
 

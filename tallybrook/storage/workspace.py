@@ -31,22 +31,35 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{Path(tempfile.gettempdir()).as_posix()}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def own_folder(spark: SparkSession) -> OwnFolder:
     """Create an empty folder in the shared folder; it is removed when the application ends."""
-    return str(_new_folder(spark))
+    folder = OwnFolder(spark, shared_folder(spark), "tallybrook")
+    folder.remove_at_exit()
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new :func:`own_folder`."""
+    return str(own_folder(spark))
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to the empty ``folder`` and return them as a table there."""
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table that lasts until the application ends."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+    return write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is removed as soon as the block ends."""
-    folder = _new_folder(rows.sparkSession)
+    folder = own_folder(rows.sparkSession)
     try:
-        yield _write_and_read(rows, str(folder))
+        yield write_and_read(rows, str(folder))
     finally:
         folder.remove()
 
@@ -73,17 +86,6 @@ def _tasks_can_share(spark: SparkSession, folder: str) -> bool:
     """Whether a row that each core of the cluster writes under ``folder`` can be read back."""
     tasks, probe = spark.sparkContext.defaultParallelism, OwnFolder(spark, folder, "tallybrook")
     try:
-        return _write_and_read(spark.range(tasks, numPartitions=tasks), str(probe)).count() == tasks
+        return write_and_read(spark.range(tasks, numPartitions=tasks), str(probe)).count() == tasks
     finally:
         probe.remove()
-
-
-def _new_folder(spark: SparkSession) -> OwnFolder:
-    folder = OwnFolder(spark, shared_folder(spark), "tallybrook")
-    folder.remove_at_exit()
-    return folder
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -26,4 +26,4 @@ def test_spark_ml_takes_the_selected_rows_as_they_are(spark, views):
 def test_each_element_of_the_features_gets_a_weight(spark, views):
     text = "SELECT array(x, square, 7) AS features, y - square AS label FROM points"
     plane = fit_selected(spark, text, views)
-    assert (*plane.weights, plane.intercept, plane.rmse) == pytest.approx((3, -1, 0, 2, 0), abs=1e-9)
+    assert (*plane.weights, plane.intercept) == pytest.approx((3, -1, 0, 2)) and plane.rmse < 1e-9

@@ -115,7 +115,7 @@ def test_a_cluster_may_use_a_file_path_only_if_its_tasks_share_it(spark, tmp_pat
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         cluster = copy_session(spark, {"spark.checkpoint.dir": tmp_path.as_uri()})
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="do not share"):
-        patch.setattr(workspace, "_write_and_read", lose_one_tasks_file)
+        patch.setattr(workspace, "write_and_read", lose_one_tasks_file)
         workspace.shared_folder(cluster)
     assert workspace.shared_folder(cluster) == tmp_path.as_uri()
 

@@ -228,7 +228,8 @@ def test_a_listing_counts_once_under_each_of_its_tags(spark, tmp_path):
 
 def test_resuming_with_another_report_or_parameter_is_refused(spark, tmp_path, output):
     add_to_table(tmp_path, "movies", [movie(1)])
-    source, dramas = stream_table(spark, str(tmp_path), "movies"), movies.LIVE_REPORTS["genre_count"]
+    source = stream_table(spark, str(tmp_path), "movies")
+    dramas = movies.LIVE_REPORTS["genre_count"]
     run_report(source, dramas, output)
     add_to_table(tmp_path, "movies", [movie(2, genre="Action")])
 
@@ -278,7 +279,8 @@ def test_the_console_prints_several_reports_while_they_run(spark, tmp_path, caps
 
     def has_printed(batch, sizes):
         printed.extend(capsys.readouterr().out.splitlines())
-        return all(f"Batch {batch} of {name}: {n} rows" in printed for name, n in zip(reports, sizes))
+        expected = zip(reports, sizes, strict=True)
+        return all(f"Batch {batch} of {name}: {size} rows" in printed for name, size in expected)
 
     (tmp_path / "movies.parquet").mkdir()
     source = stream_table(spark, str(tmp_path), "movies")
