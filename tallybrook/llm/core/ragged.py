@@ -71,6 +71,10 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        offsets = np.concatenate([self.offsets[:-1], self.offsets[-1] + other.offsets])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     def take(self, rows: np.ndarray) -> "Ragged":
         lengths = self.lengths[rows]
         return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))

@@ -7,10 +7,9 @@ each distinct one is merged once. The ids are those of the ``tokenizers`` librar
 
 import json
 import re
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,11 +17,9 @@ from tallybrook.llm.core.documents import whole_text
 from tallybrook.llm.core.ragged import Ragged, offsets_of
 from tallybrook.llm.core.tasks import Columns, map_chunks
 from tallybrook.llm.tokens.boundaries import ForcedBoundaries, pre_token_boundaries
-from tallybrook.llm.tokens.vocabulary import ID_TYPE, FragmentCache, Vocabulary
+from tallybrook.llm.tokens.merges import Merges, byte_alphabet
+from tallybrook.llm.tokens.vocabulary import FragmentCache, Vocabulary
 
-# The bytes that a byte-level vocabulary writes as themselves. The rest become U+0100 and onwards.
-_PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
@@ -62,13 +59,10 @@ class Encoder:
     """Turns texts into ids under the byte-level BPE that ``definition`` describes."""
 
     def __init__(self, definition: str) -> None:
-        settings = json.loads(definition)
-        ids, alphabet = settings["model"]["vocab"], _alphabet()
-        merges = [m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"]]
-        self._byte_ids = np.array([ids[letter] for letter in alphabet])
-        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
-        self._merged = np.array([ids[left + right] for left, right in merges], np.int64)
-        self._forced = ForcedBoundaries([_token_bytes(token, alphabet) for token in ids])
+        settings, alphabet = json.loads(definition), byte_alphabet()
+        tokens = settings["model"]["vocab"]
+        self._merges = Merges(settings["model"])
+        self._forced = ForcedBoundaries([_token_bytes(token, alphabet) for token in tokens])
         self._special = {each["content"].encode(): each["id"] for each in settings["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(b"|".join(map(re.escape, longest_first)))
@@ -100,49 +94,19 @@ class Encoder:
         ]
 
     def _encode_fragments(self, fragments: list[bytes]) -> Ragged:
+        """A special token takes the place of a single symbol, which no merge then touches."""
         spelled = Ragged.from_bytes([b" " if each in self._special else each for each in fragments])
-        symbols = self._byte_ids[spelled.values]
+        symbols = self._merges.symbols(spelled)
         for special in self._special.keys() & fragments:
-            symbols[spelled.offsets[fragments.index(special)]] = self._special[special]
-        return self._merge(Ragged(symbols, spelled.offsets))
-
-    def _merge(self, fragments: Ragged) -> Ragged:
-        """In all fragments at once, merge the pair of lowest rank until none is left."""
-        symbols, owners = fragments.values, fragments.owners
-        no_merge = len(self._merged)
-        ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
-        finished = []
-        while len(symbols):
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            best = np.minimum.reduceat(ranks, firsts).repeat(np.diff(firsts, append=len(ranks)))
-            done = best == no_merge
-            finished.append((symbols[done], owners[done]))
-            chosen = _leftmost_apart(np.flatnonzero((ranks == best) & ~done))
-            symbols[chosen] = self._merged[ranks[chosen]]
-            ranks[chosen] = -1
-            staying = ~done
-            staying[chosen + 1] = False
-            symbols, owners, ranks = symbols[staying], owners[staying], ranks[staying]
-            changed = np.flatnonzero(ranks < 0)
-            touched = np.concatenate([changed, changed[changed > 0] - 1])
-            ranks[touched] = self._ranks(symbols, owners, touched)
-        symbols, owners = map(np.concatenate, zip(*finished, strict=True))
-        ids = symbols[np.argsort(owners, kind="stable")].astype(ID_TYPE)
-        return Ragged(ids, offsets_of(np.bincount(owners, minlength=len(fragments))))
-
-    def _ranks(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The rank of the merge of the symbol at each place with the next of its fragment."""
-        following = np.minimum(places + 1, len(symbols) - 1)
-        ranks = self._pairs.get_indexer(symbols[places] << 32 | symbols[following])
-        possible = (ranks >= 0) & (following > places) & (owners[places] == owners[following])
-        return np.where(possible, ranks, len(self._merged))
+            symbols[fragments.index(special)][0] = self._special[special]
+        return self._merges.apply(symbols)
 
 
 class Decoder:
     """Turns ids back into texts."""
 
     def __init__(self, definition: str) -> None:
-        settings, alphabet = json.loads(definition), _alphabet()
+        settings, alphabet = json.loads(definition), byte_alphabet()
         tokens = {number: token for token, number in settings["model"]["vocab"].items()}
         tokens |= {each["id"]: each["content"] for each in settings["added_tokens"]}
         self._tokens = Ragged.from_bytes(
@@ -158,18 +122,6 @@ class Decoder:
         return [content[start:end].decode(errors="replace") for start, end in pairwise(bounds)]
 
 
-def _leftmost_apart(places: np.ndarray) -> np.ndarray:
-    """Of each run of consecutive places, whose pairs overlap, the first, third and so on."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_starts) % 2 == 0]
-
-
-def _alphabet() -> dict[str, int]:
-    """The letter that stands for each byte in a vocabulary, in the order of the bytes."""
-    spare = count(0x100)
-    return {chr(byte if byte in _PRINTABLE else next(spare)): byte for byte in range(0x100)}
-
-
 def _token_bytes(token: str, alphabet: dict[str, int]) -> bytes:
     try:
         return bytes(map(alphabet.__getitem__, token))
@@ -180,12 +132,12 @@ def _token_bytes(token: str, alphabet: dict[str, int]) -> bytes:
 def _require_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     if (
-        "merges" not in model
+        not Merges.supports(model)
+        or model.get("end_of_word_suffix")
         or settings.get("normalizer")
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or any(model.get(option) for option in _MODEL_OPTIONS)
         or any(each.get(option) for each in settings["added_tokens"] for option in _TOKEN_OPTIONS)
     ):
         raise ValueError("only a plain byte-level BPE vocabulary can be split at forced boundaries")

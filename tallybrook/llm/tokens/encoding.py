@@ -1,5 +1,8 @@
 """Documents as token ids, exactly as the ``tokenizers`` library gives them, with an end id."""
 
+import json
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +13,7 @@ from tallybrook.llm.core.documents import doc_id, whole_text
 from tallybrook.llm.core.ragged import Ragged
 from tallybrook.llm.core.tasks import Columns, map_chunks
 from tallybrook.llm.core.words import WHITE_SPACE, Words
+from tallybrook.llm.tokens.latin import LatinWords
 from tallybrook.llm.tokens.vocabulary import ID_TYPE, FragmentCache, Vocabulary
 
 _PROBE_WORDS = ("It's", "a", "12", "3.", "!?", "'s", "́é", "漢字", "end")
@@ -28,6 +32,8 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = FragmentCache(self._encode_words) if self._drops_white_space() else None
+        settings = json.loads(definition)
+        self._latin = LatinWords(settings) if LatinWords.supports(settings) else None
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         if self._words:
@@ -42,9 +48,17 @@ class DocumentEncoder:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: list[bytes]) -> Ragged:
-        spelled = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+    def _encode_words(self, spellings: list[bytes]) -> Ragged:
+        words = list(map(bytes.decode, spellings))
+        if not self._latin:
+            return self._ask_library(words)
+        latin = np.fromiter(map(self._latin.takes, words), bool, len(words))
+        others = self._ask_library(list(compress(words, ~latin)))
+        both = others.followed_by(self._latin.encode(list(compress(words, latin))))
+        return both.take(np.argsort(np.argsort(latin, kind="stable")))
+
+    def _ask_library(self, words: list[str]) -> Ragged:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return Ragged(np.array(encoding.ids, ID_TYPE), offsets)
 

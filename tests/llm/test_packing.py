@@ -5,6 +5,7 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -48,6 +49,14 @@ def test_documents_get_the_librarys_ids_and_the_end_id(tokenizer_and_encoder, te
     assert encoder.encode(pa.array(texts, pa.string()), 7).to_lists().to_pylist() == expected
 
 
+def test_every_pair_of_latin_characters_gets_the_librarys_ids(tokenizer_and_encoder):
+    tokenizer, encoder = tokenizer_and_encoder
+    characters = [*map(chr, range(0x104)), "İ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    text = " ".join(map("".join, product(characters, repeat=2)))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text]), 7).values.tolist() == [*expected, 7]
+
+
 def test_every_piece_of_every_row_is_placed_in_nearly_the_fewest_sequences(
     spark, corpus, word_tokenizer
 ):
