@@ -1,3 +1,3 @@
 """Batch reports, live reports and models over CSV drops and JSON message feeds, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
