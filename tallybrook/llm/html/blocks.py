@@ -34,6 +34,8 @@ _BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Those of them that divide a page into its parts.
+_CONTAINERS = frozenset("article aside body div footer form header main nav section td".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_ELEMENTS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -61,12 +63,16 @@ class Setting(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text between two block tags, with single spaces and character references decoded."""
+    """A run of text between two block tags, with single spaces and character references decoded.
+
+    The blocks of one part of the page have the same ``container``.
+    """
 
     text: str
     words: int
     link_density: float
     setting: Setting
+    container: int
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -87,22 +93,23 @@ def text_blocks(page: str) -> list[Block]:
         elif not attributes.endswith("/"):
             position = _RAW_ENDS[name].search(page, position).start()
     flattener.add_text(page[position:])
-    flattener.end_block()
-    return flattener.blocks
+    return flattener.finish()
 
 
 class _Element(NamedTuple):
     name: str
     innermost_block: str
     setting: Setting
+    container: int
 
 
 class _Flattener:
     """Follows the open elements, supplying the end tags that pages commonly leave out."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._open = [_Element("", "", Setting())]
+        self._blocks: list[tuple[Block, bool]] = []
+        self._container_around = [0]
+        self._open = [_Element("", "", Setting(), 0)]
         self._open_count: Counter[str] = Counter()
         self._pieces: list[tuple[str, Setting]] = []
 
@@ -115,7 +122,7 @@ class _Flattener:
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
-            self.end_block()
+            self._end_block()
             if name != "br":
                 self.close("p")
         if name == "a" or name == self._open[-1].innermost_block in ("dd", "dt", "li", "td", "th"):
@@ -123,24 +130,41 @@ class _Flattener:
         if name in _VOID or (name in _UNSHOWN and attributes.endswith("/")):
             return
         outer = self._open[-1]
-        innermost = name if name in _BLOCKS else outer.innermost_block
-        self._open.append(_Element(name, innermost, _setting(outer.setting, name, attributes)))
+        innermost, container = name if name in _BLOCKS else outer.innermost_block, outer.container
+        if name in _CONTAINERS:
+            container = len(self._container_around)
+            self._container_around.append(outer.container)
+        setting = _setting(outer.setting, name, attributes)
+        self._open.append(_Element(name, innermost, setting, container))
         self._open_count[name] += 1
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:
-            self.end_block()
+            self._end_block()
         remaining = self._open_count[name] - 1
         while self._open_count[name] > remaining >= 0:
             self._open_count[self._open.pop().name] -= 1
 
-    def end_block(self) -> None:
+    def finish(self) -> list[Block]:
+        """All blocks. A container that holds one bare run of text is taken for a paragraph."""
+        self._end_block()
+        sizes = Counter(block.container for block, _ in self._blocks)
+        return [
+            block._replace(container=self._container_around[block.container])
+            if bare and sizes[block.container] == 1
+            else block
+            for block, bare in self._blocks
+        ]
+
+    def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if pieces and (words := "".join(text for text, _ in pieces).split()):
             sizes = [len(text.strip()) for text, _ in pieces]
             linked = sum(size for size, (_, at) in zip(sizes, pieces, strict=True) if at.link)
             _, setting = pieces[sizes.index(max(sizes))]
-            self.blocks.append(Block(" ".join(words), len(words), linked / sum(sizes), setting))
+            _, innermost, _, container = self._open[-1]
+            block = Block(" ".join(words), len(words), linked / sum(sizes), setting, container)
+            self._blocks.append((block, innermost in _CONTAINERS))
 
 
 @lru_cache(maxsize=512)

@@ -25,6 +25,7 @@ class _Part(NamedTuple):
     words: tuple[int, int]
     link_densities: tuple[float, ...]
     markup: Setting
+    beside_paragraphs: float = 0
 
 
 _AROUND = Setting(furniture=True)
@@ -32,21 +33,22 @@ _WITHIN = Setting(article=True)
 _INSET = Setting(article=True, furniture=True)
 _PROSE_LINKS = (0, 0, 0, 0, 0.05, 0.15, 0.3, 0.45)
 
-# In page order. The numbers of blocks, and of words in each, lie between the two given.
+# In page order. The numbers of blocks, and of words in each, lie between the two given. The last
+# figure says how often the part is in the same container as the paragraphs.
 _PARTS = (
     _Part("cookie notice", False, 0.4, (1, 1), (8, 25), (0, 0.15), _AROUND),
     _Part("site name", False, 0.5, (1, 1), (1, 3), (0, 1), _AROUND._replace(headline=True)),
     _Part("menu", False, 0.9, (3, 7), (1, 3), (1,), _AROUND),
     _Part("breadcrumbs", False, 0.3, (1, 1), (3, 9), (0.6, 0.8, 1), _AROUND),
     _Part("advert", False, 0.4, (1, 1), (2, 14), (0, 1, 1), _AROUND),
-    _Part("headline", True, 0.8, (1, 1), (1, 14), (0,), _WITHIN._replace(headline=True)),
-    _Part("opening", True, 0.6, (1, 2), (15, 200), _PROSE_LINKS, _WITHIN),
-    _Part("paragraphs", True, 1.0, (1, 8), (1, 150), _PROSE_LINKS, _WITHIN),
-    _Part("inset advert", False, 0.3, (1, 2), (2, 30), (0, 1, 1), _INSET),
-    _Part("further reading", False, 0.3, (1, 4), (3, 12), (0.7, 0.9, 1, 1), _WITHIN),
-    _Part("ending", True, 0.6, (1, 5), (12, 200), _PROSE_LINKS, _WITHIN),
-    _Part("share links", False, 0.3, (1, 3), (1, 4), (0.7, 1), _INSET),
-    _Part("reader comments", False, 0.3, (1, 4), (2, 80), (0, 0, 0.2, 1), _INSET),
+    _Part("headline", True, 0.8, (1, 1), (1, 14), (0,), _WITHIN._replace(headline=True), 0.7),
+    _Part("opening", True, 0.6, (1, 2), (15, 200), _PROSE_LINKS, _WITHIN, 0.9),
+    _Part("paragraphs", True, 1.0, (1, 8), (1, 150), _PROSE_LINKS, _WITHIN, 1),
+    _Part("inset advert", False, 0.3, (1, 2), (2, 30), (0, 1, 1), _INSET, 0.5),
+    _Part("further reading", False, 0.3, (1, 4), (3, 12), (0.7, 0.9, 1, 1), _WITHIN, 0.5),
+    _Part("ending", True, 0.6, (1, 5), (12, 200), _PROSE_LINKS, _WITHIN, 1),
+    _Part("share links", False, 0.3, (1, 3), (1, 4), (0.7, 1), _INSET, 0.5),
+    _Part("reader comments", False, 0.5, (1, 4), (2, 80), (0, 0, 0.2, 1), _INSET),
     _Part("comment form", False, 0.2, (1, 3), (1, 8), (0,), Setting(article=True, form=True)),
     _Part("sidebar", False, 0.5, (2, 6), (2, 14), (0.5, 1, 1, 1), _AROUND),
     _Part("unmarked blurb", False, 0.4, (1, 2), (4, 40), (0, 0.2), Setting()),
@@ -69,7 +71,8 @@ def _page(
 ) -> Iterator[tuple[Block, bool]]:
     # A print view has little around its text, and a stub has little text.
     fullness = {False: chance.choice((0.1, 0.5, 1, 1)), True: chance.choice((0.2, 1, 1))}
-    for part in _PARTS:
+    flat = chance.random() < 0.1
+    for number, part in enumerate(_PARTS, start=1):
         share = fullness[part.is_content]
         if part.on_share_of_pages < 1 and chance.random() >= part.on_share_of_pages * share:
             continue
@@ -77,7 +80,9 @@ def _page(
             article=part.markup.article and marks_article,
             furniture=part.markup.furniture and marks_furniture,
         )
+        container = 0 if flat or chance.random() < part.beside_paragraphs else number
         fewest, most = part.words
         for _ in range(math.ceil(chance.randint(*part.blocks) * share)):
             words = round(fewest * (most / fewest) ** chance.random())
-            yield Block("", words, chance.choice(part.link_densities), markup), part.is_content
+            density = chance.choice(part.link_densities)
+            yield Block("", words, density, markup, container), part.is_content

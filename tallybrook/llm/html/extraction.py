@@ -40,7 +40,7 @@ def extract_text(
 
 
 def describe_blocks(pages: DataFrame, carry: tuple[str, ...] = ("page_id",)) -> DataFrame:
-    """A row per block, with its ``position``, ``text`` and features: a table ready for labelling."""
+    """A row per block, with its ``position``, ``text`` and features, ready for labelling."""
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         texts, features = _flatten(chunk["html"])

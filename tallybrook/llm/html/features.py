@@ -1,5 +1,6 @@
 """What the classifier sees of a text block."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from enum import IntEnum
 
@@ -12,11 +13,12 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "container_fullness",
     "is_headline",
     "claim",
 )
 
-_EDGE = Block("", 0, 0.0, Setting())
+_EDGE = Block("", 0, 0.0, Setting(), 0)
 
 
 class Claim(IntEnum):
@@ -34,9 +36,18 @@ class Claim(IntEnum):
 
 
 def block_features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
-    """The :data:`FEATURES` of each block of one page."""
+    """The :data:`FEATURES` of each block of one page.
+
+    ``container_fullness`` sets the unlinked words of the block and its siblings against those in
+    the page's fullest container, leaving out what is marked as furniture.
+    """
+    claims, prose = _claims(blocks), Counter()
+    for block, claim in zip(blocks, claims, strict=True):
+        if claim is not Claim.IN_FURNITURE:
+            prose[block.container] += block.words * (1 - block.link_density)
+    fullest = max([1, *prose.values()])
     padded = [_EDGE, *blocks, _EDGE]
-    for place, claim in enumerate(_claims(blocks)):
+    for place, claim in enumerate(claims):
         previous, block, following = padded[place : place + 3]
         yield (
             block.words,
@@ -45,6 +56,7 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
             previous.link_density,
             following.words,
             following.link_density,
+            prose[block.container] / fullest,
             block.setting.headline,
             claim,
         )

@@ -16,6 +16,12 @@ from tallybrook.storage.workspace import cached
 
 type Tree = Split | bool
 
+_KINDS_OF_CLAIM = (
+    (Claim.IN_FURNITURE, Claim.OUTSIDE_ARTICLE),
+    (Claim.NONE, Claim.OUTSIDE_FURNITURE),
+    (Claim.IN_ARTICLE,),
+)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -33,8 +39,8 @@ def train_tree(labelled: DataFrame, max_depth: int = 7, max_rows: int = 100_000)
     A table of more than ``max_rows`` is sampled down to that many. The tree is returned as plain
     values, so that the task that has parsed a page can classify its blocks without a shuffle.
 
-    The first split is always whether a block lies in a marked article. A greedy learner would put
-    the neighbours first, and then drop an article's short last paragraph as if it were a footer.
+    The first splits are always on what the markup claims. A greedy learner would put the neighbours
+    first, and then drop a marked article's short last paragraph as if it were a footer.
     """
     sample = (
         labelled.dropna(subset=[*FEATURES, "is_content"])
@@ -42,14 +48,18 @@ def train_tree(labelled: DataFrame, max_depth: int = 7, max_rows: int = 100_000)
         .orderBy(F.rand(0))
         .limit(max_rows)
     )
-    threshold = Claim.IN_ARTICLE - 0.5
     with cached(sample):
-        sides = [sample.where(F.col("claim") <= threshold), sample.where(F.col("claim") > threshold)]
-        fits = [partial(_grow, side, max_depth) for side in sides if not side.isEmpty()]
+        present = {claim for (claim,) in sample.select("claim").distinct().collect()}
+        kinds = [kind for kind in _KINDS_OF_CLAIM if not present.isdisjoint(kind)]
+        subsets = (sample.where(F.col("claim").isin(*map(int, kind))) for kind in kinds)
+        fits = [partial(_grow, subset, max_depth) for subset in subsets]
         branches = run_concurrently(labelled.sparkSession, fits)
     if not branches:
         raise ValueError("there are no labelled blocks to learn from")
-    return Split("claim", threshold, *branches) if len(branches) == 2 else branches[0]
+    tree = branches[0]
+    for kind, branch in zip(kinds[1:], branches[1:], strict=True):
+        tree = Split("claim", min(kind) - 0.5, tree, branch)
+    return tree
 
 
 def classify(tree: Tree, features: np.ndarray) -> np.ndarray:

@@ -38,6 +38,9 @@ LAYOUTS = {
         <div role=complementary>{ASIDE}</div><div class=footer>{ASIDE}</div></div>""",
     "one form": f"<form><div class=nav>{LINKS}</div><div id=content>{ARTICLE}</div>Legal</form>",
     "marked surroundings": f"<nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{ASIDE}</footer>",
+    "meaningless names": f"""<div class=a>{prose(12, "notice")}</div><div class=b>{LINKS}</div>
+        <div class=c>{ARTICLE}</div><div class=d><div><p>Ann</p><p>{prose(15, "reply")}</p></div>
+        <div><p>Bo</p><p>{prose(9, "answer")}</p></div></div><div class=e>© A site</div>""",
     "bare table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{LINKS}</table><div>© A site</div>",
 }
 
@@ -63,7 +66,8 @@ def test_stored_pages_give_their_articles(spark, stored_tables):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_other_layouts(spark, tree, layout):
-    assert extract_text(pages_of(spark, [(1, "u", LAYOUTS[layout])]), tree).first().text == MAIN_TEXT
+    page = pages_of(spark, [(1, "u", LAYOUTS[layout])])
+    assert extract_text(page, tree).first().text == MAIN_TEXT
 
 
 def test_the_tree_is_right_about_blocks_that_it_has_not_seen(spark, tree):
@@ -74,7 +78,8 @@ def test_the_tree_is_right_about_blocks_that_it_has_not_seen(spark, tree):
 
 def test_plain_text_in_a_marked_article_stays_whatever_its_neighbours(tree):
     words, densities = (0, 1, 5, 30, 500), (0, 0.5, 0.8, 1)
-    blocks = list(product(words[1:], (0, 0.3), words, densities, words, densities, (0, 1)))
+    neighbour = words, densities
+    blocks = list(product(words[1:], (0, 0.3), *neighbour, *neighbour, densities, (0, 1)))
     for claim in (Claim.IN_FURNITURE, Claim.OUTSIDE_ARTICLE, Claim.IN_ARTICLE):
         verdicts = classify(tree, np.array([(*block, claim) for block in blocks]))
         assert set(verdicts) == {claim is Claim.IN_ARTICLE}
