@@ -8,7 +8,7 @@ becomes of nulls, ties and repeated rows; a stage that gets no rows returns none
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.llm.core.documents import read_corpus
-from tallybrook.llm.core.steps import store
+from tallybrook.llm.core.steps import stored
 from tallybrook.llm.dedup.exact import drop_exact_copies
 from tallybrook.llm.dedup.near import drop_near_copies
 from tallybrook.llm.dedup.passages import remove_repeats
@@ -52,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's rows as Parquet in the shared folder."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents`` of the data folder ``sf_dir``."""
+    return _output_of(len(STAGES) - 1, spark, sf_dir)
+
+
+@stored
+def _output_of(number: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stage's rows as Parquet in the shared folder, where they replace its predecessor's."""
+    docs = _output_of(number - 1, spark, sf_dir) if number else read_corpus(spark, sf_dir)
+    _, stage = STAGES[number]
+    return stage(spark, docs, sf_dir)

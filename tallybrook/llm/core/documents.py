@@ -37,7 +37,7 @@ def enclose(documents: DataFrame, key: Column) -> DataFrame:
 
 
 def disclose(enclosed: DataFrame, text: Column | None = None) -> DataFrame:
-    """Undo :func:`enclose`. A ``text`` that is not null replaces the old one and its ``n_chars``."""
+    """Undo :func:`enclose`. A ``text`` that is not null replaces the old one and ``n_chars``."""
     fields = enclosed.schema["document"].dataType
     columns = {name: F.col("document")[name] for name in fields.names}
     if text is not None:
@@ -47,3 +47,9 @@ def disclose(enclosed: DataFrame, text: Column | None = None) -> DataFrame:
             length = F.length("new_text").cast(fields["n_chars"].dataType)
             columns["n_chars"] = F.coalesce(length, columns["n_chars"])
     return enclosed.select(*(value.alias(name) for name, value in columns.items()))
+
+
+def one_row_per_key(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each :func:`row_key` in the column ``key`` of ``keys``, one row that has it."""
+    wanted = enclose(documents, row_key()).join(keys, "key", "semi")
+    return disclose(wanted.dropDuplicates(["key"]))

@@ -7,10 +7,16 @@ and adaptive execution splits a frequent key's partition over as many tasks as i
 cannot do for a join that sits directly on an aggregate.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybrook.session import session_settings
-from tallybrook.storage.workspace import materialize
+from tallybrook.storage.files import OwnFolder
+from tallybrook.storage.workspace import own_folder, write_and_read
 
 _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,8 +26,42 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_made_in_block: ContextVar[list[OwnFolder]] = ContextVar("made_in_block")
+
+
+def step_folder(spark: SparkSession) -> str:
+    """A new folder that lasts for the :func:`temporary_steps` around it, or for the application."""
+    folder = own_folder(spark)
+    _made_in_block.get([]).append(folder)
+    return str(folder)
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, splitting skewed joins, and return them as a table."""
     with session_settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows)
+        return write_and_read(rows, step_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that are stored in this block when it ends."""
+    made: list[OwnFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def stored[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``compute`` store its result, and then remove the tables that it stored on the way."""
+
+    @wraps(compute)
+    def compute_and_tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        callers_block = copy_context()
+        with temporary_steps():
+            return callers_block.run(store, compute(*arguments, **options))
+
+    return compute_and_tidy

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybrook.llm.core.steps import store
+from tallybrook.llm.core.steps import store, stored
 from tallybrook.llm.core.tasks import supply_library
 
 _BATCHES_CONTRACTED_TOGETHER = 100
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     supply_library(edges.sparkSession)
     edges = store(edges.hint("rebalance").mapInArrow(_contract, "node bigint, root bigint"))
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = _one_pass(edges)
     return edges
 
 
@@ -52,17 +52,22 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("leads = 1 AND edges > 1").count() == 0
 
 
+@stored
+def _one_pass(edges: DataFrame) -> DataFrame:
+    return _small_star(store(_large_star(edges)))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest one."""
     joined = edges.join(_least_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
-    return store(joined.select("node", F.coalesce("least", "root").alias("root")))
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node and its smaller neighbours to the smallest of them."""
     moving = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     joined = edges.join(_least_neighbours(edges), "node")
-    return store(joined.select(moving.alias("node"), F.col("least").alias("root")).distinct())
+    return joined.select(moving.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

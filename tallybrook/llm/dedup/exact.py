@@ -6,7 +6,7 @@ that stays, and the locator of the first to arrive. No text is kept in the state
 hit again, the locators fetch the new texts and the first one, and their full bytes are compared.
 So a digest only finds copies and never decides alone that two texts are the same.
 
-The state is a streaming aggregate, so the copies of a frequent text are folded where they are read.
+The state is a streaming aggregate, so copies of a frequent text are folded where they are read.
 """
 
 import posixpath
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybrook.llm.core.documents import doc_id
-from tallybrook.llm.core.steps import store
+from tallybrook.llm.core.documents import doc_id, one_row_per_key, row_key
+from tallybrook.llm.core.steps import step_folder, store, stored, temporary_steps
 from tallybrook.llm.dedup.locators import locator, rows_at
 from tallybrook.sources.tables import watch_options
 from tallybrook.storage.tables import Table
@@ -112,15 +112,19 @@ class Deduplicator:
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The rows that a :class:`Deduplicator` keeps, with all their columns.
+    """The rows that a :class:`Deduplicator` keeps, with all their columns."""
+    return one_row_per_key(documents, _kept_keys(documents))
 
-    ``documents`` may be any DataFrame, so it is first written to files that locators can point to.
-    """
+
+@stored
+def _kept_keys(documents: DataFrame) -> DataFrame:
+    """``documents`` may be any DataFrame, so its texts are first put where locators can point."""
     spark = documents.sparkSession
-    source = scratch_folder(spark)
-    documents.write.mode("append").parquet(source)
-    decisions = Deduplicator(spark, source, documents.schema, scratch_folder(spark)).catch_up()
-    return rows_at(decisions.where("kept"), documents.schema)
+    texts = documents.select(row_key().alias("key"), "doc_id", "text")
+    source = step_folder(spark)
+    texts.write.mode("append").parquet(source)
+    decisions = Deduplicator(spark, source, texts.schema, scratch_folder(spark)).catch_up()
+    return rows_at(decisions.where("kept"), texts.schema[:1])
 
 
 @dataclass(frozen=True)
@@ -132,6 +136,10 @@ class _CheckedLog(UpdateLog):
     def at_rest(self, records: DataFrame) -> DataFrame:
         return self.check(self.plan(records))
 
+    def store_once(self, table: Table, batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps():
+            super().store_once(table, batch, batch_id)
+
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame:
         return self.check(batch)
 

@@ -1,15 +1,13 @@
 """Locators: a row's Parquet file and its place there, by which its content can be read again."""
 
-import re
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybrook.llm.core.steps import store
-from tallybrook.storage.workspace import scratch_folder
+from tallybrook.llm.core.steps import step_folder, store
+from tallybrook.sources.csv_folders import literal_path
 
 # About 30 MB as a broadcast table; enough for 32 million rows even if all of them are wanted.
 MASKS_PER_SCAN = 500_000
@@ -34,11 +32,11 @@ def rows_at(
     bit = F.expr("shiftleft(1L, CAST(locator.row % 64 AS int))")
     masks = store(locators.groupBy(file, block).agg(F.bit_or(bit).alias("mask")))
 
-    found = scratch_folder(spark)
+    found = step_folder(spark)
     for files in _scans(sorted(masks.groupBy("file").count().collect()), masks_per_scan):
         wanted = masks.where(F.col("file").between(files[0], files[-1]))
         wanted = wanted.withColumn("file", F.xxhash64("file"))
-        scan = spark.read.schema(schema).parquet(*map(_literal_path, files))
+        scan = spark.read.schema(schema).parquet(*map(literal_path, files))
         rows = (
             scan.select(F.struct("*").alias("content"), locator(scan).alias("locator"))
             .select("*", F.xxhash64(file).alias("file"), block)
@@ -59,8 +57,3 @@ def _scans(counts: Iterable[tuple[str, int]], limit: int) -> Iterator[list[str]]
         total += count
     if files:
         yield files
-
-
-def _literal_path(address: str) -> str:
-    """Spark reports a file as an encoded address, but reads paths as unencoded patterns."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybrook.llm.core.documents import disclose, enclose, row_key, whole_text
-from tallybrook.llm.core.steps import store
+from tallybrook.llm.core.documents import one_row_per_key, row_key, whole_text
+from tallybrook.llm.core.steps import store, stored
 from tallybrook.llm.core.tasks import map_chunks
 from tallybrook.llm.dedup import tiles
 from tallybrook.llm.dedup.components import connected_components
@@ -47,10 +47,10 @@ def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
 
     Of rows with the same id and text one stays, even if that text has no word.
     """
-    kept = store(_classify(documents, similarity, BLOCK_MEMBERS).where("kept").select("key"))
-    return disclose(enclose(documents, row_key()).join(kept, "key", "semi").dropDuplicates(["key"]))
+    return one_row_per_key(documents, _classify(documents, similarity, BLOCK_MEMBERS).where("kept"))
 
 
+@stored
 def _classify(documents: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
     texts = documents.select(row_key().alias("key"), whole_text())
     sketches = map_chunks(texts, lambda chunk: sketch(chunk["text"], similarity), SKETCH)
@@ -58,11 +58,12 @@ def _classify(documents: DataFrame, similarity: Similarity, block_members: int)
     nodes = _distinct_sets(sketches)
 
     members = _bucket_members(nodes, similarity, block_members)
+    candidates = _candidates(nodes.join(members, "node", "semi"), texts)
     labelled = members.withColumn("label", F.col("node"))
-    roots = connected_components(_links(_chained_tiles(labelled), nodes, texts, similarity))
+    roots = connected_components(_links(_chained_tiles(labelled), candidates, similarity))
     crowded = members.where(F.col("blocks") > 2)
     if not crowded.isEmpty():
-        remaining = _links(_remaining_tiles(_with_labels(crowded, roots)), nodes, texts, similarity)
+        remaining = _links(_remaining_tiles(_with_labels(crowded, roots)), candidates, similarity)
         roots = connected_components(roots.union(remaining))
     return _describe(sketches, _with_labels(nodes, roots))
 
@@ -79,6 +80,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
+@stored
 def _bucket_members(nodes: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
     """``bucket``, its number of ``blocks``, a ``node`` in it and the ``share`` of a block it takes.
 
@@ -112,7 +114,9 @@ def _hubs(nodes: DataFrame) -> DataFrame:
     keeps boilerplate from bringing unrelated documents together.
     """
     holdings = nodes.select("node", F.explode("prefix").alias("shingle"))
-    holders = holdings.groupBy("shingle").agg(F.count("*").alias("count"), F.min("node").alias("hub"))
+    holders = holdings.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.min("node").alias("hub")
+    )
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle", "hub")))
     needed = F.slice("hubs", 1, F.greatest(F.size("hubs") - F.col("spare"), F.lit(0)))
     return (
@@ -155,18 +159,21 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _links(
-    tiled: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``size``, ``bitmap`` and ``text`` of each of ``nodes``, fetched once for all tiles."""
+    found = nodes.select("node", "first.key", "size", "bitmap").join(texts, "key")
+    return store(found.dropDuplicates(["key"]).drop("key"))
+
+
+def _links(tiled: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges between labels that connect all the linked members of each tile."""
-    members = tiled.join(nodes.select("node", "first.key", "size", "bitmap"), "node")
+    members = tiled.join(candidates.drop("text"), "node")
     screened = members.groupBy("tile").applyInArrow(
         lambda tile: tiles.screen(tile, similarity),
         StructType([*members.schema, *StructType.fromDDL("cell bigint")]),
     )
     return (
-        screened.join(texts, "key")
-        .dropDuplicates(["key", "tile"])
+        screened.join(candidates.select("node", "text"), "node")
         .groupBy("tile", "cell")
         .applyInArrow(lambda cell: tiles.verify(cell, similarity), "label bigint, other bigint")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybrook.llm.core.documents import disclose, enclose, row_key, whole_text
-from tallybrook.llm.core.steps import store
+from tallybrook.llm.core.steps import store, stored
 from tallybrook.llm.core.tasks import map_chunks
 from tallybrook.llm.dedup.units import RUNS, UNITS, cut_out, lines_and_segments, windows_in
 
@@ -71,6 +71,7 @@ def _edit(documents: DataFrame, line_words: int, passage_words: int) -> DataFram
     return joined.select("key", "document", edit(affected, "runs").alias("edit"))
 
 
+@stored
 def _cuts(texts: DataFrame, line_words: int, passage_words: int) -> DataFrame:
     """The ``runs`` of words that each ``key`` loses."""
     split = partial(lines_and_segments, line_words=line_words, passage_words=passage_words)
@@ -78,7 +79,7 @@ def _cuts(texts: DataFrame, line_words: int, passage_words: int) -> DataFrame:
     coarse = store(map_chunks(texts, lambda chunk: split(chunk["text"]), added))
     shared = store(_shared_units(coarse))
 
-    unsettled = texts.join(_runs_by_key(shared.where(~F.col("same"))), "key")
+    unsettled = texts.join(store(_runs_by_key(shared.where(~F.col("same")))), "key")
     fine = map_chunks(
         unsettled,
         lambda chunk: windows_in(chunk["text"], chunk["runs"], passage_words),
@@ -113,7 +114,7 @@ def _shared_units(listed: DataFrame) -> DataFrame:
 
 
 def _runs_by_key(runs: DataFrame) -> DataFrame:
-    return store(runs.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("runs")))
+    return runs.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
 
 
 def _cut_all(texts: pa.Array, runs: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ _LEAST_BITMAP_BITS = 256
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of ``words``-word shingles have ``percent`` of their union in common.
+    """Texts link if their sets of ``words``-word shingles share ``percent`` of their union.
 
     A to Z are lower-cased. A text with fewer words has its whole sequence as its one shingle, and
     a text without words has none and links with nothing.

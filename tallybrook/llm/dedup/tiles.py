@@ -32,8 +32,8 @@ def verify(cell: pa.Table, similarity: Similarity) -> pa.Table:
 
     def linked(first: int, second: int) -> bool:
         smaller, larger = sets[first], sets[second]
-        overlap = np.count_nonzero(larger.take(larger.searchsorted(smaller), mode="clip") == smaller)
-        return similarity.reached(overlap, len(smaller) + len(larger))
+        shared = larger.take(larger.searchsorted(smaller), mode="clip") == smaller
+        return similarity.reached(np.count_nonzero(shared), len(smaller) + len(larger))
 
     labels = cell["label"].to_numpy()
     groups = _connect(cell, labels.copy(), similarity, linked)
@@ -41,7 +41,10 @@ def verify(cell: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _connect(
-    members: pa.Table, groups: np.ndarray, similarity: Similarity, accept: Callable[[int, int], bool]
+    members: pa.Table,
+    groups: np.ndarray,
+    similarity: Similarity,
+    accept: Callable[[int, int], bool],
 ) -> np.ndarray:
     """Merge the ``groups`` of all pairs that pass size, bitmap and ``accept``; sizes ascend."""
     sizes, labels = members["size"].to_numpy(), members["label"].to_numpy()

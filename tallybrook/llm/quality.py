@@ -22,7 +22,7 @@ from tallybrook.functions.text import column
 from tallybrook.llm.core.documents import disclose, enclose, row_key, whole_text
 from tallybrook.llm.core.hashing import hash_rows, hash_spans, hash_windows, within_rows
 from tallybrook.llm.core.ragged import Ragged, covered, ranges, struct_lists
-from tallybrook.llm.core.steps import store
+from tallybrook.llm.core.steps import store, stored
 from tallybrook.llm.core.tasks import Columns, map_chunks
 from tallybrook.llm.core.words import Lines, Words, is_continuation, is_space
 
@@ -67,7 +67,7 @@ def apply_rules(
 ) -> DataFrame:
     """The rows that :func:`assess_documents` keeps, with all their columns, less removed lines."""
     verdicts = _assess(documents, rules, host).select("key", "kept", "removed_lines")
-    changes = store(verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0)).distinct())
+    changes = verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0)).distinct()
     kept = (
         enclose(documents, row_key(host))
         .join(changes, "key", "left")
@@ -78,6 +78,7 @@ def apply_rules(
     return disclose(kept, F.array_join(F.transform(staying, lambda at: F.get("lines", at)), "\n"))
 
 
+@stored
 def _assess(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     texts = documents.select(
         row_key(host).alias("key"), F.xxhash64(column(host)).alias("host"), whole_text()
@@ -87,7 +88,7 @@ def _assess(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     measured = store(map_chunks(texts, _measure, added))
 
     lines = measured.select("key", "host", "wording", F.inline("lines"))
-    removed = store(
+    removed = (
         lines.join(_frequent_lines(measured, lines, rules), ["host", "line"], "semi")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallybrook.llm.core.documents import whole_text
 from tallybrook.llm.core.ragged import Ragged
-from tallybrook.llm.core.steps import store
+from tallybrook.llm.core.steps import store, stored
 from tallybrook.llm.core.tasks import Columns, map_chunks, map_tasks
 from tallybrook.llm.core.words import lower_ascii
 
@@ -62,6 +62,7 @@ def count_events(documents: DataFrame, events: Events) -> DataFrame:
     return subtotals.groupBy("event").agg(F.sum("count").alias("count"))
 
 
+@stored
 def score_documents(
     documents: DataFrame,
     models: Mapping[str, Model],
@@ -74,8 +75,8 @@ def score_documents(
     ``n_seen`` (in training) and ``log_p`` (base 10). A null text is the empty text. Every row is
     scored on its own, whatever its id and however often it is repeated.
     """
-    context = documents.sparkSession.sparkContext
-    heads = {name: context.broadcast(_head(each, broadcast_events)) for name, each in models.items()}
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    heads = {name: broadcast(_head(each, broadcast_events)) for name, each in models.items()}
 
     def look_up(chunk: pa.RecordBatch) -> Columns:
         texts = _texts(chunk)

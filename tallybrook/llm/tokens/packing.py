@@ -50,7 +50,8 @@ def cut_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
     last = ((token_count() - 1) / capacity).cast("int")
     numbers = F.when(token_count() > 0, F.sequence(F.lit(0), last))
     start = F.col("piece").cast("bigint") * capacity
-    ids = F.substring("ids", (start * ID_TYPE.itemsize + 1).cast("int"), capacity * ID_TYPE.itemsize)
+    width = ID_TYPE.itemsize
+    ids = F.substring("ids", (start * width + 1).cast("int"), capacity * width)
     return encoded.select("doc_id", "ids", F.explode(numbers).alias("piece")).select(
         "doc_id",
         "piece",
@@ -79,7 +80,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = _slot_table(list(plan_slots(histogram, capacity)))
 
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw"))
-    ranked = salted.join(groups, ["length", "salt"]).withColumn("rank", within - 1 + F.col("before"))
+    rank = F.col("before") + within - 1
+    ranked = salted.join(groups, ["length", "salt"]).withColumn("rank", rank)
     step = F.col("rank") - F.col("first_rank")
     return (
         ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")

@@ -74,7 +74,8 @@ def test_any_ids_decode_as_in_the_library(decoder, byte_tokenizer, lists):
 
 
 def test_null_and_negative_ids_are_skipped(decoder):
-    assert decoder.decode(pa.array([None, [None, -1, 64], []], pa.list_(pa.int32()))) == ["", "a", ""]
+    lists = pa.array([None, [None, -1, 64], []], pa.list_(pa.int32()))
+    assert decoder.decode(lists) == ["", "a", ""]
 
 
 def test_a_boundary_is_forced_between_bytes_that_no_token_joins():
@@ -97,7 +98,8 @@ def test_a_full_cache_forgets_fragments_but_changes_no_result():
         asked.extend(fragments)
         return Ragged.from_bytes([each * 4 for each in fragments], "<u4")
 
-    cache, fragments = FragmentCache(double, 4), Ragged.from_bytes([b"%d" % n for n in range(9)] * 2)
+    cache = FragmentCache(double, capacity=4)
+    fragments = Ragged.from_bytes([b"%d" % n for n in range(9)] * 2)
     first, second = (cache.encode(fragments, [0, 18]).values.tolist() for _ in range(2))
     assert first == second and len(asked) == 9 + 6
 

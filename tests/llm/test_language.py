@@ -65,7 +65,7 @@ def test_every_row_gets_a_learned_language_unless_it_has_no_letter(spark, corpus
 
 
 def test_the_whole_text_counts_and_a_tie_goes_to_the_first_name(spark):
-    examples = [("abab abba", "second"), ("abab abba", "first"), ("xyz zyx", "other"), ("7", "none")]
+    examples = [("abab abba", "second"), ("abab abba", "first"), ("xyz zyx", "other"), ("7", "no")]
     profiles = learn_languages(frame_of(spark, [document(0, *each) for each in examples]))
     texts = numbered(["abab abba", "abab " * 200 + "xyz zyx " * 20_000])
 

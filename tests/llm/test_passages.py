@@ -40,7 +40,8 @@ def words_left(result):
 
 def test_every_row_loses_exactly_the_words_of_its_repeated_units(spark, corpus):
     folder, rows = corpus
-    assert_rows(words_left(queries.substring_dedup(spark, folder).collect()), plain_words_left(rows))
+    result = queries.substring_dedup(spark, folder).collect()
+    assert_rows(words_left(result), plain_words_left(rows))
 
 
 @pytest.mark.parametrize(("line_words", "passage_words"), [(3, 9), (1, 1), (20, 50)])

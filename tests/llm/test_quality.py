@@ -43,7 +43,8 @@ def test_a_line_goes_only_on_the_host_where_too_many_documents_have_it(spark):
 
 def test_the_limit_grows_with_the_host(spark):
     texts = [prose(30, n) + "\nrare" * (n < 10) + "\ncommon" * (n < 11) for n in range(100)]
-    result = assess_documents(frame_of(spark, numbered(texts)), QualityRules(max_percent_of_host=10))
+    rules = QualityRules(max_percent_of_host=10)
+    result = assess_documents(frame_of(spark, numbered(texts)), rules)
     expected = [*((n, [2]) for n in range(10)), (10, [1])]
     assert_rows(result.where("n_removed_words > 0").select("doc_id", "removed_lines"), expected)
 

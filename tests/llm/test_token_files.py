@@ -89,4 +89,5 @@ def test_tasks_roll_files_and_only_those_in_the_manifest_are_read(spark, tmp_pat
     expected = encode_documents(documents, vocabulary, 1).toArrow().sort_by("doc_id")
     read = read_token_files(spark, folder).toArrow().sort_by("start")
     assert read.drop_columns("start").to_pylist() == expected.to_pylist()
-    assert np.diff(read["start"]).tolist() == [len(ids) // 4 for ids in read["ids"].to_pylist()[:-1]]
+    lengths = [len(ids) // 4 for ids in read["ids"].to_pylist()]
+    assert np.diff(read["start"]).tolist() == lengths[:-1]
