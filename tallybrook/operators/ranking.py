@@ -36,21 +36,21 @@ def top_k_distinct(rows: DataFrame, score: str, then_by: Order, k: int) -> DataF
     return top_k(contenders.distinct(), order, k)
 
 
-def top_k_distinct_per(rows: DataFrame, key: str, score: str, then_by: Order, k: int) -> DataFrame:
-    """:func:`top_k_distinct` for each value of ``key``.
+def top_k_distinct_per_day(rows: DataFrame, score: str, then_by: Order, k: int) -> DataFrame:
+    """:func:`top_k_distinct` for each date in the column ``day``.
 
-    Each key's leading scores are stored, so that Spark knows whether it may broadcast them. Spark
-    applies a limit on row numbers before the shuffle too, so no task gathers a whole key.
+    The ``k`` leading scores of each day are broadcast, so the calendar bounds their number. Spark
+    applies a limit on row numbers before the shuffle too, so no task gathers a whole day.
     """
 
     def first_k(candidates: DataFrame, order: Order) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy("day").orderBy(*order))
         return candidates.distinct().withColumn("_place", place).where(F.col("_place") <= k)
 
     order = [F.desc_nulls_last(score), *then_by]
-    leading = materialize(first_k(rows.select(key, score), order[:1])).toDF("_key", "_score", "_")
-    contends = F.col(key).eqNullSafe(F.col("_key")) & F.col(score).eqNullSafe(F.col("_score"))
-    return first_k(rows.join(leading, contends, "semi"), order).drop("_place")
+    leading = first_k(rows.select("day", score), order[:1]).toDF("_day", "_score", "_place")
+    contends = F.col("day").eqNullSafe(F.col("_day")) & F.col(score).eqNullSafe(F.col("_score"))
+    return first_k(rows.join(F.broadcast(leading), contends, "semi"), order).drop("_place")
 
 
 def number_winners(winners: DataFrame, order: Order) -> DataFrame:

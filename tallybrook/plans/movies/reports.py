@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybrook.functions.numbers import finite_double, is_finite, ratio
 from tallybrook.operators.aggregates import count_rows, sum_by
 from tallybrook.operators.filters import where_at_least, where_equal
-from tallybrook.operators.ranking import top_k, top_k_distinct, top_k_distinct_per
+from tallybrook.operators.ranking import top_k, top_k_distinct, top_k_distinct_per_day
 from tallybrook.streaming.history import DailyHistory
 from tallybrook.streaming.reports import Appended, BestSoFar, FirstRows, Replaced, Upserted
 
@@ -104,7 +104,7 @@ def dated_ratings(movies: DataFrame) -> DataFrame:
 
 def best_of_each_day(dated: DataFrame) -> DataFrame:
     """Of :func:`dated_ratings`, the only ones that can ever enter the leaderboard."""
-    return top_k_distinct_per(dated, "day", "rating", [F.asc_nulls_last("name")], LEADERBOARD_SIZE)
+    return top_k_distinct_per_day(dated, "rating", [F.asc_nulls_last("name")], LEADERBOARD_SIZE)
 
 
 def leaderboards(best: DataFrame) -> DataFrame:
