@@ -1,5 +1,8 @@
 """Applying the merges of a BPE vocabulary over bytes to many fragments at once."""
 
+import heapq
+from collections.abc import Iterator
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -11,6 +14,8 @@ from tallybrook.llm.tokens.vocabulary import ID_TYPE
 # The bytes that a byte-level vocabulary writes as themselves. The rest become U+0100 and onwards.
 _PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 _OTHER_WAYS_TO_MERGE = ("dropout", "continuing_subword_prefix", "ignore_merges")
+# Merging in bulk takes a pass per rank, which would be quadratic in a long fragment.
+_LONGEST_IN_BULK = 256
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -48,15 +53,26 @@ class Merges:
 
     def apply(self, fragments: Ragged) -> Ragged:
         """In each row of symbols, merge the pair of lowest rank until none is left."""
+        long = fragments.lengths > _LONGEST_IN_BULK
+        short = fragments.heads(np.where(long, 0, fragments.lengths))
+        finished = [(short.values[:0], short.offsets[:0]), *self._in_bulk(short)]
+        for row in np.flatnonzero(long):
+            merged = self._one_by_one(fragments[row].tolist())
+            finished.append((merged, np.full(len(merged), row)))
+        symbols, owners = map(np.concatenate, zip(*finished, strict=True))
+        ids = symbols[np.argsort(owners, kind="stable")].astype(ID_TYPE)
+        return Ragged(ids, offsets_of(np.bincount(owners, minlength=len(fragments))))
+
+    def _in_bulk(self, fragments: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """After each pass over all rows, the symbols of those that are finished, and their rows."""
         symbols, owners = fragments.values, fragments.owners
         no_merge = len(self._merged)
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
-        finished = [(symbols[:0], owners[:0])]
         while len(symbols):
             firsts = np.flatnonzero(np.diff(owners, prepend=-1))
             best = np.minimum.reduceat(ranks, firsts).repeat(np.diff(firsts, append=len(ranks)))
             done = best == no_merge
-            finished.append((symbols[done], owners[done]))
+            yield symbols[done], owners[done]
             chosen = _leftmost_apart(np.flatnonzero((ranks == best) & ~done))
             symbols[chosen] = self._merged[ranks[chosen]]
             ranks[chosen] = -1
@@ -66,9 +82,32 @@ class Merges:
             changed = np.flatnonzero(ranks < 0)
             touched = np.concatenate([changed, changed[changed > 0] - 1])
             ranks[touched] = self._ranks(symbols, owners, touched)
-        symbols, owners = map(np.concatenate, zip(*finished, strict=True))
-        ids = symbols[np.argsort(owners, kind="stable")].astype(ID_TYPE)
-        return Ragged(ids, offsets_of(np.bincount(owners, minlength=len(fragments))))
+
+    def _one_by_one(self, symbols: list[int]) -> list[int]:
+        """Merge one row with a queue of pairs. A place that has been merged away holds -1."""
+        symbols = [-1, *symbols, -1]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+
+        def rank_at(place: int) -> int | None:
+            return self._rank_of_pair.get(symbols[place] << 32 | symbols[after[place]])
+
+        def queued(*places: int) -> list[tuple[int, int]]:
+            return [(rank, place) for place in places if (rank := rank_at(place)) is not None]
+
+        queue = sorted(queued(*range(len(symbols) - 1)))
+        while queue:
+            rank, place = heapq.heappop(queue)
+            if rank_at(place) == rank:
+                symbols[place], symbols[after[place]] = int(self._merged[rank]), -1
+                after[place] = after[after[place]]
+                before[after[place]] = place
+                for pair in queued(before[place], place):
+                    heapq.heappush(queue, pair)
+        return [symbol for symbol in symbols if symbol >= 0]
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
 
     def _ranks(self, symbols: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the merge of the symbol at each place with the next of its fragment."""

@@ -66,6 +66,11 @@ def test_spaces_contractions_and_special_tokens_combine_in_any_way(encoder, byte
     assert_encoded_alike(encoder, byte_tokenizer, texts)
 
 
+def test_a_long_text_without_any_boundary_is_merged_alike(encoder, byte_tokenizer):
+    endless_word = "".join(random.Random(0).choices("etaoinsr", k=100_000))
+    assert_encoded_alike(encoder, byte_tokenizer, [endless_word, "short", "a" * 1001, " " * 999])
+
+
 @many_examples
 @given(lists=st.lists(st.lists(st.integers(0, 300) | st.integers(50_000, 50_300)), min_size=1))
 def test_any_ids_decode_as_in_the_library(decoder, byte_tokenizer, lists):
