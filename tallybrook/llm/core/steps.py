@@ -1,7 +1,7 @@
 """Intermediate tables between the steps of an operator.
 
 They lie in the shared folder, so a lost executor costs only its running tasks and row numbers
-stay what they were. They also keep frequent keys harmless. Totals by key are always folded before
+stay what they were. They also keep frequent keys harmless. Totals by key are folded before
 the shuffle and stored before they are joined back. That join is then between two plain shuffles,
 and adaptive execution splits a frequent key's partition over as many tasks as it needs, which it
 cannot do for a join that sits directly on an aggregate.

@@ -67,7 +67,7 @@ def apply_rules(
 ) -> DataFrame:
     """The rows that :func:`assess_documents` keeps, with all their columns, less removed lines."""
     verdicts = _assess(documents, rules, host).select("key", "kept", "removed_lines")
-    changes = verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0)).distinct()
+    changes = store(verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0)).distinct())
     kept = (
         enclose(documents, row_key(host))
         .join(changes, "key", "left")
@@ -88,7 +88,7 @@ def _assess(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     measured = store(map_chunks(texts, _measure, added))
 
     lines = measured.select("key", "host", "wording", F.inline("lines"))
-    removed = (
+    removed = store(
         lines.join(_frequent_lines(measured, lines, rules), ["host", "line"], "semi")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed"))
