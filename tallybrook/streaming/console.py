@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybrook.storage.tables import Table
-from tallybrook.storage.workspace import cached, scratch_folder
+from tallybrook.storage.workspace import scratch_folder, temporary_table
 from tallybrook.streaming.reports import (
     Appended,
     AppendLog,
@@ -36,8 +37,12 @@ def print_stream(
 
     def show(batch: DataFrame, batch_id: int) -> None:
         # Reading the whole batch, not only the rows shown, is what makes Spark save its state.
-        with cached(batch):
-            _print_batch(batch, batch_id, max_rows)
+        # It is stored and not cached, because Spark cannot read a sorted batch from its cache.
+        cells = batch.toDF(*(f"cell_{index}" for index in range(len(batch.columns))))
+        numbered = cells.withColumn("place", F.monotonically_increasing_id())
+        with temporary_table(numbered) as stored:
+            in_order = stored.orderBy("place").drop("place").toDF(*batch.columns)
+            _print_batch(in_order, batch_id, max_rows)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(show)
     return start_stream(writer, scratch_folder(rows.sparkSession), every)

@@ -8,7 +8,6 @@ repeats it after a failure.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import ClassVar, Self
@@ -82,9 +81,14 @@ class TableReport(LiveReport):
             return self.at_rest(spark.createDataFrame([], source.schema).limit(0))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) if self.observer else nullcontext():
+            if self.observer is None:
                 self.store_once(table, batch, batch_id)
-                if self.observer:
+            elif self.output_mode == "complete":
+                self.store_once(table, batch, batch_id)
+                self.observer(batch_id, table.read(), table)
+            else:
+                with cached(batch):
+                    self.store_once(table, batch, batch_id)
                     self.observer(batch_id, batch, table)
 
         return self.plan(source).writeStream.foreachBatch(on_batch), read

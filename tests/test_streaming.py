@@ -260,6 +260,14 @@ def test_the_console_prints_up_to_the_row_limit_in_each_mode(spark, tmp_path, ca
     assert "Batch 0: 5 rows" in printed and printed.count("Film") == 3
 
 
+def test_the_console_prints_a_sorted_aggregate(spark, tmp_path, capsys):
+    add_to_table(tmp_path, "vehicles", [vehicle(1, fuel_con_hwy=6.5)])
+    source = stream_table(spark, str(tmp_path), "vehicles")
+    await_all([print_report(source, vehicles.LIVE_REPORTS["highway_frequency"])])
+    await_all([print_stream(vehicles.highway_frequency(source), "complete")])
+    assert capsys.readouterr().out.count("6.5|") == 2
+
+
 def test_the_console_prints_a_running_top_k(spark, tmp_path, capsys):
     add_to_table(tmp_path, "movies", [movie(1), movie(2, rating=9.0)])
     source = stream_table(spark, str(tmp_path), "movies")
