@@ -16,7 +16,7 @@ from tallybrook.llm.core.words import WHITE_SPACE, Words
 from tallybrook.llm.tokens.latin import LatinWords
 from tallybrook.llm.tokens.vocabulary import ID_TYPE, FragmentCache, Vocabulary
 
-_PROBE_WORDS = ("It's", "a", "12", "3.", "!?", "'s", "́é", "漢字", "end")
+_PROBE_WORDS = ("It's", "a", "12", "3.", "!?", "'s", "\u0301é", "漢字", "end")
 
 
 class DocumentEncoder:

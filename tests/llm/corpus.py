@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "Two  WORDS\n",
     "12 345 6789 !!! ... ### <|endoftext|><|endoftext|> <|endof",
     "it's they'LL 'tis we've\t'd ''s I'm' 're\n\n  x   y \n",
-    "naïve café İstanbul ΟΔΟΣ 漢字かな 🙂👩‍👩‍👧 ﻿bom �",
-    "no break wide line\x85next\x1cfile \0nul\0",
+    "naïve cafe\u0301 İstanbul ΟΔΟΣ 漢字かな 🙂👩\u200d👩\u200d👧 \ufeffbom \ufffd",
+    "no\u00a0break\u2003wide\u2028line\x85next\x1cfile \0nul\0",
     "a" * 3000,
     "again and " * 200,
     "same line\nsame line\nsame line \r\nSame line\n\n\nsame line",

@@ -16,7 +16,7 @@ from tallybrook.llm.tokens.boundaries import ForcedBoundaries
 from tallybrook.llm.tokens.vocabulary import FragmentCache, Vocabulary
 from tests.support import assert_rows
 
-PIECES = [*" \n\t 　\x1c\x85'stdm1½é!", "  ", "re", "ll", "ve", "<|endoftext|>", "aaa", "<|"]
+PIECES = [*" \n\t\u00a0\u3000\x1c\x85'stdm1½é!", "  ", "re", "ll", "ve", "<|endoftext|>", "aaa", "<|"]
 TEXTS = st.lists(
     st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=14).map("".join),
     min_size=1,

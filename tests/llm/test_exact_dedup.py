@@ -63,7 +63,7 @@ def test_a_folder_without_files_gives_no_decisions(spark, tmp_path, output):
 
 
 def test_texts_are_compared_unchanged_and_a_repeated_row_stays_once(spark):
-    rows = numbered(["é", "é", "É", "é ", "é"])
+    rows = numbered(["é", "e\u0301", "É", "é ", "é"])
     assert_rows(drop_exact_copies(frame_of(spark, rows * 2)), [row.values() for row in rows[1:]])
 
 

@@ -115,7 +115,7 @@ def test_a_tree_can_be_trained_on_ones_own_labels(spark):
         ("<p hidden>no<p>yes<div style='DISPLAY: none'><p>no</div><svg/>so", ["yes", "so"]),
         ("<select><option>no</select></div>kept<script>never closed", ["kept"]),
         ("kept<p class='cut off", ["kept"]),
-        (f"&#{'9' * 5000};", ["�"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
     ids=range(8),
 )

@@ -42,7 +42,7 @@ def tokenizer_and_encoder(request):
 
 
 @many_examples
-@given(texts=st.lists(st.text() | st.text("aΣ's1 \ń !") | st.sampled_from(ODD_TEXTS[1:])))
+@given(texts=st.lists(st.text() | st.text("aΣ's1 \n\u0301\u00a0!") | st.sampled_from(ODD_TEXTS[1:])))
 def test_documents_get_the_librarys_ids_and_the_end_id(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
