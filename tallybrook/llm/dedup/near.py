@@ -7,11 +7,15 @@
    above. Only the members that pass get their text, for an exact intersection of sorted arrays.
 4. The links are closed into components.
 
-A large bucket is nearly always one family of near copies. Its blocks are first tiled as a chain,
-which is linear work and connects the family. The full grid of tiles is then needed only for the
-members that stayed outside the bucket's largest component.
+Two things make a bucket large, and neither leads to comparing all its pairs. A family of near
+copies is connected by tiling the bucket's blocks as a chain; only the few members left outside its
+largest component must then meet all the others. If many are left outside, they are unrelated texts
+that share a long passage. They are bucketed anew by the rarest of all their shingles, which parts
+them unless that passage is nearly all they have.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,11 +25,12 @@ from tallybrook.llm.core.steps import store, stored
 from tallybrook.llm.core.tasks import map_chunks
 from tallybrook.llm.dedup import tiles
 from tallybrook.llm.dedup.components import connected_components
-from tallybrook.llm.dedup.shingles import SKETCH, Similarity, sketch
+from tallybrook.llm.dedup.shingles import PREFIX, SKETCH, Similarity, longest_prefix, sketch
 
-# A tile is two blocks. A block has about this many members, fewer if their sets are large.
+# A block has about this many members, fewer if their sets are large.
 BLOCK_MEMBERS = 1024
 _SHINGLES_PER_MEMBER = 512
+_BLOCKS_PER_TILE = 2
 _BAND_RATIO = 1.25
 
 
@@ -56,16 +61,30 @@ def _classify(documents: DataFrame, similarity: Similarity, block_members: int)
     sketches = map_chunks(texts, lambda chunk: sketch(chunk["text"], similarity), SKETCH)
     sketches = store(sketches.withColumn("row", F.monotonically_increasing_id()))
     nodes = _distinct_sets(sketches)
+    return _describe(sketches, _with_labels(nodes, _roots(nodes, texts, similarity, block_members)))
+
 
+def _roots(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_members: int
+) -> DataFrame:
+    """The connected components of all links between ``nodes``."""
     members = _bucket_members(nodes, similarity, block_members)
     candidates = _candidates(nodes.join(members, "node", "semi"), texts)
-    labelled = members.withColumn("label", F.col("node"))
-    roots = connected_components(_links(_chained_tiles(labelled), candidates, similarity))
-    crowded = members.where(F.col("blocks") > 2)
-    if not crowded.isEmpty():
-        remaining = _links(_remaining_tiles(_with_labels(crowded, roots)), candidates, similarity)
-        roots = connected_components(roots.union(remaining))
-    return _describe(sketches, _with_labels(nodes, roots))
+    links = partial(_links, candidates=candidates, similarity=similarity)
+    roots = connected_components(links(_chained_tiles(members.withColumn("label", F.col("node")))))
+
+    unsettled = _unsettled(members, roots)
+    mixed = F.col("outer_blocks") > _BLOCKS_PER_TILE
+    if not unsettled.where(mixed).isEmpty():
+        strangers = candidates.select("node", "text").join(unsettled.where(mixed), "node", "semi")
+        whole = map_chunks(strangers, lambda each: longest_prefix(each["text"], similarity), PREFIX)
+        members = _bucket_members(store(whole), similarity, block_members)
+        chained = _chained_tiles(_with_labels(members, roots))
+        roots = connected_components(roots.union(links(chained)))
+        unsettled = unsettled.where(~mixed).union(_unsettled(members, roots))
+    if not unsettled.isEmpty():
+        roots = connected_components(roots.union(links(_remaining_tiles(unsettled))))
+    return roots
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -131,29 +150,36 @@ def _hubs(nodes: DataFrame) -> DataFrame:
 def _chained_tiles(members: DataFrame) -> DataFrame:
     """Tile i holds blocks i and i + 1, which is all of a bucket of one or two blocks."""
     block = _block(F.col("blocks"))
-    last_tile = F.greatest(F.col("blocks") - 2, F.lit(0))
+    last_tile = F.greatest(F.col("blocks") - _BLOCKS_PER_TILE, F.lit(0))
     numbers = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_tile))
     tiled = members.withColumn("number", F.explode(numbers))
     return tiled.select(F.xxhash64("bucket", "number").alias("tile"), "node", "label")
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its bucket's largest component meets all the others."""
-    members = store(members.drop("blocks"))
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The labelled members of the buckets in which the chained tiles may have missed a link.
+
+    Such a bucket's ``largest`` component fills ``inner_blocks``, and the rest ``outer_blocks``.
+    """
+    members = store(_with_labels(members.where(F.col("blocks") > _BLOCKS_PER_TILE), roots))
     shares = members.groupBy("bucket", "label").agg(F.sum("share").alias("share"))
     plans = shares.groupBy("bucket").agg(
         F.max_by("label", "share").alias("largest"),
         F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
         F.ceil(F.max("share")).alias("inner_blocks"),
     )
+    return store(members.join(store(plans.where(F.col("outer_blocks") > 0)), "bucket"))
+
+
+def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its bucket's largest component meets all the others."""
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
     inside = F.col("label") == F.col("largest")
     block = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
     met = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     tile = F.xxhash64("bucket", F.least("block", "met"), F.greatest("block", "met"))
     return (
-        members.join(store(plans.where(outer > 0)), "bucket")
-        .select("bucket", "node", "label", block.alias("block"), F.explode(met).alias("met"))
+        unsettled.select("*", block.alias("block"), F.explode(met).alias("met"))
         .where(F.col("block") != F.col("met"))
         .select(tile.alias("tile"), "node", "label")
     )

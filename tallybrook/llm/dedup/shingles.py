@@ -10,7 +10,8 @@ from tallybrook.llm.core.ragged import Ragged, offsets_of, ranges
 from tallybrook.llm.core.tasks import Columns
 from tallybrook.llm.core.words import Words, lower_ascii
 
-SKETCH = "size bigint, digest binary, prefix array<bigint>, spare int, bitmap binary"
+PREFIX = "size bigint, prefix array<bigint>, spare int"
+SKETCH = f"{PREFIX}, digest binary, bitmap binary"
 
 _LENGTH_BITS = 6
 _LEAST_BITMAP_BITS = 256
@@ -88,6 +89,16 @@ def sketch(texts: pa.Array, similarity: Similarity) -> Columns:
     }
 
 
+def longest_prefix(texts: pa.Array, similarity: Similarity) -> Columns:
+    """A :data:`PREFIX` that is the whole set, of which all but one shared shingle can be spared."""
+    sets = shingle_sets(texts, similarity.words)
+    return {
+        "size": sets.lengths,
+        "prefix": Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
+        "spare": similarity.least_overlap(sets.lengths) - 1,
+    }
+
+
 def _margin(sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
     least = similarity.least_overlap(sizes)
     return np.minimum((sizes - least) // 4 + 8, np.maximum(least - 1, 0))

@@ -75,18 +75,19 @@ def test_no_link_is_lost_however_small_the_tiles(spark, similarity, block_member
     assert_rows(classes, plain_classes(rows, similarity))
 
 
-def test_a_large_family_of_near_copies_takes_linear_work(spark, monkeypatch):
-    original, links, tiled = prose(200, "family"), near._links, []
+@pytest.mark.parametrize(("own_words", "components"), [(1, 1), (80, 1200)])
+def test_a_passage_in_every_text_takes_linear_work(spark, monkeypatch, own_words, components):
+    passage, links, tiled = prose(200, "shared"), near._links, []
 
-    def counting(members, *others):
+    def counting(members, **others):
         tiled.append(members.count())
-        return links(members, *others)
+        return links(members, **others)
 
     monkeypatch.setattr(near, "_links", counting)
-    documents = frame_of(spark, numbered([edited(original, 1, seed) for seed in range(1200)]))
-    classes = near.similarity_classes(documents, block_members=16)
-    assert_rows(classes.select("component_id").distinct(), [(0,)])
-    assert sum(tiled) < 20 * 1200
+    texts = [f"{passage} {prose(own_words, seed)}" for seed in range(1200)]
+    classes = near.similarity_classes(frame_of(spark, numbered(texts)), block_members=16)
+    assert classes.select("component_id").distinct().count() == components
+    assert sum(tiled) < 20 * len(texts)
 
 
 def test_the_threshold_itself_links_and_one_row_of_a_class_stays(spark):
