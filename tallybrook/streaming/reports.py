@@ -140,6 +140,8 @@ class Upserted(TableReport):
     output_mode = "update"
 
     def open_table(self, spark: SparkSession, folder: str) -> Table:
+        if ResultTable(spark, folder).exists():
+            raise RuntimeError(f"{folder} holds a table that takes no upserts; use a new folder")
         return KeyedTable(spark, folder, self.keys)
 
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tallybrook.plans.movies import reports as movies
 from tallybrook.plans.vehicles import reports as vehicles
 from tallybrook.session import session_settings
 from tallybrook.sources.tables import read_table, stream_table
-from tallybrook.storage.tables import KeyedTable, read_output
+from tallybrook.storage.tables import KeyedTable, ResultTable, read_output
 from tallybrook.streaming.console import print_report, print_reports, print_stream
 from tallybrook.streaming.reports import Appended, Replaced, unchanged
 from tallybrook.streaming.runner import await_all, run_report, run_side_by_side, start_report
@@ -239,6 +239,13 @@ def test_resuming_with_another_report_or_parameter_is_refused(spark, tmp_path, o
     assert_rows(run_report(source, dramas.with_parameters(genre="Drama"), output), [(1,)])
 
 
+def test_upserts_into_a_table_of_another_layout_are_refused(spark, tmp_path, output):
+    add_to_table(tmp_path, "movies", [movie(1)])
+    ResultTable(spark, output).write(spark.range(1))
+    with pytest.raises(RuntimeError, match="takes no upserts"):
+        run_report(stream_table(spark, str(tmp_path), "movies"), movies.CATALOGUE, output)
+
+
 @pytest.mark.parametrize(("asked", "expected"), [(None, 64), (3, 3)])
 def test_state_is_partitioned_as_the_caller_says(spark, tmp_path, output, asked, expected):
     add_to_table(tmp_path, "movies", [movie(1)])
