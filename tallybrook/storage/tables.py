@@ -56,7 +56,7 @@ class Table(ABC):
         """The table's rows as they are now."""
 
     def last_write(self) -> DataFrame:
-        """The rows of the last write alone."""
+        """The rows in the folder of the last write alone."""
         return self._scan(self._versions.newest())
 
     def _scan(self, *folders: str) -> DataFrame:
@@ -99,34 +99,26 @@ class ResultTable(Table):
         return self.last_write()
 
 
-class KeyedTable(Table):
-    """A table with the last row written for each value of ``keys``; null is a value.
+class LayeredTable(Table):
+    """A table in which a write stores only the rows that it is given, over the earlier ones.
 
-    A write stores only the rows that it is given, as a layer over the earlier ones, and notes
-    which layers lie beneath. At ``MAX_LAYERS`` the newest layers of like size are merged into the
-    next write, so a row is rewritten only a logarithmic number of times.
+    Each layer notes which ones lie beneath it, so a reader needs only the newest note. At
+    ``max_layers`` the newest layers of like size are merged into the next write. A read then opens
+    few folders after any number of writes, and a row is rewritten a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
-        super().__init__(spark, posixpath.join(path, "layers"))
-        self._keys = list(keys)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """The table at ``path``, under the keys that it was written with."""
-        table = cls(spark, path)
-        if table.exists():
-            table._keys = table._note(table._versions.newest())["keys"]
-        return table
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = MAX_LAYERS) -> None:
+        super().__init__(spark, path)
+        self._max_layers = max_layers
 
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         layers = self._layers() if self.exists() else []
-        merged = self._newest_of_like_size(layers) if len(layers) >= MAX_LAYERS else []
+        merged = self._newest_of_like_size(layers) if len(layers) >= self._max_layers else []
         beneath = [posixpath.basename(folder) for folder in layers[len(merged) :]]
-        note = json.dumps({"keys": self._keys, "beneath": beneath}).encode()
-        layer = self._latest([rows, *map(self._scan, merged)])
+        note = json.dumps({**self._properties(), "beneath": beneath}).encode()
+        layer = self._merge([rows, *map(self._scan, merged)])
 
         def fill(folder: str) -> None:
             layer.write.mode("append").partitionBy(*partition_by).parquet(folder)
@@ -135,14 +127,13 @@ class KeyedTable(Table):
         self._commit(fill, rows.schema, version)
         self._retire(merged)
 
-    def read(self) -> DataFrame:
-        *newer, oldest = map(self._scan, self._layers())
-        if not newer:
-            return oldest
-        changed = self._latest(newer)
-        changed_keys = changed.select(F.struct(*map(column, self._keys)).alias("_changed"))
-        matches = (column(key).eqNullSafe(F.col("_changed")[key]) for key in self._keys)
-        return oldest.join(changed_keys, reduce(and_, matches, F.lit(True)), "anti").union(changed)
+    @abstractmethod
+    def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
+        """The rows of one layer that can take the place of these."""
+
+    def _properties(self) -> dict[str, list[str]]:
+        """What a reader has to know besides the layers."""
+        return {}
 
     def _note(self, layer: str) -> dict[str, list[str]]:
         return json.loads((SharedPath(self._spark, layer) / _LAYER_NOTE).read_bytes())
@@ -160,7 +151,35 @@ class KeyedTable(Table):
             count += 1
         return layers[:count]
 
-    def _latest(self, newest_first: list[DataFrame]) -> DataFrame:
+
+class KeyedTable(LayeredTable):
+    """A table with the last row written for each value of ``keys``; null is a value."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+        super().__init__(spark, posixpath.join(path, "layers"))
+        self._keys = list(keys)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table at ``path``, under the keys that it was written with."""
+        table = cls(spark, path)
+        if table.exists():
+            table._keys = table._note(table._versions.newest())["keys"]
+        return table
+
+    def read(self) -> DataFrame:
+        *newer, oldest = map(self._scan, self._layers())
+        if not newer:
+            return oldest
+        changed = self._merge(newer)
+        changed_keys = changed.select(F.struct(*map(column, self._keys)).alias("_changed"))
+        matches = (column(key).eqNullSafe(F.col("_changed")[key]) for key in self._keys)
+        return oldest.join(changed_keys, reduce(and_, matches, F.lit(True)), "anti").union(changed)
+
+    def _properties(self) -> dict[str, list[str]]:
+        return {"keys": self._keys}
+
+    def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
         if len(newest_first) == 1:
             return newest_first[0]
         aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
@@ -169,16 +188,20 @@ class KeyedTable(Table):
         return together.groupBy(*map(column, self._keys)).agg(row).select("_row.*")
 
 
-class LogTable(Table):
+class LogTable(LayeredTable):
     """A table whose rows are those of all its writes together."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, posixpath.join(path, "log"))
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = MAX_LAYERS) -> None:
+        super().__init__(spark, posixpath.join(path, "log"), max_layers)
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been logged at {self._versions.path}")
-        return self._scan(*self._versions.newest_first())
+        return self._scan(*self._layers())
+
+    def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
+        # Without rebalancing, each small file would only be copied.
+        return reduce(DataFrame.unionByName, newest_first).hint("rebalance")
 
 
 def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:

@@ -36,13 +36,9 @@ class VersionedFolder:
             return self._last_written
         return next((number for number, _ in self._committed()), None)
 
-    def newest_first(self) -> Iterator[str]:
-        """The folder of each version."""
-        return (folder for _, folder in self._committed())
-
     def newest(self) -> str:
         """The folder of the last version."""
-        for folder in self.newest_first():
+        for _, folder in self._committed():
             return folder
         raise FileNotFoundError(f"nothing has been stored at {self.path}")
 

@@ -206,7 +206,9 @@ class FirstRows(Selection):
     ``pick`` says which come first within a batch, which a streaming ``limit`` leaves to chance.
     """
 
-    table_type = LogTable
+    def open_table(self, spark: SparkSession, folder: str) -> Table:
+        # Each write but the first adds a row, so none is merged and the last has just the new rows.
+        return LogTable(spark, folder, max_layers=self.k + 1)
 
     def next_write(self, table: Table, batch: DataFrame) -> DataFrame | None:
         if not table.exists():

@@ -88,6 +88,27 @@ def test_a_log_holds_all_its_writes_and_refuses_an_old_version(spark, tmp_path):
         log.write(spark.range(1), version=4)
 
 
+def test_a_long_log_is_read_from_few_files_and_keeps_repeated_rows(spark, tmp_path):
+    writes = MAX_LAYERS + 2
+    for number in range(writes):
+        LogTable(spark, str(tmp_path)).write(spark.range(number, number + 2, numPartitions=1))
+
+    stored = read_output(spark, str(tmp_path))
+    assert_rows(stored, [(number + step,) for number in range(writes) for step in range(2)])
+    assert len(stored.inputFiles()) == 2
+
+
+def test_a_merge_that_was_cut_off_loses_and_doubles_no_entry(spark, tmp_path):
+    for number in range(3):
+        LogTable(spark, str(tmp_path), max_layers=2).write(spark.range(number, number + 1))
+    max(tmp_path.glob("log/*/_COMMITTED")).unlink()
+
+    log = LogTable(spark, str(tmp_path), max_layers=2)
+    assert_rows(log.read(), [(0,), (1,)])
+    log.write(spark.range(2, 3))
+    assert_rows(log.read(), [(0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("kind", [ResultTable, KeyedTable, LogTable])
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path, kind):
     with pytest.raises(FileNotFoundError, match="absent"):
