@@ -25,6 +25,7 @@ from tallybrook.operators.cleaning import derive_once, normalize_name, parse_col
 from tallybrook.operators.profiling import profile_text
 from tallybrook.sources import schemas
 from tallybrook.sources.tables import watch_options
+from tallybrook.storage.files import files_by_path
 from tallybrook.storage.workspace import temporary_table
 
 _PROFILE_COLUMNS = "position int, column_name string, data_type string, null_count bigint"
@@ -88,7 +89,7 @@ class CsvFolder:
 
     def header(self) -> list[str | None]:
         """The header cells of the first file by path that has any; an empty cell is None."""
-        for file in sorted(self._lines().inputFiles()):
+        for file in files_by_path(self._lines()):
             lines = self.spark.read.csv(literal_path(file), **_WHOLE_LINES)
             if found := self._with_cells(lines).select(F.transform("cells", csv_value)).first():
                 return found[0]

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -91,3 +91,14 @@ class OwnFolder(SharedPath):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+def files_by_path(scan: DataFrame) -> Iterator[str]:
+    """The URIs of the files that ``scan`` reads, in order, fetched only as they are asked for.
+
+    ``inputFiles`` would bring every name into Python, with one call to the JVM for each.
+    """
+    jvm, files = scan.sparkSession._jvm, scan._jdf.inputFiles()
+    by_text = getattr(getattr(jvm, "scala.math.Ordering$String$"), "MODULE$")
+    getattr(jvm, "scala.util.Sorting").quickSort(files, by_text)
+    return (files[place] for place in range(len(files)))
