@@ -46,16 +46,22 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Elements, and such words, that mark an article.
+_ARTICLE_ELEMENTS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Class names like these describe a page, not the element that carries them.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
 
 class Setting(NamedTuple):
-    """What the elements around a piece of text say about it."""
+    """What the elements around a piece of text say about it.
+
+    ``furniture`` counts those that are marked as such; ``around_article`` of them hold all of the
+    ``article`` that the text is in.
+    """
 
     article: bool = False
-    furniture: bool = False
+    furniture: int = 0
+    around_article: int = 0
     form: bool = False
     headline: bool = False
     link: bool = False
@@ -175,12 +181,15 @@ def _setting(outer: Setting, name: str, attributes: str) -> Setting:
         names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         telling = " ".join(each for each in names if not each.startswith(_DESCRIPTIVE))
         hints = {part.lower() for part in _NAME_PART.findall(telling)}
-    furniture = name in _FURNITURE_ELEMENTS or not hints.isdisjoint(_FURNITURE_WORDS)
-    article = not furniture and not _ARTICLE_WORDS.isdisjoint({name, *hints})
+    marked = name in _FURNITURE_ELEMENTS or not hints.isdisjoint(_FURNITURE_WORDS)
+    furniture = marked + (0 if name == "main" else outer.furniture)
+    article = name in _ARTICLE_ELEMENTS or not (marked or hints.isdisjoint(_ARTICLE_WORDS))
+    same_article = outer.article and name not in _ARTICLE_ELEMENTS
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     return Setting(
         article=outer.article or article,
-        furniture=furniture or (outer.furniture and name != "main"),
+        furniture=furniture,
+        around_article=outer.around_article if same_article else furniture,
         # Some frameworks wrap a whole page in one form.
         form=name == "form" or (outer.form and not article),
         headline=outer.headline or name == "h1",

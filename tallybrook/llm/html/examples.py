@@ -28,9 +28,9 @@ class _Part(NamedTuple):
     beside_paragraphs: float = 0
 
 
-_AROUND = Setting(furniture=True)
+_AROUND = Setting(furniture=1)
 _WITHIN = Setting(article=True)
-_INSET = Setting(article=True, furniture=True)
+_INSET = Setting(article=True, furniture=1)
 _PROSE_LINKS = (0, 0, 0, 0, 0.05, 0.15, 0.3, 0.45)
 
 # In page order. The numbers of blocks, and of words in each, lie between the two given. The last
@@ -78,7 +78,7 @@ def _page(
             continue
         markup = part.markup._replace(
             article=part.markup.article and marks_article,
-            furniture=part.markup.furniture and marks_furniture,
+            furniture=part.markup.furniture if marks_furniture else 0,
         )
         container = 0 if flat or chance.random() < part.beside_paragraphs else number
         fewest, most = part.words

@@ -44,7 +44,7 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
     claims, prose = _claims(blocks), Counter()
     for block, claim in zip(blocks, claims, strict=True):
         if claim is not Claim.IN_FURNITURE:
-            prose[block.container] += block.words * (1 - block.link_density)
+            prose[block.container] += _unlinked_words(block)
     fullest = max([1, *prose.values()])
     padded = [_EDGE, *blocks, _EDGE]
     for place, claim in enumerate(claims):
@@ -63,7 +63,8 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
 
 
 def _claims(blocks: Sequence[Block]) -> list[Claim]:
-    stated = [_stated_claim(block.setting) for block in blocks]
+    wrappers = _wrappers(blocks)
+    stated = [_stated_claim(block.setting, wrappers) for block in blocks]
     implied = Claim.NONE
     if Claim.IN_ARTICLE in stated:
         implied = Claim.OUTSIDE_ARTICLE
@@ -72,8 +73,28 @@ def _claims(blocks: Sequence[Block]) -> list[Claim]:
     return [implied if claim is Claim.NONE else claim for claim in stated]
 
 
-def _stated_claim(setting: Setting) -> Claim:
-    # An article's headline often stands in a header element of its own.
-    if (setting.furniture or setting.form) and not (setting.article and setting.headline):
-        return Claim.IN_FURNITURE
-    return Claim.IN_ARTICLE if setting.article else Claim.NONE
+def _stated_claim(setting: Setting, wrappers: int) -> Claim:
+    if setting.article and setting.around_article in (0, wrappers):
+        inset = setting.furniture > setting.around_article or setting.form
+        # An article's headline often stands in a header element of its own.
+        return Claim.IN_FURNITURE if inset and not setting.headline else Claim.IN_ARTICLE
+    return Claim.IN_FURNITURE if setting.furniture or setting.form else Claim.NONE
+
+
+def _wrappers(blocks: Sequence[Block]) -> int:
+    """How many elements around the article only sound like furniture, as ``sidebar-layout`` does.
+
+    An article inside furniture is believed if it has a headline and more text than lies outside.
+    """
+    depths, prose = {0}, Counter()
+    for block in blocks:
+        setting = block.setting
+        if setting.article and setting.headline:
+            depths.add(setting.around_article)
+        elif setting.furniture == (setting.around_article if setting.article else 0):
+            prose[setting.furniture] += _unlinked_words(block)
+    return max(sorted(depths), key=prose.__getitem__)
+
+
+def _unlinked_words(block: Block) -> float:
+    return block.words * (1 - block.link_density)

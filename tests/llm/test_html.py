@@ -36,6 +36,15 @@ LAYOUTS = {
         <div class=cookie-banner>{ASIDE}</div><div class="post-body">{ARTICLE}
         <div class=ad_slot>{ASIDE}</div><div class=comment-content>{ASIDE}</div></div>
         <div role=complementary>{ASIDE}</div><div class=footer>{ASIDE}</div></div>""",
+    "wrapper named after the sidebar": f"""<nav>{LINKS}</nav><div class=content-sidebar-wrap>
+        <article>{ARTICLE}<div class=ad>{ASIDE}</div></article>
+        <div id=comments><article>{ASIDE}</article></div><aside>{ASIDE}</aside></div>Legal""",
+    "article named after its comments": f"""<nav>{LINKS}</nav><main>
+        <article class="post comments-open">{ARTICLE}<footer>{ASIDE}</footer></article></main>""",
+    "site name marked as content": f"""<header><div class=content><h1>Site</h1><p>Our motto</div>
+        </header><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{ASIDE}</footer>""",
+    "teaser with a headline": f"""<article>{ARTICLE}</article>
+        <aside><article><h1>Read this too</h1><p>{ASIDE}</p></article></aside>""",
     "one form": f"<form><div class=nav>{LINKS}</div><div id=content>{ARTICLE}</div>Legal</form>",
     "marked surroundings": f"<nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{ASIDE}</footer>",
     "meaningless names": f"""<div class=a>{prose(12, "notice")}</div><div class=b>{LINKS}</div>
