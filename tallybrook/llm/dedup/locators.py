@@ -1,16 +1,20 @@
 """Locators: a row's Parquet file and its place there, by which its content can be read again."""
 
+import posixpath
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybrook.llm.core.steps import step_folder, store
+from tallybrook.session import run_concurrently
 from tallybrook.sources.csv_folders import literal_path
 
 # About 30 MB as a broadcast table; enough for 32 million rows even if all of them are wanted.
 MASKS_PER_SCAN = 500_000
+SCANS_AT_ONCE = 8
 
 
 def locator(scan: DataFrame) -> Column:
@@ -25,15 +29,16 @@ def rows_at(
     """The rows that the column ``locator`` names, each once, without shuffling any of them.
 
     The wanted rows become bit masks of 64 rows each. Only files that have a mask are read, as many
-    at a time as keeps the broadcast of their masks within ``masks_per_scan``.
+    in one scan as keeps the broadcast of their masks within ``masks_per_scan``. One such scan is
+    too small for a large cluster, so ``SCANS_AT_ONCE`` of them run side by side.
     """
     spark = locators.sparkSession
     file, block = F.col("locator.file"), F.shiftright("locator.row", 6).alias("block")
     bit = F.expr("shiftleft(1L, CAST(locator.row % 64 AS int))")
     masks = store(locators.groupBy(file, block).agg(F.bit_or(bit).alias("mask")))
-
     found = step_folder(spark)
-    for files in _scans(sorted(masks.groupBy("file").count().collect()), masks_per_scan):
+
+    def fetch(number: int, files: list[str]) -> None:
         wanted = masks.where(F.col("file").between(files[0], files[-1]))
         wanted = wanted.withColumn("file", F.xxhash64("file"))
         scan = spark.read.schema(schema).parquet(*map(literal_path, files))
@@ -43,8 +48,11 @@ def rows_at(
             .join(F.broadcast(wanted), ["file", "block"])
             .where(F.col("mask").bitwiseAND(bit) != 0)
         )
-        rows.select("content.*").write.mode("append").parquet(found)
-    return spark.read.schema(schema).parquet(found)
+        rows.select("content.*").write.parquet(posixpath.join(found, str(number)))
+
+    scans = _scans(sorted(masks.groupBy("file").count().collect()), masks_per_scan)
+    run_concurrently(spark, (partial(fetch, *scan) for scan in enumerate(scans)), SCANS_AT_ONCE)
+    return spark.read.schema(schema).parquet(found, recursiveFileLookup=True)
 
 
 def _scans(counts: Iterable[tuple[str, int]], limit: int) -> Iterator[list[str]]:
