@@ -61,12 +61,22 @@ class PpmModel:
         coded = F.max_by(F.log10(count / F.col("total")), matched)
         log_p = F.coalesce(escapes, F.lit(0)) + F.coalesce(coded, F.lit(-math.log10(_SYMBOLS)))
         prices = (
-            steps.join(self.trie.drop("depth"), "context", "left")
+            self._with_nodes(steps)
             .groupBy("event")
             .agg(log_p.alias("log_p"), F.max(matched).eqNullSafe(self.order).alias("seen"))
         )
         return occurrences.join(store(prices), "event")
 
+    def _with_nodes(self, steps: DataFrame) -> DataFrame:
+        """Add the trie's node for each ``context``, or nulls.
+
+        Every event passes through the root and one of its children, so those contexts would be
+        very frequent keys. They are broadcast instead: at most 257 nodes of 256 counts.
+        """
+        top, keys = F.col("depth") <= 1, ["context", "depth"]
+        near_root = steps.where(top).join(F.broadcast(self.trie.where(top)), keys, "left")
+        return near_root.unionByName(steps.where(~top).join(self.trie.where(~top), keys, "left"))
+
 
 def train_ppm(documents: DataFrame, order: int = 4) -> PpmModel:
     """Count every byte of every row, and its end, under contexts of up to ``order`` bytes.
