@@ -1,14 +1,19 @@
 """Random forests that come out the same on every run."""
 
 import math
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallybrook.storage.workspace import cached
+from tallybrook.storage.workspace import cached, own_folder
 
 TREES = 20
 MAX_DEPTH = 5
@@ -18,17 +23,60 @@ _ROWS_PER_PARTITION = 2_000_000
 _ROWS_WORTH_A_TASK = 10_000
 _TASKS_PER_CORE = 3
 
+# In deeper trees, caching each row's node is faster than finding it from the root at every level.
+_DEEPEST_WITHOUT_NODE_CACHE = 5
+
 
 def fit_forest(
     rows: DataFrame, categories: int, seed: int, max_depth: int = MAX_DEPTH
 ) -> RandomForestRegressionModel:
     """Fit a forest to a :func:`training_set`, with bins for a feature of so many ``categories``."""
     regressor = RandomForestRegressor(
-        numTrees=TREES, maxDepth=max_depth, maxBins=max(BINS, categories), seed=seed
+        numTrees=TREES,
+        maxDepth=max_depth,
+        maxBins=max(BINS, categories),
+        seed=seed,
+        cacheNodeIds=max_depth > _DEEPEST_WITHOUT_NODE_CACHE,
     )
     return regressor.fit(rows)
 
 
+def predict_at_depths(
+    forest: RandomForestRegressionModel, prepared: DataFrame, depths: Mapping[str, int]
+) -> DataFrame:
+    """Replace ``features`` by the predictions of trees that end at each of the named ``depths``.
+
+    Trees grow a level at a time, so with one seed a shallow forest is the top of a deep one, and
+    one walk down the deep trees serves all depths. Only a level too large for one training pass,
+    as with tens of thousands of categories, draws other random features than in a fit of its own.
+    """
+    nodes = _node_arrays(prepared.sparkSession, forest)
+    levels = list(depths.values())
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = batch["features"]
+            values, starts = features.values.to_numpy(), features.offsets.to_numpy()[:-1]
+            sums = {level: np.zeros(len(batch)) for level in levels}
+            for root in nodes.roots:
+                at = np.full(len(batch), root)
+                for level in range(max(levels) + 1):
+                    if level:
+                        value, first = values[starts + nodes.feature[at]], nodes.first_category[at]
+                        category = first + np.where(first, value, 0).astype(np.intp)
+                        left = (value <= nodes.threshold[at]) | nodes.category_goes_left[category]
+                        at = nodes.right_and_left[2 * at + left]
+                    if level in sums:
+                        sums[level] += nodes.prediction[at]
+            means = [pa.array(sums[level] / len(nodes.roots)) for level in levels]
+            yield pa.record_batch([*batch.drop_columns("features").columns, *means], schema.names)
+
+    schema = StructType(
+        [*prepared.drop("features").schema, *(StructField(name, DoubleType()) for name in depths)]
+    )
+    return prepared.withColumn("features", vector_to_array("features")).mapInArrow(predict, schema)
+
+
 @contextmanager
 def training_set(prepared: DataFrame, row_count: int) -> Iterator[DataFrame]:
     """Hold the ``row_count`` rows of ``prepared`` in a layout that depends on them alone.
@@ -53,6 +101,53 @@ def forests_at_once(spark: SparkSession, row_count: int) -> int:
     return math.ceil(wanted_tasks / _partition_count(row_count))
 
 
+def _node_arrays(spark: SparkSession, forest: RandomForestRegressionModel) -> SimpleNamespace:
+    """The nodes of all trees as plain arrays, which a task can use without this package.
+
+    A leaf is its own child. A split on a category has no threshold, but a stretch of
+    ``category_goes_left`` from its ``first_category``; all other nodes point at a leading False.
+    """
+    saved = _saved_nodes(spark, forest)
+    field = {name: saved[name].to_numpy() for name in saved.column_names}
+    own = np.arange(len(saved))
+    root = own - field["id"]
+    is_leaf = field["leftChild"] < 0
+    children = [np.where(is_leaf, own, root + field[side]) for side in ("rightChild", "leftChild")]
+
+    categories = np.maximum(field["numCategories"], 0)
+    first_category = np.where(categories, 1 + np.cumsum(categories) - categories, 0)
+    category_goes_left = np.zeros(1 + categories.sum(), bool)
+    threshold = np.full(len(saved), np.nan)
+    for node in own[~is_leaf]:
+        split = field["leftCategoriesOrThreshold"][node]
+        if categories[node]:
+            category_goes_left[first_category[node] + split.astype(np.intp)] = True
+        else:
+            threshold[node] = split[0]
+    return SimpleNamespace(
+        roots=np.unique(root),
+        prediction=field["prediction"],
+        feature=np.maximum(field["featureIndex"], 0).astype(np.intp),
+        threshold=threshold,
+        first_category=first_category,
+        category_goes_left=category_goes_left,
+        right_and_left=np.column_stack(children).ravel(),
+    )
+
+
+def _saved_nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> pa.Table:
+    """One row per node, tree by tree. Python sees a model's inner nodes only in its saved form."""
+    folder = own_folder(spark)
+    try:
+        path = posixpath.join(str(folder), "forest")
+        forest.save(path)
+        saved = spark.read.parquet(posixpath.join(path, "data"))
+        nodes = saved.select("treeID", "nodeData.*", "nodeData.split.*").drop("split").toArrow()
+    finally:
+        folder.remove()
+    return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+
 def _partition_count(row_count: int) -> int:
     # Every partition sends histograms for each tree level, so there should not be many small ones.
     return max(

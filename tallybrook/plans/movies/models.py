@@ -4,9 +4,8 @@ It learns from *examples*: rows with ``row_id``, ``label``, a genre and the nume
 """
 
 import json
-import math
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -14,11 +13,17 @@ from statistics import fmean
 from typing import Self
 
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybrook.functions.literals import literal_table
-from tallybrook.ml.forest import MAX_DEPTH, fit_forest, forests_at_once, training_set
+from tallybrook.ml.forest import (
+    MAX_DEPTH,
+    fit_forest,
+    forests_at_once,
+    predict_at_depths,
+    training_set,
+)
 from tallybrook.ml.metrics import rmse
 from tallybrook.operators.splitting import with_content_id, with_fold
 from tallybrook.plans.movies.features import (
@@ -55,9 +60,12 @@ class RatingModel:
 
         A forest leaves that range only if one of its trees happened to draw no row at all.
         """
-        least, greatest = map(F.lit, self.label_range)
-        bounded = F.greatest(least, F.least(greatest, "prediction"))
-        return self.forest.transform(prepared).withColumn("prediction", bounded)
+        return self.forest.transform(prepared).withColumn("prediction", self._bounded("prediction"))
+
+    def predict_at_depths(self, movies: DataFrame, depths: Mapping[str, int]) -> DataFrame:
+        """Like :meth:`predict`, with a column for each named depth, up to the forest's own."""
+        scored = predict_at_depths(self.forest, self.preparation.transform(movies), depths)
+        return scored.withColumns({name: self._bounded(name) for name in depths})
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the squared error that the trees' splits remove."""
@@ -102,6 +110,10 @@ class RatingModel:
         labels = json.loads((SharedPath(spark, folder) / _LABEL_RANGE).read_bytes())
         return cls(*run_concurrently(spark, loads), tuple(labels))
 
+    def _bounded(self, prediction: str) -> Column:
+        least, greatest = map(F.lit, self.label_range)
+        return F.greatest(least, F.least(greatest, prediction))
+
 
 def examples(movies: DataFrame) -> DataFrame:
     """The movies that the model can learn from, with only the columns it needs."""
@@ -111,22 +123,16 @@ def examples(movies: DataFrame) -> DataFrame:
     return with_content_id(usable.select("label", *FEATURES))
 
 
-def fit_rating_model(train: DataFrame, seed: int = SEED) -> RatingModel:
+def fit_rating_model(train: DataFrame, seed: int = SEED, max_depth: int = MAX_DEPTH) -> RatingModel:
     """Fit the preparation and a forest on the examples ``train``, and on nothing else."""
-    return fit_at_depths(train, [MAX_DEPTH], seed)[0]
-
-
-def fit_at_depths(train: DataFrame, depths: Sequence[int], seed: int = SEED) -> list[RatingModel]:
-    """One model for each of ``depths``. They share a preparation and one cached training set."""
     spark = train.sparkSession
     labels = train.agg(F.count("*"), F.min("label"), F.max("label"))
     preparation, (row_count, least, greatest) = run_concurrently(
         spark, [partial(Preparation.fit, train), labels.first]
     )
     with training_set(preparation.transform(train), row_count) as held:
-        fits = [partial(fit_forest, held, preparation.genres.size, seed, depth) for depth in depths]
-        forests = run_concurrently(spark, fits, forests_at_once(spark, row_count))
-    return [RatingModel(preparation, forest, (least, greatest)) for forest in forests]
+        forest = fit_forest(held, preparation.genres.size, seed, max_depth)
+    return RatingModel(preparation, forest, (least, greatest))
 
 
 def feature_importance(movies: DataFrame, seed: int = SEED) -> DataFrame:
@@ -150,7 +156,7 @@ def cross_validate(
     spark = movies.sparkSession
     with temporary_table(with_fold(examples(movies), folds, seed)) as dealt:
         trials = [partial(_try_fold, dealt, fold, depths, seed) for fold in range(1, folds + 1)]
-        at_once = math.ceil(forests_at_once(spark, dealt.count()) / len(depths))
+        at_once = forests_at_once(spark, dealt.count() * (folds - 1) // folds)
         results = list(chain.from_iterable(run_concurrently(spark, trials, at_once)))
 
     def mean_error(depth: int) -> float:
@@ -167,14 +173,12 @@ def cross_validate(
 
 
 def _try_fold(dealt: DataFrame, fold: int, depths: Sequence[int], seed: int) -> list[dict]:
-    """Train every depth without ``fold``, then score them all in one pass over it."""
+    """Grow the trees through every depth without ``fold``, then score all in one pass over it."""
     train, test = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
     train_rows, train_mean = train.agg(F.count("*"), F.avg("label")).first()
-    models = fit_at_depths(train, depths, seed)
+    model = fit_rating_model(train, seed, max(depths))
 
-    scored = models[0].preparation.transform(test)
-    for depth, model in zip(depths, models, strict=True):
-        scored = model.predict_prepared(scored).withColumnRenamed("prediction", f"at_{depth}")
+    scored = model.predict_at_depths(test, {f"at_{depth}": depth for depth in depths})
     guesses = [F.lit(train_mean), *(F.col(f"at_{depth}") for depth in depths)]
     test_rows, baseline, *errors = scored.agg(
         F.count("*"), *(rmse(guess, F.col("label")) for guess in guesses)

@@ -1,12 +1,14 @@
 """Preparation and the rating forest, on made-up movies."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tallybrook.ml.forest import forests_at_once
+from tallybrook.ml.forest import forests_at_once, training_set
 from tallybrook.plans.movies import features, jobs, models
 from tallybrook.sources.csv_folders import CsvFolder
 from tallybrook.sources.tables import read_table, stream_table
@@ -108,6 +110,35 @@ def test_forests_that_fill_the_cluster_take_turns(spark):
     assert forests_at_once(spark, 100) > forests_at_once(spark, 10**12) == 1
 
 
+def test_cross_validation_grows_the_trees_of_each_fold_once(table_of, monkeypatch):
+    grown, fit = [], RandomForestRegressor.fit
+
+    def noted_fit(regressor, rows):
+        grown.append((regressor.getMaxDepth(), regressor.getCacheNodeIds()))
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", noted_fit)
+    result = models.cross_validate(table_of(planted(300)))
+    assert result.select("rmse").distinct().count() == 9
+    assert grown == [(8, True)] * 3
+
+
+@pytest.mark.parametrize("count", [2, 500])
+def test_each_depth_predicts_exactly_what_a_forest_of_its_own_does(table_of, count):
+    train = models.examples(table_of(planted(count)))
+    others = models.examples(table_of([*planted(600), movie(600, genre="unseen", vote_count=None)]))
+    depths = {"middle": 5, "root": 0, "deep": 8, "shallow": 3}
+    model = models.fit_rating_model(train, seed=7, max_depth=8)
+    together = model.predict_at_depths(others, depths).collect()
+
+    with training_set(model.preparation.transform(train), count) as rows:
+        for name, depth in depths.items():
+            regressor = RandomForestRegressor(numTrees=20, maxDepth=depth, maxBins=523, seed=7)
+            alone = replace(model, forest=regressor.fit(rows)).predict(others)
+            expected = sorted(alone.select("row_id", "prediction").collect())
+            assert sorted((row["row_id"], row[name]) for row in together) == expected
+
+
 def test_odd_movies_can_be_cross_validated(spark, odd_tables):
     result = models.cross_validate(read_table(spark, odd_tables, "movies"), depths=(1, 2), folds=2)
     assert result.where(~F.isnan("rmse")).count() == 4 and result.where("chosen").count() == 2
